@@ -368,3 +368,129 @@ ORACLES = {
     "linked_label_documents": LINKED_LABEL_DOCUMENTS,
     "statement_table_load": STATEMENT_TABLE_LOAD,
 }
+
+
+# --- text analysis ------------------------------------------------------------------
+# RE2 form of the word tokenizer: word letters (letters and marks outside the
+# scripts that are segmented per character), digit runs joined by mid-number
+# punctuation, connector runs, katakana runs, and single ideographs / hiragana.
+_NOT_WORD_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_LETTER = rf"(?:[^\P{{L}}{_NOT_WORD_SCRIPTS}]|\p{{M}})"
+TOKEN_PATTERN_RE2 = (
+    rf"(?:{_LETTER}+(?:[.:'’＇·‘]{_LETTER}+)*|\p{{Nd}}+(?:[.,;'’＇‘]\p{{Nd}}+)*|[_\p{{Pc}}]+)+"
+    r"|\p{Katakana}+"
+    r"|[\p{Han}\p{Hiragana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
+)
+
+# One row of word tables, cross-joined where analysis needs them.
+_WORDS = ("SELECT (SELECT coalesce(list(word), []) FROM stop_words) AS stop, "
+          "(SELECT coalesce(list(word), []) FROM lexicon WHERE root IS NULL) AS heads, "
+          "(SELECT coalesce(list(word ORDER BY word), []) FROM lexicon WHERE root IS NOT NULL) AS irr_w, "
+          "(SELECT coalesce(list(root ORDER BY word), []) FROM lexicon WHERE root IS NOT NULL) AS irr_r")
+
+
+def _tokens_sql(text: str) -> str:
+    pattern = TOKEN_PATTERN_RE2.replace("'", "''")
+    raw = f"regexp_extract_all(translate({text}, 'İΣ', 'iσ'), '{pattern}')"
+    kept = (f"list_filter({raw}, lambda t: regexp_matches(t, '[\\p{{L}}\\p{{Nd}}]') "
+            f"AND length(t) <= 50)")
+    return f"list_transform({kept}, lambda t: lower(t))"
+
+
+def _no_stop_sql(text: str) -> str:
+    return f"list_filter({_tokens_sql(text)}, lambda t: NOT list_contains(w.stop, t))"
+
+
+def _clean_sql(text: str) -> str:
+    b = f"list_filter({_no_stop_sql(text)}, lambda t: length(t) BETWEEN 1 AND 50)"
+    s = f"list_transform({b}, lambda t: regexp_replace(t, '[''’＇]s$', ''))"
+    return f"list_filter({s}, lambda t: regexp_matches(t, '^[\\x20-\\x7E]*$'))"
+
+
+def _stem_sql(t: str) -> str:
+    cands = (f"[CASE WHEN ends_with({t}, 'ies') THEN left({t}, length({t}) - 3) || 'y' END, "
+             f"CASE WHEN ends_with({t}, 'es') THEN left({t}, length({t}) - 2) END, "
+             f"CASE WHEN ends_with({t}, 's') THEN left({t}, length({t}) - 1) END, "
+             f"CASE WHEN ends_with({t}, 'ed') THEN left({t}, length({t}) - 2) END, "
+             f"CASE WHEN ends_with({t}, 'ed') THEN left({t}, length({t}) - 2) || 'e' END, "
+             f"CASE WHEN ends_with({t}, 'ing') THEN left({t}, length({t}) - 3) END, "
+             f"CASE WHEN ends_with({t}, 'ing') THEN left({t}, length({t}) - 3) || 'e' END]")
+    return (f"CASE WHEN NOT regexp_matches({t}, '^[a-z]{{3,}}$') THEN {t} "
+            f"WHEN list_contains(w.irr_w, {t}) THEN w.irr_r[list_position(w.irr_w, {t})] "
+            f"WHEN list_contains(w.heads, {t}) THEN {t} "
+            f"ELSE coalesce(list_filter({cands}, lambda c: list_contains(w.heads, c))[1], {t}) END")
+
+
+def _analyze_sql(text: str) -> str:
+    stemmed = f"list_transform({_clean_sql(text)}, lambda t: {_stem_sql('t')})"
+    return f"array_to_string(list_transform({stemmed}, lambda t: replace(t, '.', '')), ' ')"
+
+
+_LITS = (f"SELECT line_id, object AS text FROM ({TYPED}) t "
+         f"WHERE object_kind = 'literal' AND predicate IS NOT NULL")
+
+LITERAL_TOKENS = f"SELECT line_id, {_tokens_sql('text')} AS tokens FROM ({_LITS}) l"
+TOKENS_WITHOUT_STOP_WORDS = (f"SELECT line_id, {_no_stop_sql('text')} AS tokens "
+                             f"FROM ({_LITS}) l, ({_WORDS}) w")
+CLEAN_LITERAL_TOKENS = (f"SELECT line_id, {_clean_sql('text')} AS tokens "
+                        f"FROM ({_LITS}) l, ({_WORDS}) w")
+TOKEN_STEMS = (f"SELECT token, {_stem_sql('token')} AS stem "
+               f"FROM (SELECT DISTINCT unnest(tokens) AS token FROM ({CLEAN_LITERAL_TOKENS}) c) u, "
+               f"({_WORDS}) w WHERE regexp_matches(token, '^[a-z]{{3,}}$')")
+ANALYZED_LITERALS = (f"SELECT line_id, {_analyze_sql('text')} AS text "
+                     f"FROM ({_LITS}) l, ({_WORDS}) w")
+
+
+def _analyzed_documents(typed: str, pre: bool) -> str:
+    subj = _label("subject") if pre else "subject"
+    utf16 = (f"length(subject) + length(regexp_replace(subject, "
+             f"'[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g'))")
+    return (f"WITH t AS ({typed}), e AS (SELECT * FROM t WHERE subject IS NOT NULL AND {utf16} < 512), "
+            f"v AS (SELECT e.subject, e.line_id, {_analyze_sql('e.object')} AS value, "
+            f"coalesce({_is_title('e.predicate')}, false) AS is_title FROM e, ({_WORDS}) w "
+            f"WHERE e.predicate IS NOT NULL AND e.object_kind = 'literal'), "
+            f"s AS (SELECT DISTINCT subject FROM e), "
+            f"st AS (SELECT subject, {_analyze_sql(subj)} AS stitle FROM s, ({_WORDS}) w), "
+            f"g AS (SELECT subject, list(value ORDER BY line_id) FILTER (WHERE is_title) AS tv, "
+            f"list(value ORDER BY line_id) AS cv FROM v GROUP BY subject) "
+            f"SELECT st.subject AS docno, list_concat([st.stitle], coalesce(g.tv, {_EMPTY})) AS title, "
+            f"coalesce(g.cv, {_EMPTY}) AS content FROM st LEFT JOIN g USING (subject)")
+
+
+ANALYZED_DOCUMENTS = _analyzed_documents(TYPED, False)
+ANALYZED_DOCUMENTS_PRE = _analyzed_documents(TYPED, True)
+QUAD_ANALYZED_DOCUMENTS = _analyzed_documents(QUAD_TYPED, False)
+
+_DOC_TERMS = (f"SELECT docno, unnest(list_filter(flatten(list_transform(list_concat(coalesce(title, "
+              f"{_EMPTY}), content), lambda v: string_split(v, ' '))), lambda x: x <> '')) AS term "
+              f"FROM ({ANALYZED_DOCUMENTS}) d")
+_CONTENT_TERMS = (f"SELECT docno, unnest(list_filter(flatten(list_transform(content, "
+                  f"lambda v: string_split(v, ' '))), lambda x: x <> '')) AS term "
+                  f"FROM ({ANALYZED_DOCUMENTS}) d")
+CORPUS_VOCABULARY = (f"SELECT term, count(DISTINCT docno) AS df, count(*) AS cf "
+                     f"FROM ({_DOC_TERMS}) x GROUP BY term")
+DOCUMENT_LENGTHS = (
+    f"SELECT docno, "
+    f"len(list_filter(flatten(list_transform(coalesce(title, {_EMPTY}), lambda v: string_split(v, ' '))), lambda x: x <> '')) AS title_terms, "
+    f"len(list_filter(flatten(list_transform(content, lambda v: string_split(v, ' '))), lambda x: x <> '')) AS content_terms, "
+    f"len(content) AS n_values FROM ({ANALYZED_DOCUMENTS}) d")
+ENTITY_TERM_FREQUENCIES = (f"SELECT docno, term, count(*) AS tf FROM ({_CONTENT_TERMS}) x "
+                           f"GROUP BY docno, term")
+INVERTED_INDEX_POSTINGS = (
+    f"SELECT term, count(*) AS df, list({{'docno': docno, 'tf': tf}} ORDER BY docno) AS postings "
+    f"FROM ({ENTITY_TERM_FREQUENCIES}) f GROUP BY term")
+
+ORACLES.update({
+    "literal_tokens": LITERAL_TOKENS,
+    "tokens_without_stop_words": TOKENS_WITHOUT_STOP_WORDS,
+    "clean_literal_tokens": CLEAN_LITERAL_TOKENS,
+    "token_stems": TOKEN_STEMS,
+    "analyzed_literals": ANALYZED_LITERALS,
+    "analyzed_documents": ANALYZED_DOCUMENTS,
+    "analyzed_documents_pre": ANALYZED_DOCUMENTS_PRE,
+    "quad_analyzed_documents": QUAD_ANALYZED_DOCUMENTS,
+    "corpus_vocabulary": CORPUS_VOCABULARY,
+    "document_lengths": DOCUMENT_LENGTHS,
+    "entity_term_frequencies": ENTITY_TERM_FREQUENCIES,
+    "inverted_index_postings": INVERTED_INDEX_POSTINGS,
+})

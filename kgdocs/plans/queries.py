@@ -406,11 +406,14 @@ def refresh_changed_documents(spark, base_dir):
 def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:
     """State and output folder of a streaming query over one knowledge base.
 
-    It lives under the session's checkpoint directory; a second run with the
-    same folder resumes from the checkpoint and processes only new messages.
+    It lives under the session's checkpoint directory and is specific to the
+    application, so each application computes the result from the start of the
+    feed; the streaming functions themselves take explicit folders, and a run
+    given the same folders again resumes from its checkpoint.
     """
     key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
-    return config.job_folder(spark, "streams", f"{name}-{key}")
+    app = spark.sparkContext.applicationId
+    return config.job_folder(spark, "streams", app, f"{name}-{key}")
 
 
 def streaming_subject_counts(spark, base_dir):

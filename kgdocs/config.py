@@ -61,3 +61,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster's cores before CPU-heavy row work.
+
+    A scan of a small file can arrive as fewer partitions than there are cores;
+    then the rows are dealt round-robin to ``defaultParallelism`` partitions. A
+    scan of a large dump already has at least that many splits, and the frame
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

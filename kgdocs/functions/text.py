@@ -138,9 +138,50 @@ def finish_tokens(tokens) -> Column:
     return F.array_join(F.transform(as_col(tokens), lambda t: F.replace(t, F.lit("."), F.lit(""))), " ")
 
 
+def _q(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in_list(words) -> str:
+    return ", ".join(_q(w) for w in words)
+
+
+def stem_sql(t: str, lexicon: Lexicon) -> str:
+    """SQL form of :func:`stem_word` for the lambda variable or column ``t``.
+
+    The token itself leads the candidate list, so one membership test against
+    the headwords covers both "is a headword" and "first headword candidate".
+    """
+    if lexicon.empty:
+        return t
+    parts = []
+    if lexicon.irregular:
+        keys = sorted(lexicon.irregular)
+        pairs = ", ".join(f"{_q(k)}, {_q(lexicon.irregular[k])}" for k in keys)
+        parts.append(f"WHEN {t} IN ({_in_list(keys)}) THEN element_at(map({pairs}), {t})")
+    if lexicon.headwords:
+        cands = [t] + [
+            f"CASE WHEN endswith({t}, {_q(suf)}) THEN "
+            f"concat(substr({t}, 1, length({t}) - {len(suf)}), {_q(rep)}) END"
+            for suf, rep in SUFFIX_RULES]
+        heads = _in_list(sorted(lexicon.headwords))
+        parts.append(f"ELSE coalesce(get(filter(array({', '.join(cands)}), "
+                     f"c -> c IN ({heads})), 0), {t})")
+    else:
+        parts.append(f"ELSE {t}")
+    return (f"CASE WHEN {t} RLIKE {_q(STEMMABLE)} THEN (CASE {' '.join(parts)} END) "
+            f"ELSE {t} END")
+
+
 @dataclass(frozen=True)
 class Analyzer:
-    """The analysis chain with its word tables."""
+    """The analysis chain with its word tables.
+
+    Given a column *name*, each method returns one SQL expression parsed by
+    Spark in a single call (the word tables become ``IN`` sets inside it);
+    given a ``Column``, it composes the same chain from Column functions.
+    """
 
     stop_words: tuple = ()
     lexicon: Lexicon = field(default_factory=Lexicon)
@@ -148,23 +189,70 @@ class Analyzer:
     max_len: int = MAX_TOKEN_LENGTH
     stem: bool = True
 
+    # --- SQL text of each step, over an input SQL expression ---------------
+    def _tokens_sql(self, c: str) -> str:
+        raw = (f"regexp_extract_all(translate({c}, {_q(_CASE_FROM)}, {_q(_CASE_TO)}), "
+               f"{_q(TOKEN_PATTERN)}, 0)")
+        kept = (f"filter({raw}, t -> t RLIKE {_q(r'[\p{L}\p{Nd}]')} "
+                f"AND length(t) <= {self.max_len})")
+        return f"transform({kept}, t -> lower(t))"
+
+    def _no_stop_sql(self, c: str) -> str:
+        toks = self._tokens_sql(c)
+        if not self.stop_words:
+            return toks
+        return f"filter({toks}, t -> NOT t IN ({_in_list(sorted(set(self.stop_words)))}))"
+
+    def _clean_sql(self, c: str) -> str:
+        b = f"filter({self._no_stop_sql(c)}, t -> length(t) BETWEEN {self.min_len} AND {self.max_len})"
+        s = f"transform({b}, t -> regexp_replace(t, {_q(POSSESSIVE_PATTERN)}, ''))"
+        return f"filter({s}, t -> t RLIKE {_q(PRINTABLE_ASCII)})"
+
+    def _stemmed_sql(self, c: str) -> str:
+        toks = self._clean_sql(c)
+        if not self.stem or self.lexicon.empty:
+            return toks
+        return f"transform({toks}, t -> {stem_sql('t', self.lexicon)})"
+
+    def _analyze_sql(self, c: str) -> str:
+        return f"array_join(transform({self._stemmed_sql(c)}, t -> replace(t, '.', '')), ' ')"
+
+    @staticmethod
+    def _name(text: str) -> str:
+        return "`" + text.replace("`", "``") + "`"
+
+    # --- public steps ---------------------------------------------------------
     def tokens(self, text) -> Column:
+        if isinstance(text, str):
+            return F.expr(self._tokens_sql(self._name(text)))
         return tokenize(text, self.max_len)
 
     def without_stop_words(self, text) -> Column:
+        if isinstance(text, str):
+            return F.expr(self._no_stop_sql(self._name(text)))
         return remove_stop_words(self.tokens(text), self.stop_words)
 
     def clean(self, text) -> Column:
+        if isinstance(text, str):
+            return F.expr(self._clean_sql(self._name(text)))
         return clean_tokens(self.without_stop_words(text), self.min_len, self.max_len)
 
     def stemmed(self, text) -> Column:
+        if isinstance(text, str):
+            return F.expr(self._stemmed_sql(self._name(text)))
         toks = self.clean(text)
         return stem_tokens(toks, self.lexicon) if self.stem else toks
 
     def analyze(self, text) -> Column:
         """Analyzed text: stemmed tokens, dots deleted, joined by spaces."""
+        if isinstance(text, str):
+            return F.expr(self._analyze_sql(self._name(text)))
         return finish_tokens(self.stemmed(text))
 
+    def stem_column(self, name: str) -> Column:
+        """The stem of a single-token column."""
+        return F.expr(stem_sql(self._name(name), self.lexicon))
+
 
 # Bound on the fixed word tables that are loaded into the plan.
 MAX_WORD_TABLE_ROWS = 200_000

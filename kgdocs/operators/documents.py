@@ -133,9 +133,10 @@ def analyzed_documents(statements: DataFrame, analyzer: Analyzer,
     analyzed once per entity after it.
     """
     s = filters.filter_subject_length(statements, max_subject_utf16)
-    g = group_entities(_literal_values(s, analyzer.analyze(F.col("object"))))
+    g = group_entities(_literal_values(s, analyzer.analyze("object")))
     subj = T.iri_label("subject") if preprocess else F.col("subject")
-    title = F.concat(F.array(analyzer.analyze(subj)), _title_values(F.col("v")))
+    g = g.withColumn("subject_title", subj)
+    title = F.concat(F.array(analyzer.analyze("subject_title")), _title_values(F.col("v")))
     return _finish(g, title, _values(F.col("v")))
 
 

@@ -43,10 +43,11 @@ def near_duplicate_literals(statements: DataFrame, min_words: int = 50, n: int =
     sh = sh.withColumn("set_id", F.xxhash64(F.col("sh")))
     # one representative per distinct shingle set
     reps = sh.groupBy("set_id").agg(F.first("sh").alias("sh"))
-    seeds = F.array(*[F.lit(i) for i in range(bands * rows)])
-    mh = reps.select("set_id", "sh", F.transform(
-        seeds, lambda s: F.array_min(F.transform(F.col("sh"), lambda h: F.xxhash64(h, s)))
-    ).alias("mh"))
+    # MinHash as one aggregate of min(hash_i(shingle)) over the exploded shingles;
+    # the frame is already partitioned by set_id, so this adds no exchange
+    mins = [F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(bands * rows)]
+    mh = (reps.select("set_id", F.explode("sh").alias("h")).groupBy("set_id").agg(*mins)
+          .select("set_id", F.array(*[f"m{i}" for i in range(bands * rows)]).alias("mh")))
     band_rows = mh.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("mh"), b * rows + 1, rows)))).alias("band", "bucket"))

@@ -125,12 +125,17 @@ def literal_documents_pre(spark, base_dir):
     return D.literal_documents(triples(spark, base_dir), KB_PREFIX, preprocess=True)
 
 
+def spread_triples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed triples spread over all cores, for the text-analysis jobs."""
+    return S.typed_statements(config.spread(tables.triple_lines(spark, base_dir)), S.TRIPLES)
+
+
 def analyzed_documents(spark, base_dir):
-    return D.analyzed_documents(triples(spark, base_dir), analyzer(spark, base_dir))
+    return D.analyzed_documents(spread_triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def analyzed_documents_pre(spark, base_dir):
-    return D.analyzed_documents(triples(spark, base_dir), analyzer(spark, base_dir),
+    return D.analyzed_documents(spread_triples(spark, base_dir), analyzer(spark, base_dir),
                                 preprocess=True)
 
 
@@ -151,7 +156,8 @@ def quad_literal_documents(spark, base_dir):
 
 
 def quad_analyzed_documents(spark, base_dir):
-    return D.analyzed_documents(quads(spark, base_dir), analyzer(spark, base_dir))
+    st = S.typed_statements(config.spread(tables.quad_lines(spark, base_dir)), S.QUADS)
+    return D.analyzed_documents(st, analyzer(spark, base_dir))
 
 
 def combined_statements(spark, base_dir) -> DataFrame:
@@ -285,23 +291,23 @@ def statement_table_load(spark, base_dir):
 # --- text analysis and index --------------------------------------------------
 
 def literal_tokens(spark, base_dir):
-    return A.literal_tokens(triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.literal_tokens(spread_triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def tokens_without_stop_words(spark, base_dir):
-    return A.tokens_without_stop_words(triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.tokens_without_stop_words(spread_triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def clean_literal_tokens(spark, base_dir):
-    return A.clean_literal_tokens(triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.clean_literal_tokens(spread_triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def token_stems(spark, base_dir):
-    return A.token_stems(triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.token_stems(spread_triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def analyzed_literals(spark, base_dir):
-    return A.analyzed_literals(triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.analyzed_literals(spread_triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def corpus_vocabulary(spark, base_dir):
@@ -344,7 +350,7 @@ def entity_sample(spark, base_dir, fraction: float = 0.01, seed: int = 17):
 
 
 def near_duplicate_literals(spark, base_dir):
-    return ND.near_duplicate_literals(triples(spark, base_dir))
+    return ND.near_duplicate_literals(spread_triples(spark, base_dir))
 
 
 # --- link graph -----------------------------------------------------------------

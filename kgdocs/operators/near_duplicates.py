@@ -1,7 +1,8 @@
 """Near-duplicate literal values by MinHash locality-sensitive hashing.
 
 Values with at least ``min_words`` space-separated words are reduced to their
-set of lowercased word ``n``-grams (shingles), hashed with ``xxhash64``. Each
+set of lowercased word ``n``-grams (shingles), each hashed with ``xxhash64``
+over its ``n`` words. Each
 value gets ``bands * rows`` MinHash values computed with array functions; equal
 band hashes make two values a candidate pair (an equi-join on ``(band,
 bucket)``), and every candidate pair is verified with its exact Jaccard
@@ -27,19 +28,25 @@ def words_of(text):
     return F.filter(F.split(text, " "), lambda w: w != "")
 
 
-def shingle_hashes(text, n: int = 5):
-    words = words_of(F.lower(text))
-    idx = F.sequence(F.lit(0), F.size(words) - n)
-    grams = F.transform(idx, lambda i: F.array_join(F.slice(words, i + 1, n), " "))
-    return F.array_sort(F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g))))
+def shingle_hashes(words: str, n: int = 5):
+    """Sorted distinct hashes of the word ``n``-grams of an array column.
+
+    ``words`` names a column, so the lambda reads the array once per row
+    instead of recomputing it for every position.
+    """
+    w = F.col(words)
+    idx = F.sequence(F.lit(0), F.greatest(F.size(w) - n, F.lit(0)))
+    grams = F.transform(idx, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(n)]))
+    return F.array_sort(F.array_distinct(grams))
 
 
 def near_duplicate_literals(statements: DataFrame, min_words: int = 50, n: int = 5,
                             bands: int = 10, rows: int = 5,
                             min_similarity: float = 0.7) -> DataFrame:
-    lits = statements.where((F.col("object_kind") == T.LITERAL)
-                            & (F.size(words_of(F.col("object"))) >= min_words))
-    sh = lits.select("line_id", shingle_hashes(F.col("object"), n).alias("sh"))
+    lits = (statements.where(F.col("object_kind") == T.LITERAL)
+            .select("line_id", words_of(F.lower(F.col("object"))).alias("words"))
+            .where(F.size("words") >= min_words))
+    sh = lits.select("line_id", shingle_hashes("words", n).alias("sh"))
     sh = sh.withColumn("set_id", F.xxhash64(F.col("sh")))
     # one representative per distinct shingle set
     reps = sh.groupBy("set_id").agg(F.first("sh").alias("sh"))

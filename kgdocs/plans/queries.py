@@ -40,13 +40,14 @@ KB_PREFIX = "http://kb.example/"
 # --- statement tables -------------------------------------------------------
 
 def triples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed statements of the N-Triples dump."""
-    return S.typed_statements(tables.triple_lines(spark, base_dir), S.TRIPLES)
+    """Typed statements of the N-Triples dump (a small scan is spread over all
+    cores first, see :func:`kgdocs.config.spread`)."""
+    return S.typed_statements(config.spread(tables.triple_lines(spark, base_dir)), S.TRIPLES)
 
 
 def quads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed statements of the N-Quads dump (graph decoded, then ignored by layouts)."""
-    return S.typed_statements(tables.quad_lines(spark, base_dir), S.QUADS)
+    return S.typed_statements(config.spread(tables.quad_lines(spark, base_dir)), S.QUADS)
 
 
 def analyzer(spark: SparkSession, base_dir: str, stem: bool = True) -> Analyzer:

@@ -31,10 +31,23 @@ def opens_literal(term) -> Column:
     return as_col(term).startswith('"')
 
 
+def byte_slice(text: Column, start: Column, length: Column) -> Column:
+    """``length`` bytes of ``text`` from 1-based byte ``start``.
+
+    Used only where both ends sit next to an ASCII delimiter (space, quote,
+    angle bracket), so UTF-8 characters are never cut. Byte offsets come from
+    ``octet_length``, which is constant-time, where character offsets would
+    walk the whole string each time.
+    """
+    return text.cast("binary").substr(start, length).cast("string")
+
+
 def unclosed_quote(term) -> Column:
-    """True when the term starts with a double quote that is never closed."""
+    """True when the term starts with a double quote that is never closed
+    (its last quote is its first character)."""
     t = as_col(term)
-    return t.startswith('"') & (F.locate('"', t, 2) == 0)
+    after_last = F.substring_index(t, '"', -1)
+    return t.startswith('"') & (F.octet_length(after_last) == F.octet_length(t) - 1)
 
 
 def literal_text(term) -> Column:
@@ -45,13 +58,16 @@ def literal_text(term) -> Column:
     """
     t = as_col(term)
     after_last = F.substring_index(t, '"', -1)
-    return t.substr(F.lit(2), F.length(t) - F.length(after_last) - 2)
+    return byte_slice(t, F.lit(2), F.octet_length(t) - F.octet_length(after_last) - 2)
 
 
 def iri_text(term) -> Column:
     """The term without its first and last character."""
     t = as_col(term)
-    return t.substr(F.lit(2), F.length(t) - 2)
+    by_bytes = byte_slice(t, F.lit(2), F.octet_length(t) - 2)
+    by_chars = t.substr(F.lit(2), F.length(t) - 2)
+    # the last character is one byte when it is the closing bracket
+    return F.when(t.endswith(">") | (F.length(t) <= 1), by_bytes).otherwise(by_chars)
 
 
 def decode_term(term) -> Column:

@@ -10,9 +10,10 @@ A line is *malformed* when it has too few spaces (three for triples, four for
 quads), or when its subject, predicate or object term opens a double quote that
 it never closes. Malformed lines are dropped, never silently repaired.
 
-All slicing is done with ``substring_index`` and length arithmetic rather than
-regular expressions: it is linear in the line length, needs no backtracking on
-long abstracts, and stays inside whole-stage codegen.
+All slicing is done with ``substring_index`` and byte-offset arithmetic rather
+than regular expressions or splitting: each step reads only up to the delimiter
+it needs, nothing backtracks over long abstracts, and it all stays inside
+whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -43,17 +44,28 @@ def space_count(line) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
 
 
+def has_spaces(line: Column, n: int) -> Column:
+    """True when the line holds at least ``n`` spaces.
+
+    ``substring_index`` stops at the n-th space, so this reads only the start
+    of the line instead of counting spaces through a long literal.
+    """
+    return F.octet_length(F.substring_index(line, " ", n)) < F.octet_length(line)
+
+
 def raw_terms(line: Column, fmt: str) -> dict[str, Column]:
-    """Slice a line into its raw terms (no decoding)."""
+    """Slice a line into its raw terms (no decoding), by byte offsets."""
     fmt = _check_format(fmt)
     head = F.substring_index(line, " ", 2)           # "subject predicate"
     tail = F.substring_index(line, " ", -_TAIL_FIELDS[fmt])  # "." or "<graph> ."
-    start = F.length(head) + 2
-    obj_len = F.length(line) - F.length(head) - F.length(tail) - 2
+    start = F.octet_length(head) + 2
+    obj_len = F.octet_length(line) - F.octet_length(head) - F.octet_length(tail) - 2
     cols = {
         "subject_raw": F.substring_index(line, " ", 1),
-        "predicate_raw": F.split_part(line, F.lit(" "), F.lit(2)),
-        "object_raw": line.substr(start, obj_len),
+        # the second field, read up to the second space only (splitting the
+        # whole line would cut every word of a long literal)
+        "predicate_raw": F.substring_index(head, " ", -1),
+        "object_raw": T.byte_slice(line, start, obj_len),
     }
     if fmt == QUADS:
         cols["graph_raw"] = F.substring_index(tail, " ", 1)
@@ -66,7 +78,7 @@ def malformed_reason(line: Column, fmt: str) -> Column:
     t = raw_terms(line, fmt)
     unclosed = (T.unclosed_quote(t["subject_raw"]) | T.unclosed_quote(t["predicate_raw"])
                 | T.unclosed_quote(t["object_raw"]))
-    return (F.when(space_count(line) < _MIN_SPACES[fmt], F.lit(TOO_FEW_SPACES))
+    return (F.when(~has_spaces(line, _MIN_SPACES[fmt]), F.lit(TOO_FEW_SPACES))
             .when(unclosed, F.lit(UNCLOSED_QUOTE)))
 
 
@@ -79,7 +91,7 @@ def raw_statements(lines: DataFrame, fmt: str, keep: tuple[str, ...] = ("line_id
     fmt = _check_format(fmt)
     line = F.col("line")
     terms = raw_terms(line, fmt)
-    return (lines.where(space_count(line) >= _MIN_SPACES[fmt])
+    return (lines.where(has_spaces(line, _MIN_SPACES[fmt]))
             .select(*keep, *[c.alias(n) for n, c in terms.items()]))
 
 

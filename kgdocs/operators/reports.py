@@ -184,6 +184,3 @@ def file_line_audit(files: DataFrame, triple_lines: DataFrame, quad_lines: DataF
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("n_lines", "n_malformed", "n_subjects")])
 
-
-def subject_line_counts(statements: DataFrame) -> DataFrame:
-    return filters.keep_complete(statements, ["subject"]).groupBy("subject").count()

@@ -494,3 +494,85 @@ ORACLES.update({
     "entity_term_frequencies": ENTITY_TERM_FREQUENCIES,
     "inverted_index_postings": INVERTED_INDEX_POSTINGS,
 })
+
+
+# --- live feed ----------------------------------------------------------------------
+
+_CHANGES = "SELECT DISTINCT change_id, emitted_at, action, line FROM live_changes"
+_CHANGE_TERMS = (
+    f"SELECT change_id, emitted_at, action, split_part(line, ' ', 1) AS subject_raw, "
+    f"split_part(line, ' ', 2) AS predicate_raw, "
+    f"regexp_extract(line, '^[^ ]* [^ ]* (.*) [^ ]*$', 1, 's') AS object_raw "
+    f"FROM ({_CHANGES}) c WHERE {_spaces('line')} >= 3")
+_VALID_CHANGES = f"SELECT * FROM ({_CHANGE_TERMS}) x WHERE ({_decode('subject_raw')}) IS NOT NULL"
+
+STREAMING_SUBJECT_COUNTS = (
+    f"SELECT {_decode('subject_raw')} AS subject, count(*) FILTER (WHERE action = 'add') AS n_added, "
+    f"count(*) FILTER (WHERE action = 'remove') AS n_removed, "
+    f"count(*) FILTER (WHERE action = 'add') - count(*) FILTER (WHERE action = 'remove') AS net "
+    f"FROM ({_VALID_CHANGES}) v GROUP BY 1")
+STREAMING_CHANGE_WINDOWS = (
+    f"SELECT date_trunc('hour', emitted_at) AS window_start, "
+    f"count(*) FILTER (WHERE action = 'add') AS n_add, "
+    f"count(*) FILTER (WHERE action = 'remove') AS n_remove FROM ({_CHANGES}) c GROUP BY 1")
+STREAMING_MALFORMED_QUARANTINE = (
+    f"SELECT change_id, emitted_at, line, reason FROM (SELECT *, CASE WHEN "
+    f"({_malformed('live_changes', 3)}) IS NOT NULL THEN 'malformed_line' "
+    f"WHEN action IS NULL OR action NOT IN ('add', 'remove') THEN 'bad_action' END AS reason "
+    f"FROM ({_CHANGES}) c) q WHERE reason IS NOT NULL")
+
+_ORD_TYPE = "STRUCT(src INTEGER, lid BIGINT, e TIMESTAMPTZ, cid BIGINT)"
+_MERGED = (
+    f"WITH last AS (SELECT subject_raw, predicate_raw, object_raw, "
+    f"arg_max({{'action': action, 'e': emitted_at, 'cid': change_id}}, (emitted_at, change_id)) AS l "
+    f"FROM ({_VALID_CHANGES}) v GROUP BY subject_raw, predicate_raw, object_raw), "
+    f"base AS (SELECT subject_raw, predicate_raw, object_raw, min(line_id) AS first "
+    f"FROM ({_RAW}) r GROUP BY subject_raw, predicate_raw, object_raw) "
+    f"SELECT subject_raw, predicate_raw, object_raw, CASE WHEN first IS NOT NULL "
+    f"THEN {{'src': 0, 'lid': first, 'e': NULL, 'cid': NULL}}::{_ORD_TYPE} "
+    f"ELSE {{'src': 1, 'lid': NULL, 'e': (l).e, 'cid': (l).cid}}::{_ORD_TYPE} END AS line_id "
+    f"FROM base FULL OUTER JOIN last USING (subject_raw, predicate_raw, object_raw) "
+    f"WHERE l IS NULL OR (l).action = 'add'")
+_MERGED_TYPED = (
+    f"SELECT line_id, {_decode('subject_raw')} AS subject, {_decode('predicate_raw')} AS predicate, "
+    f"{_decode('object_raw')} AS object, {_kind('object_raw')} AS object_kind FROM ({_MERGED}) m "
+    f"WHERE NOT ({_unclosed('subject_raw')} OR {_unclosed('predicate_raw')} "
+    f"OR {_unclosed('object_raw')})")
+STREAMING_DOCUMENT_UPSERTS = _fielded(_MERGED_TYPED, False)
+REFRESH_CHANGED_DOCUMENTS = (
+    f"WITH touched AS (SELECT DISTINCT {_decode('subject_raw')} AS docno FROM ({_VALID_CHANGES}) v), "
+    f"d AS ({_fielded(f'SELECT * FROM ({_MERGED_TYPED}) mt WHERE subject IN (SELECT docno FROM touched)', False)}) "
+    f"SELECT t.docno, d.title, d.content, d.docno IS NULL AS deleted "
+    f"FROM touched t LEFT JOIN d ON d.docno = t.docno")
+
+APPROX_TOP_PREDICATES = (f"SELECT predicate, count(*) AS est_count FROM ({TYPED}) t "
+                         f"WHERE predicate IS NOT NULL GROUP BY predicate "
+                         f"ORDER BY est_count DESC, predicate LIMIT 20")
+
+REDIRECT_CLOSURE = (
+    f"WITH RECURSIVE e AS (SELECT subject AS source, arg_min(object, line_id) AS target "
+    f"FROM ({TYPED}) t WHERE predicate = 'http://kb.example/prop/redirectsTo' "
+    f"AND object_kind = 'iri' AND subject IS NOT NULL GROUP BY subject), "
+    f"walk(source, node, hops) AS (SELECT source, target, 1 FROM e UNION ALL "
+    f"SELECT w.source, e.target, w.hops + 1 FROM walk w JOIN e ON e.source = w.node "
+    f"WHERE w.hops <= (SELECT count(*) FROM e)), "
+    f"ends AS (SELECT source, node, hops FROM walk WHERE node NOT IN (SELECT source FROM e)) "
+    f"SELECT e.source, ends.node AS final, ends.hops FROM e LEFT JOIN ends USING (source)")
+
+SAME_AS_CLUSTERS = (
+    f"WITH RECURSIVE s AS (SELECT subject AS a, object AS b FROM ({TYPED}) t "
+    f"WHERE predicate = 'http://schema.example/core#sameAs' AND object_kind = 'iri' "
+    f"AND subject IS NOT NULL), e AS (SELECT a, b FROM s UNION SELECT b, a FROM s), "
+    f"reach(node, other) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM reach r "
+    f"JOIN e ON e.a = r.other) SELECT node AS iri, min(other) AS cluster FROM reach GROUP BY node")
+
+ORACLES.update({
+    "streaming_subject_counts": STREAMING_SUBJECT_COUNTS,
+    "streaming_change_windows": STREAMING_CHANGE_WINDOWS,
+    "streaming_malformed_quarantine": STREAMING_MALFORMED_QUARANTINE,
+    "streaming_document_upserts": STREAMING_DOCUMENT_UPSERTS,
+    "refresh_changed_documents": REFRESH_CHANGED_DOCUMENTS,
+    "approx_top_predicates": APPROX_TOP_PREDICATES,
+    "redirect_closure": REDIRECT_CLOSURE,
+    "same_as_clusters": SAME_AS_CLUSTERS,
+})

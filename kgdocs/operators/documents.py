@@ -159,3 +159,59 @@ def build_documents(statements: DataFrame, layout: str, preprocess: bool = False
     if layout == "analyzed":
         return analyzed_documents(statements, analyzer or Analyzer(), preprocess)
     raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
+
+
+# --- documents as parts, for writing without assembling rows ------------------------
+
+def document_parts(statements: DataFrame, layout: str, preprocess: bool = False,
+                   prefix: str | None = None,
+                   analyzer: Analyzer | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(entities, values)``: the same documents as :func:`build_documents`,
+    before grouping.
+
+    ``entities`` has one row per document: ``docno``, ``subject_title`` (the
+    leading title value or NULL) and ``has_title`` (whether a title block is
+    written); it comes from a partial aggregate, so a hot entity costs one
+    partial row per task. ``values`` has ``(docno, line_id, value, is_title)``
+    rows for every value that becomes a line, in no particular grouping.
+    """
+    analyzer = analyzer or Analyzer()
+    if layout in ("flat", "uri_title"):
+        s = statements.where(F.col("subject").isNotNull() & F.col("object").isNotNull())
+        value = T.readable_value("object", "object_kind") if preprocess else F.col("object")
+        rows = s.select("subject", "line_id", F.when(value != "", value).alias("value"),
+                        F.lit(False).alias("is_title"))
+        ents = rows.groupBy("subject").agg(F.lit(True).alias("_"))
+        if layout == "flat":
+            title = F.lit(None).cast("string")
+        else:
+            title = T.iri_label("subject") if preprocess else F.col("subject")
+        ents = ents.select("subject", title.alias("subject_title"),
+                           F.lit(layout == "uri_title").alias("has_title"))
+    elif layout == "fielded":
+        s = filters.keep_complete(statements)
+        value = T.readable_value("object", "object_kind") if preprocess else F.col("object")
+        rows = s.select("subject", "line_id", value.alias("value"),
+                        T.is_title_predicate("predicate").alias("is_title"))
+        ents = rows.groupBy("subject").agg(F.max("is_title").alias("has_title")).select(
+            "subject", F.lit(None).cast("string").alias("subject_title"), "has_title")
+    elif layout in ("literal", "analyzed"):
+        if layout == "literal":
+            if prefix is None:
+                raise ValueError("the literal layout needs a subject prefix")
+            s = filters.filter_subject_prefix(statements.where(F.col("subject").isNotNull()), prefix)
+            rows = _literal_values(s, F.col("object"))
+        else:
+            s = filters.filter_subject_length(statements)
+            rows = _literal_values(s, analyzer.analyze("object"))
+        subj = T.iri_label("subject") if preprocess else F.col("subject")
+        ents = rows.groupBy("subject").agg(F.lit(True).alias("_")).withColumn("subject_title", subj)
+        if layout == "analyzed":
+            ents = ents.withColumn("subject_title", analyzer.analyze("subject_title"))
+        ents = ents.select("subject", "subject_title", F.lit(True).alias("has_title"))
+    else:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
+    values = rows.where(F.col("value").isNotNull()).select(
+        F.col("subject").alias("docno"), "line_id", "value",
+        F.coalesce(F.col("is_title"), F.lit(False)).alias("is_title"))
+    return ents.withColumnRenamed("subject", "docno"), values

@@ -95,3 +95,63 @@ def write_counts(counts: DataFrame, root: str, subject="subject", n="n_lines") -
     (ordered.select(count_line(F.col(subject), F.col(n)).alias("value"))
      .coalesce(1).write.mode("errorifexists").text(path))
     return path
+
+
+# Sections of a document's lines, in output order.
+_HEAD, _TITLE, _MIDDLE, _CONTENT, _TAIL = 0, 1, 2, 3, 4
+
+
+def trec_lines(entities: DataFrame, values: DataFrame, fielded: bool) -> DataFrame:
+    """``(docno, section, line_id, value)`` rows whose ``value`` strings, sorted
+    by the first three columns and joined with newlines, form the TREC text.
+
+    Header and footer rows come from ``entities`` (one per document), value
+    rows from ``values``; title values are repeated in the content section.
+    """
+    docno = F.col("docno")
+    head = [F.lit("<DOC>"), F.concat(F.lit("<DOCNO>"), docno, F.lit("</DOCNO>")), F.lit("<TEXT>")]
+    if fielded:
+        head += [F.when(F.col("has_title"), F.lit("<title>")), F.col("subject_title")]
+        middle = F.concat_ws("\n", F.when(F.col("has_title"), F.lit("</title>")), F.lit("<content>"))
+        tail = F.lit("</content>\n</TEXT>\n</DOC>")
+    else:
+        middle = None
+        tail = F.lit("</TEXT>\n</DOC>")
+    id_type = values.schema["line_id"].dataType
+    no_id = F.lit(None).cast(id_type)
+    parts = [
+        entities.select(docno, F.lit(_HEAD).alias("section"), no_id.alias("line_id"),
+                        F.concat_ws("\n", *head).alias("value")),
+        entities.select(docno, F.lit(_TAIL).alias("section"), no_id.alias("line_id"),
+                        tail.alias("value")),
+        values.select(docno, F.lit(_CONTENT).alias("section"), "line_id", "value"),
+    ]
+    if fielded:
+        parts.append(entities.select(docno, F.lit(_MIDDLE).alias("section"),
+                                     no_id.alias("line_id"), middle.alias("value")))
+        parts.append(values.where(F.col("is_title"))
+                     .select(docno, F.lit(_TITLE).alias("section"), "line_id", "value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_trec_sorted(entities: DataFrame, values: DataFrame, root: str, fielded: bool,
+                      num_files: int | None = None) -> str:
+    """Write TREC text without assembling any document into one row.
+
+    Every output line is a row keyed by ``(docno, section, line_id)``; one
+    range-partitioned global sort orders them, so a very large entity is split
+    over several tasks and files instead of being collected into one. Reading
+    the part files in name order gives the corpus sorted by ``docno``. Returns
+    the run folder written under ``root``.
+    """
+    spark = values.sparkSession
+    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = trec_lines(entities, values, fielded)
+    out = (lines.repartitionByRange(n, "docno", "section", "line_id")
+           .sortWithinPartitions("docno", "section", "line_id").select("value"))
+    path = runs.next_run_path(spark, root)
+    out.write.mode("errorifexists").text(path)
+    return path

@@ -6,6 +6,7 @@ import glob
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -118,3 +119,22 @@ def test_postings_job_partitions_by_initial(spark, scratch):
     back = spark.read.parquet(path)
     assert back.where(F.substring("term", 1, 1) != F.col("initial")).count() == 0
     assert back.count() == Q.inverted_index_postings(spark, base).count()
+
+
+@pytest.mark.parametrize("layout,pre", [("flat", False), ("uri_title", True), ("fielded", False),
+                                        ("fielded", True), ("literal", False), ("analyzed", True)])
+def test_sorted_line_writer_matches_document_rows(spark, scratch, layout, pre):
+    from kgdocs.operators import documents as D
+    from kgdocs.sinks import trec
+    base = data_dir("odd")
+    lines = tables.triple_lines(spark, base)
+    an = Q.analyzer(spark, base)
+    res = jobs.document_job(lines, os.path.join(scratch, "sorted"), layout, preprocess=pre,
+                            prefix="http://kb.example/", analyzer=an, num_files=4,
+                            sorted_lines=True)
+    got = _read_text(res.documents_path)
+    docs = D.build_documents(S.typed_statements(lines, S.TRIPLES), layout, pre,
+                             "http://kb.example/", an)
+    recs = trec.render_trec(docs, fielded=(layout != "flat")).collect()
+    want = "".join(r.trec for r in sorted(recs, key=lambda r: r.docno.encode("utf-8")))
+    assert got == want

@@ -258,10 +258,14 @@ class Analyzer:
 MAX_WORD_TABLE_ROWS = 200_000
 
 
+class WordTableTooLarge(ValueError):
+    """A word table exceeds the size that may be embedded in a plan."""
+
+
 def _bounded_rows(df: DataFrame, what: str, limit: int):
     n = df.count()
     if n > limit:
-        raise ValueError(f"{what} has {n} rows; at most {limit} can be used as a word set")
+        raise WordTableTooLarge(f"{what} has {n} rows; at most {limit} can be used as a word set")
     return df.collect()
 
 

@@ -1,0 +1,106 @@
+"""The analysis chain with word tables joined instead of embedded in the plan.
+
+:class:`kgdocs.functions.text.Analyzer` places the stop words and the lexicon
+in the plan as ``IN`` sets, which suits fixed tables of bounded size. When a
+word table is larger than that bound, :class:`TableAnalyzer` gives the same
+results with joins: tokens are exploded with their position, marked as stop
+words by a left join, cleaned, stemmed by a left join with a stem table, and
+regrouped per value in position order.
+
+The stem table maps a word form to its stem. It is derived from the lexicon
+alone: each headword ``h`` yields the forms the suffix rules reduce to ``h``
+(``h+s``, ``h+es``, ``h+ed``, ``h+ing``, ``h[:-1]+ies`` for ``h`` ending in ``y``,
+``h[:-1]+ed`` and ``h[:-1]+ing`` for ``h`` ending in ``e``), keeping for each form
+the headword of its earliest rule; forms listed in the lexicon are left to
+their own entry, and irregular forms map to their root. So the table holds
+at most eight rows per lexicon row, whatever the corpus.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kgdocs.functions.text import (MAX_TOKEN_LENGTH, POSSESSIVE_PATTERN, PRINTABLE_ASCII,
+                                   STEMMABLE, SUFFIX_RULES, tokenize)
+
+
+def stem_table(lexicon: DataFrame) -> DataFrame:
+    """``(form, stem)`` for every word form whose stem differs from itself."""
+    lex = lexicon.select("word", "root").where(F.col("word").isNotNull())
+    heads = lex.where(F.col("root").isNull()).select(F.col("word").alias("head"))
+    forms = []
+    for rank, (suffix, repl) in enumerate(SUFFIX_RULES):
+        h = F.col("head")
+        if repl:
+            ok = h.endswith(repl)
+            form = F.concat(h.substr(F.lit(1), F.length(h) - len(repl)), F.lit(suffix))
+        else:
+            ok = F.lit(True)
+            form = F.concat(h, F.lit(suffix))
+        forms.append(heads.where(ok).select(form.alias("form"), h.alias("stem"),
+                                            F.lit(rank).alias("rank")))
+    derived = forms[0]
+    for f in forms[1:]:
+        derived = derived.unionByName(f)
+    derived = (derived.where(F.col("form").rlike(STEMMABLE))
+               .join(lex.select(F.col("word").alias("form")), "form", "left_anti")
+               .groupBy("form").agg(F.min_by("stem", "rank").alias("stem")))
+    irregular = (lex.where(F.col("root").isNotNull() & F.col("word").rlike(STEMMABLE))
+                 .select(F.col("word").alias("form"), F.col("root").alias("stem")))
+    return derived.unionByName(irregular)
+
+
+@dataclass(frozen=True)
+class TableAnalyzer:
+    """Word tables as DataFrames; analysis runs through joins."""
+
+    stop_words: DataFrame
+    lexicon: DataFrame
+    min_len: int = 1
+    max_len: int = MAX_TOKEN_LENGTH
+    stem: bool = True
+
+    def analyze_values(self, df: DataFrame, keys: list[str], text: str,
+                       out: str = "text") -> DataFrame:
+        """``keys`` plus the analyzed ``text`` (NULL text stays NULL)."""
+        toks = df.select(*keys, F.col(text).isNull().alias("_null"),
+                         F.posexplode_outer(tokenize(F.col(text), self.max_len)).alias("pos", "tok"))
+        stop = self.stop_words.select(F.col("word").alias("tok"), F.lit(True).alias("_stop")).distinct()
+        t = toks.join(stop, "tok", "left")
+        cleaned = F.regexp_replace("tok", POSSESSIVE_PATTERN, "")
+        keep = (F.col("tok").isNotNull() & F.col("_stop").isNull()
+                & F.length("tok").between(self.min_len, self.max_len))
+        t = t.withColumn("clean", F.when(keep, cleaned))
+        t = t.withColumn("clean", F.when(F.col("clean").rlike(PRINTABLE_ASCII), F.col("clean")))
+        if self.stem:
+            t = (t.join(stem_table(self.lexicon).withColumnRenamed("form", "clean"), "clean", "left")
+                 .withColumn("clean", F.coalesce("stem", "clean")))
+        word = F.replace(F.col("clean"), F.lit("."), F.lit(""))
+        g = t.groupBy(*keys).agg(
+            F.max("_null").alias("_null"),
+            F.sort_array(F.collect_list(F.when(F.col("clean").isNotNull(),
+                                               F.struct("pos", word.alias("w"))))).alias("_w"))
+        joined = F.array_join(F.transform("_w", lambda x: x["w"]), " ")
+        return g.select(*keys, F.when(~F.col("_null"), joined).alias(out))
+
+
+def analyzed_documents_by_join(statements: DataFrame, analyzer: TableAnalyzer,
+                               preprocess: bool = False) -> DataFrame:
+    """Analyzed documents with the word tables joined (see the module notes)."""
+    from kgdocs.functions import terms as T
+    from kgdocs.operators import documents as D
+    from kgdocs.operators import filters
+    s = filters.filter_subject_length(statements)
+    is_lit = F.col("predicate").isNotNull() & (F.col("object_kind") == T.LITERAL)
+    vals = s.select("subject", "line_id", F.when(is_lit, F.col("object")).alias("raw"),
+                    T.is_title_predicate("predicate").alias("is_title"))
+    analyzed = analyzer.analyze_values(vals, ["subject", "line_id", "is_title"], "raw", "value")
+    g = D.group_entities(analyzed)
+    subj = T.iri_label("subject") if preprocess else F.col("subject")
+    titles = analyzer.analyze_values(g.select("subject", subj.alias("st")), ["subject"], "st")
+    g = g.join(titles, "subject")
+    title = F.concat(F.array(F.col("text")), D._title_values(F.col("v")))
+    return D._finish(g, title, D._values(F.col("v")))

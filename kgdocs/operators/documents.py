@@ -32,6 +32,7 @@ from pyspark.sql import types as Ty
 from kgdocs.functions import terms as T
 from kgdocs.functions.text import Analyzer
 from kgdocs.operators import filters
+from kgdocs.operators.analysis_join import TableAnalyzer, analyzed_documents_by_join
 
 DOC_SCHEMA = "docno string, title array<string>, content array<string>"
 
@@ -130,8 +131,11 @@ def analyzed_documents(statements: DataFrame, analyzer: Analyzer,
     with every value analyzed (tokenized, stop-filtered, cleaned, stemmed).
 
     Values are analyzed before the shuffle, once each; the subject title is
-    analyzed once per entity after it.
+    analyzed once per entity after it. A :class:`TableAnalyzer` (word tables
+    too large to embed in the plan) runs the same chain through joins.
     """
+    if isinstance(analyzer, TableAnalyzer):
+        return analyzed_documents_by_join(statements, analyzer, preprocess)
     s = filters.filter_subject_length(statements, max_subject_utf16)
     g = group_entities(_literal_values(s, analyzer.analyze("object")))
     subj = T.iri_label("subject") if preprocess else F.col("subject")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from kgdocs import config
 from kgdocs.functions import terms as T
-from kgdocs.functions.text import Analyzer, load_lexicon, load_stop_words
+from kgdocs.functions.text import Analyzer, WordTableTooLarge, load_lexicon, load_stop_words
 from kgdocs.operators import analysis as A
+from kgdocs.operators.analysis_join import TableAnalyzer
 from kgdocs.operators import classify as C
 from kgdocs.operators import documents as D
 from kgdocs.operators import filters
@@ -50,10 +51,17 @@ def quads(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.typed_statements(config.spread(tables.quad_lines(spark, base_dir)), S.QUADS)
 
 
-def analyzer(spark: SparkSession, base_dir: str, stem: bool = True) -> Analyzer:
-    """The analysis chain with the folder's stop words and lexicon."""
-    return Analyzer(stop_words=load_stop_words(tables.stop_words(spark, base_dir)),
-                    lexicon=load_lexicon(tables.lexicon(spark, base_dir)), stem=stem)
+def analyzer(spark: SparkSession, base_dir: str, stem: bool = True):
+    """The analysis chain with the folder's stop words and lexicon.
+
+    Word tables within the size bound are embedded in the plan as hash sets;
+    larger ones give a :class:`TableAnalyzer`, which joins them instead.
+    """
+    stop, lex = tables.stop_words(spark, base_dir), tables.lexicon(spark, base_dir)
+    try:
+        return Analyzer(stop_words=load_stop_words(stop), lexicon=load_lexicon(lex), stem=stem)
+    except WordTableTooLarge:
+        return TableAnalyzer(stop_words=stop, lexicon=lex, stem=stem)
 
 
 def triple_statements(spark, base_dir):

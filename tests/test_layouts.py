@@ -264,3 +264,24 @@ def test_subject_length_counts_utf16(spark):
     st = S.typed_statements(lines_df(spark, lines), S.TRIPLES)
     docs = D.analyzed_documents(st, Analyzer())
     assert docs.count() == 1
+
+
+def test_joined_word_tables_match_embedded_ones(spark):
+    import os
+    from conftest import data_dir
+    from kgdocs.operators.analysis_join import TableAnalyzer, stem_table
+    from kgdocs.plans import queries as Q
+    from kgdocs.sources import tables
+    base = data_dir("odd")
+    st = Q.triples(spark, base)
+    embedded = Q.analyzer(spark, base)
+    joined = TableAnalyzer(stop_words=tables.stop_words(spark, base),
+                           lexicon=tables.lexicon(spark, base))
+    for pre in (False, True):
+        a = {r.docno: (r.title, r.content) for r in D.analyzed_documents(st, embedded, pre).collect()}
+        b = {r.docno: (r.title, r.content) for r in D.analyzed_documents(st, joined, pre).collect()}
+        assert a == b
+    # every stem-table row agrees with the embedded rule
+    stems = stem_table(tables.lexicon(spark, base))
+    check = stems.select("form", "stem", embedded.stem_column("form").alias("rule"))
+    assert check.where(F.col("stem") != F.col("rule")).count() == 0

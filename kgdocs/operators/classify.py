@@ -41,7 +41,7 @@ def language_training_frame(raw: DataFrame) -> DataFrame:
                        T.language_tag("object_raw").alias("lang"))
 
 
-def fit_language_model(tagged: DataFrame, num_features: int = 1 << 18):
+def fit_language_model(tagged: DataFrame, num_features: int = 1 << 16):
     chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True,
                            toLowercase=True, minTokenLength=1)
     grams = NGram(n=3, inputCol="chars", outputCol="grams")
@@ -57,7 +57,7 @@ def predict_labels(model, df: DataFrame, out_col: str) -> DataFrame:
     return back.transform(out)
 
 
-def literal_language_id(raw: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def literal_language_id(raw: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """``(line_id, lang)`` predicted for every untagged, non-empty literal."""
     frame = language_training_frame(raw).where(F.length("text") > 0)
     model = fit_language_model(frame.where(F.col("lang").isNotNull()), num_features)
@@ -76,13 +76,13 @@ def entity_texts(statements: DataFrame, type_predicate: str = TYPE_PREDICATE) ->
                           F.when(is_type, F.col("line_id"))).alias("cls")))
 
 
-def fit_type_model(typed: DataFrame, num_features: int = 1 << 18):
+def fit_type_model(typed: DataFrame, num_features: int = 1 << 16):
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+",
                            gaps=True, toLowercase=True)
     return _nb_pipeline([words], num_features, "cls").fit(typed)
 
 
-def entity_type_prediction(statements: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def entity_type_prediction(statements: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """``(entity, predicted_class)`` for every entity without a type statement."""
     ents = entity_texts(statements)
     model = fit_type_model(ents.where(F.col("cls").isNotNull()), num_features)

@@ -168,3 +168,29 @@ def test_language_id_held_out_accuracy(spark):
     scored = C.predict_labels(model, test.withColumnRenamed("lang", "truth"), "predicted")
     acc = scored.where(F.col("predicted") == F.col("truth")).count() / max(scored.count(), 1)
     assert acc >= 0.8
+
+
+def test_entity_type_prediction_learns_classes(spark):
+    from kgdocs.operators import classify as C
+    from kgdocs.operators.reports import TYPE_PREDICATE
+    # made-up entities: lakes are described with water words, hills with rock words
+    water = ["shore", "water", "fish", "boat", "wave", "reed"]
+    rock = ["stone", "peak", "slope", "cliff", "ridge", "scree"]
+    rows, lid = [], 0
+
+    def add(s, p, o, kind):
+        nonlocal lid
+        lid += 1
+        rows.append((lid, s, p, o, kind))
+    for i in range(60):
+        for cls, words in (("Lake", water), ("Hill", rock)):
+            ent = f"http://ex.org/r/{cls}{i}"
+            add(ent, "http://ex.org/p/note", " ".join(words[(i + k) % 6] for k in range(3)), "literal")
+            if i < 50:
+                add(ent, TYPE_PREDICATE, f"http://ex.org/c/{cls}", "iri")
+    st = spark.createDataFrame(rows, "line_id bigint, subject string, predicate string, "
+                                     "object string, object_kind string")
+    got = {r.entity: r.predicted_class for r in C.entity_type_prediction(st).collect()}
+    assert len(got) == 20
+    right = sum(v.endswith(k.rsplit("/", 1)[1].rstrip("0123456789")) for k, v in got.items())
+    assert right >= 18

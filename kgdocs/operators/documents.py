@@ -60,6 +60,12 @@ def group_entities(values: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), item))).alias("v"))
 
 
+def drop_empty_values(docs: DataFrame) -> DataFrame:
+    """Remove empty strings from the content of grouped documents; whitespace-only
+    values and documents left empty stay."""
+    return docs.withColumn("content", F.array_remove("content", ""))
+
+
 def _finish(grouped: DataFrame, title: Column, content: Column) -> DataFrame:
     return grouped.select(F.col("subject").alias("docno"),
                           title.alias("title"), content.alias("content"))

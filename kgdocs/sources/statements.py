@@ -114,9 +114,30 @@ def decode_statements(raw: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> D
     )
 
 
+DROP = "drop"
+FAIL = "fail"
+
+
+def fail_on_malformed(lines: DataFrame, fmt: str) -> DataFrame:
+    """The lines unchanged, but the job fails on the first malformed line.
+
+    The check sits in a filter, so Spark cannot prune it away.
+    """
+    reason = malformed_reason(F.col("line"), fmt)
+    msg = F.concat(F.lit("malformed line ("), reason, F.lit("): "), F.col("line"))
+    return lines.where(F.when(reason.isNotNull(), F.raise_error(msg)).otherwise(F.lit(True)))
+
+
 def typed_statements(lines: DataFrame, fmt: str = TRIPLES,
-                     keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Well-formed lines as ``(keep..., subject, predicate, object, object_kind)``."""
+                     keep: tuple[str, ...] = ("line_id",), on_malformed: str = DROP) -> DataFrame:
+    """Well-formed lines as ``(keep..., subject, predicate, object, object_kind)``.
+
+    ``on_malformed`` is ``"drop"`` (skip them) or ``"fail"`` (stop the job).
+    """
+    if on_malformed == FAIL:
+        lines = fail_on_malformed(lines, fmt)
+    elif on_malformed != DROP:
+        raise ValueError(f"on_malformed must be {DROP!r} or {FAIL!r}")
     return decode_statements(raw_statements(lines, fmt, keep), keep)
 
 

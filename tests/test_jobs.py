@@ -138,3 +138,28 @@ def test_sorted_line_writer_matches_document_rows(spark, scratch, layout, pre):
     recs = trec.render_trec(docs, fielded=(layout != "flat")).collect()
     want = "".join(r.trec for r in sorted(recs, key=lambda r: r.docno.encode("utf-8")))
     assert got == want
+
+
+def test_fail_mode_stops_on_malformed_lines(spark):
+    lines = spark.createDataFrame(list(enumerate(DUMP, 1)), "line_id bigint, line string")
+    with pytest.raises(Exception, match="malformed line"):
+        S.typed_statements(lines, S.TRIPLES, on_malformed=S.FAIL).count()
+    good = spark.createDataFrame([(1, DUMP[0])], "line_id bigint, line string")
+    assert S.typed_statements(good, S.TRIPLES, on_malformed=S.FAIL).count() == 1
+
+
+def test_command_line_builds_documents(scratch):
+    import subprocess
+    import sys
+    src = os.path.join(scratch, "dump.nt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(DUMP) + "\n")
+    out = os.path.join(scratch, "out")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    res = subprocess.run([sys.executable, "-m", "kgdocs", "documents", "--layout", "fielded",
+                          "--output", out, src], cwd=root, capture_output=True, text=True,
+                         timeout=600)
+    assert res.returncode == 0, res.stderr[-2000:]
+    assert "lines=5 malformed=2" in res.stdout
+    path = res.stdout.strip().split("output=")[-1]
+    assert "<DOCNO>http://ex.org/r/A</DOCNO>" in _read_text(path)

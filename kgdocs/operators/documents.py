@@ -34,9 +34,6 @@ from kgdocs.functions.text import Analyzer
 from kgdocs.operators import filters
 from kgdocs.operators.analysis_join import TableAnalyzer, analyzed_documents_by_join
 
-DOC_SCHEMA = "docno string, title array<string>, content array<string>"
-
-
 def _no_title() -> Column:
     return F.lit(None).cast(Ty.ArrayType(Ty.StringType()))
 

@@ -81,7 +81,8 @@ def dangling_object_iris(statements: DataFrame) -> DataFrame:
     per_iri = (links.groupBy(F.col("object").alias("iri"))
                .agg(F.count(F.lit(1)).alias("n_links"),
                     F.countDistinct("subject").alias("n_sources")))
-    subjects = statements.where(F.col("subject").isNotNull()).select(F.col("subject").alias("iri"))
+    subjects = (statements.where(F.col("subject").isNotNull())
+                .select(F.col("subject").alias("iri")).distinct())
     return per_iri.join(subjects, "iri", "left_anti")
 
 

@@ -39,11 +39,6 @@ def _check_format(fmt: str) -> str:
     return fmt
 
 
-def space_count(line) -> Column:
-    line = F.col(line) if isinstance(line, str) else line
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-
-
 def has_spaces(line: Column, n: int) -> Column:
     """True when the line holds at least ``n`` spaces.
 

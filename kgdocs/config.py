@@ -14,7 +14,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def build_session(app_name: str = "kgdocs", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on and UTC timestamps."""
+    """A session with adaptive execution on and UTC timestamps.
+
+    Scan splits and post-shuffle partitions both aim at 128 MB, so a task's
+    input fits executor memory at any scale: set ``shuffle_partitions`` high
+    for large dumps (about input size / 128 MB) and adaptive execution merges
+    the partitions that turn out small, and splits skewed join partitions.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -22,6 +28,8 @@ def build_session(app_name: str = "kgdocs", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }

@@ -263,10 +263,11 @@ class WordTableTooLarge(ValueError):
 
 
 def _bounded_rows(df: DataFrame, what: str, limit: int):
-    n = df.count()
-    if n > limit:
-        raise WordTableTooLarge(f"{what} has {n} rows; at most {limit} can be used as a word set")
-    return df.collect()
+    """All rows of a word table, read in one job that stops past ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise WordTableTooLarge(f"{what} has over {limit} rows, too many to use as a word set")
+    return rows
 
 
 def load_stop_words(df: DataFrame, limit: int = MAX_WORD_TABLE_ROWS) -> tuple:

@@ -163,3 +163,25 @@ def test_command_line_builds_documents(scratch):
     assert "lines=5 malformed=2" in res.stdout
     path = res.stdout.strip().split("output=")[-1]
     assert "<DOCNO>http://ex.org/r/A</DOCNO>" in _read_text(path)
+
+
+def test_bzip2_and_empty_inputs(spark, scratch):
+    import bz2
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with bz2.open(os.path.join(src, "a.nt.bz2"), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(DUMP) + "\n")
+    lines = FS.read_lines(spark, [os.path.join(src, "*.bz2")])
+    assert lines.count() == len(DUMP)
+    empty = spark.createDataFrame([], "line_id bigint, line string")
+    res = jobs.document_job(empty, os.path.join(scratch, "none"), "flat", num_files=1)
+    assert (res.lines, res.malformed) == (0, 0)
+    assert _read_text(res.documents_path) == ""
+
+
+def test_word_table_bound_switches_to_joins(spark):
+    from kgdocs.functions import text
+    words = spark.createDataFrame([(w,) for w in ["a", "b", "c"]], "word string")
+    assert text.load_stop_words(words, limit=3) == ("a", "b", "c")
+    with pytest.raises(text.WordTableTooLarge):
+        text.load_stop_words(words, limit=2)

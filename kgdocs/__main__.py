@@ -4,8 +4,14 @@
         [--prefix http://kb.example/] [--stop-words FILE] [--lexicon FILE]
         [--sorted-lines] [--fail-on-malformed] --output OUT INPUT...
     python -m kgdocs subjects --output OUT INPUT...
+    python -m kgdocs load --tables KB --output OUT
+    python -m kgdocs refresh --tables KB --output OUT
 
 INPUT is any mix of files, folders and globs (gzip and bzip2 are read as is).
+KB is a knowledge-base folder of Parquet tables (triple_lines, quad_lines,
+dump_files, live_changes). ``load`` writes the typed statement table and
+resumes after a stop; ``refresh`` applies the live feed to a versioned
+document table.
 Word tables are Parquet tables: stop words with a ``word`` column, a lexicon
 with ``word`` and ``root``. Output goes to a new run folder under OUT.
 """
@@ -21,6 +27,7 @@ from kgdocs.operators.analysis_join import TableAnalyzer
 from kgdocs.operators.documents import LAYOUTS
 from kgdocs.plans import jobs
 from kgdocs.sources import statements as S
+from kgdocs.sources import tables
 from kgdocs.sources.files import read_lines
 
 
@@ -53,9 +60,23 @@ def main(argv=None) -> int:
     c = sub.add_parser("subjects", help="count lines per subject")
     c.add_argument("--output", required=True)
     c.add_argument("inputs", nargs="+")
+    for name, text in (("load", "load both dumps into a typed statement table"),
+                       ("refresh", "apply the live feed to the fielded document table")):
+        t = sub.add_parser(name, help=text)
+        t.add_argument("--tables", required=True)
+        t.add_argument("--output", required=True)
     args = ap.parse_args(argv)
 
     spark = build_session("kgdocs")
+    if args.command == "load":
+        loaded = jobs.load_statement_table(spark, args.tables, args.output)
+        print(f"loaded {len(loaded)} files")
+        return 0
+    if args.command == "refresh":
+        path = jobs.refresh_documents_job(spark, tables.triple_lines(spark, args.tables),
+                                          tables.live_changes(spark, args.tables), args.output)
+        print(path)
+        return 0
     lines = read_lines(spark, args.inputs)
     if args.command == "subjects":
         print(jobs.subject_report_job(lines, args.output))

@@ -185,3 +185,16 @@ def test_word_table_bound_switches_to_joins(spark):
     assert text.load_stop_words(words, limit=3) == ("a", "b", "c")
     with pytest.raises(text.WordTableTooLarge):
         text.load_stop_words(words, limit=2)
+
+
+def test_command_line_loads_tables(scratch):
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = os.path.join(scratch, "table")
+    cmd = [sys.executable, "-m", "kgdocs", "load", "--tables", data_dir("sf0.001"), "--output", out]
+    first = subprocess.run(cmd, cwd=root, capture_output=True, text=True, timeout=600)
+    assert first.returncode == 0, first.stderr[-2000:]
+    assert "loaded 21 files" in first.stdout
+    again = subprocess.run(cmd, cwd=root, capture_output=True, text=True, timeout=600)
+    assert "loaded 0 files" in again.stdout

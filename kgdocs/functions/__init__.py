@@ -1,0 +1 @@
+"""Column expressions over statement terms and text (no Python UDFs)."""

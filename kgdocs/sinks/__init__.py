@@ -1,0 +1 @@
+"""Writers: TREC text, report files and rerunnable run folders."""

@@ -198,3 +198,21 @@ def test_command_line_loads_tables(scratch):
     assert "loaded 21 files" in first.stdout
     again = subprocess.run(cmd, cwd=root, capture_output=True, text=True, timeout=600)
     assert "loaded 0 files" in again.stdout
+
+
+def test_sorted_line_writer_splits_a_hot_entity(spark, scratch):
+    from kgdocs.operators import documents as D
+    from kgdocs.sinks import trec
+    # made-up dump: one entity holds most statements
+    hot = [f'<http://ex.org/r/Hub> <http://ex.org/p/name> "value {i}" .' for i in range(4000)]
+    cold = [f'<http://ex.org/r/E{i}> <http://ex.org/p/note> "n{i}" .' for i in range(50)]
+    lines = spark.createDataFrame(list(enumerate(hot + cold, 1)), "line_id bigint, line string")
+    res = jobs.document_job(lines, os.path.join(scratch, "hot"), "fielded", num_files=4,
+                            sorted_lines=True)
+    parts = sorted(glob.glob(os.path.join(res.documents_path, "part-*")))
+    with_hub = [p for p in parts if "value " in open(p, encoding="utf-8").read()]
+    assert len(with_hub) >= 2
+    docs = D.fielded_documents(S.typed_statements(lines, S.TRIPLES))
+    recs = trec.render_trec(docs, fielded=True).collect()
+    want = "".join(r.trec for r in sorted(recs, key=lambda r: r.docno.encode("utf-8")))
+    assert _read_text(res.documents_path) == want

@@ -41,18 +41,23 @@ def build_session(app_name: str = "kgdocs", master: str | None = None,
     return b.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable without moving a folder that is set.
 
-    Taken from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    the library never invents a machine-local folder.
+    ``spark.checkpoint.dir`` wins, then the context's own folder. Where neither
+    is set, checkpoints go below the warehouse, which a cluster's machines share.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running "
-                           "jobs that checkpoint or stream")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = (spark.conf.get("spark.checkpoint.dir", None)
+                or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+        sc.setCheckpointDir(root)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job state (see above)."""
+    ensure_checkpoint_dir(spark)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgdocs.llm import mixing, packing, rules
+from kgdocs.llm import mixing, packing, rules, simhash
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,10 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     docs = _table(spark, base_dir, "documents")
     return packing.pack(packing.token_pieces(docs, tokenizer_file()))
+
+
+def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group that it links into."""
+    found = simhash.near_duplicates(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                        "component_id")

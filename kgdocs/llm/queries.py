@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgdocs.llm import mixing, packing, rules, simhash
+from kgdocs.llm import line_dedup, mixing, packing, rules, simhash
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of the corpus, exactly or with one word edited."""
+    return line_dedup.repeated_lines(_table(spark, base_dir, "documents"))

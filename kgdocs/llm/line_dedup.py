@@ -33,70 +33,83 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _PRIME = (1 << 61) - 1
 
 
-def _words(line: Column) -> Column:
-    """Words of a line; an empty array if there are none."""
-    return F.split(F.regexp_replace(line, rf"^{_SPACE}|{_SPACE}$", ""), _SPACE)
+def _clean(line: Column) -> Column:
+    """The words of a line joined by single spaces. Most lines are so already."""
+    odd = line.contains("  ")
+    for space in "\t\x0b\x0c\r":
+        odd = odd | line.contains(space)
+    return F.when(odd, F.trim(F.regexp_replace(line, _SPACE, " "))).otherwise(F.trim(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(at, a, b, n, words)`` for every line with a word: its place (``doc_id``,
-    ``line_no``), a 128-bit hash of its words in two longs, and their number."""
-    line = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return (line.select(F.struct("doc_id", "line_no").alias("at"), _words(F.col("line")).alias("words"))
-            .where(F.col("words")[0] != "")
-            .select("at", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(7), "words").alias("b"),
-                    F.size("words").alias("n"), "words"))
+    """``(at, a, b, line)`` for every line with a word: its place (``doc_id``,
+    ``line_no``), a 128-bit hash in two longs and its cleaned text."""
+    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return (rows.select(F.struct("doc_id", "line_no").alias("at"), _clean(F.col("line")).alias("line"))
+            .where("line != ''")
+            .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"), "line"))
 
 
 def _halves(lines: DataFrame) -> DataFrame:
     """``(at, a, b, half)``: hashes of a line's first and last words, as many as the
     largest power of two that two such runs fit in; at a power of two also half
     as many, which is what a line with one word less has."""
-    long_lines = lines.where(F.col("n") >= MIN_WORDS)
+    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    long_lines = lines.withColumn("n", n).where(F.col("n") >= MIN_WORDS)
     size = F.expr("shiftleft(1, length(bin(n)) - 2)")
-    sizes = F.when(F.col("n").bitwiseAND(F.col("n") - 1) == 0,
-                   F.array(size, F.shiftright(size, 1))).otherwise(F.array(size))
-    ends = F.flatten(F.transform(sizes, lambda h: F.array(
-        F.xxhash64(F.lit(0), h, F.slice("words", 1, h)),
-        F.xxhash64(F.lit(1), h, F.slice("words", F.col("n") - h + 1, h)))))
+    run = lambda h: F.xxhash64(F.signum(h), F.call_function("substring_index", F.col("line"), F.lit(" "), h))
+    ends = [run(size), run(-size)]
+    small = F.shiftright(size, 1)
+    more = F.array(*ends, run(small), run(-small))
+    ends = F.when(F.col("n").bitwiseAND(F.col("n") - 1) == 0, more).otherwise(F.array(*ends))
     return long_lines.select("at", "a", "b", F.explode(ends).alias("half"))
 
 
-def _running_sums(values: str) -> str:
-    """SQL for the running sums of an array of longs, modulo the prime.
+def _with(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running_sums(values: Column) -> Column:
+    """Running sums of an array of longs, modulo the prime.
 
     Appending to an array copies it, so sums run over chunks of about the
     square root of the length, then over the chunks' totals.
     """
-    def sums(array: str, start: str) -> str:
-        step = f"named_struct('s', (acc.s + v) % {_PRIME}, 'all', array_append(acc.all, (acc.s + v) % {_PRIME}))"
-        return (f"aggregate({array}, named_struct('s', {start}, 'all', cast(array() AS array<bigint>)), "
-                f"(acc, v) -> {step}, acc -> acc.all)")
+    def add(s: Column, v: Column) -> Column:
+        return (s + v) % _PRIME
+
+    def sums(items: Column, start: Column) -> Column:
+        none = F.array().cast("array<bigint>")
+        return F.aggregate(items, F.struct(start.alias("s"), none.alias("all")),
+                           lambda acc, v: F.struct(add(acc["s"], v).alias("s"), F.array_append(
+                               acc["all"], add(acc["s"], v)).alias("all")), lambda acc: acc["all"])
+
+    def chunks(items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(items), size), lambda k: F.slice(items, k, size))
 
-    chunk = f"cast(ceil(sqrt(size({values}))) AS int)"
-    chunks = (f"transform(sequence(0, (size({values}) - 1) div {chunk}), "
-              f"k -> slice({values}, cast(k * {chunk} + 1 AS int), {chunk}))")
-    totals = f"transform({chunks}, c -> aggregate(c, 0L, (s, v) -> (s + v) % {_PRIME}))"
-    starts = f"concat(array(0L), {sums(totals, '0L')})"
-    return f"flatten(transform({chunks}, (c, k) -> {sums('c', f'get({starts}, k)')}))"
+    zero = F.lit(0).cast("bigint")
+    totals = lambda parts: F.transform(parts, lambda c: F.aggregate(c, zero, add))
+    return _with(values, lambda items: _with(chunks(items), lambda parts: _with(
+        F.concat(F.array(zero), sums(totals(parts), zero)),
+        lambda starts: F.flatten(F.transform(parts, lambda c, k: sums(c, F.get(starts, k)))))))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """``(a, b, at, key, gap)``: the key of each line (gap 0) and of the line without
-    its word number ``gap``, for every word. Equal keys mean equal words left.
+    """``(a, key, gap)``: the key of each line (gap 0) and of the line without its
+    word number ``gap``, for every word. Equal keys mean equal words left.
 
     A key adds up hashes of each word with its place. Words behind the gap count
     with the place before theirs, so two running sums give all keys at once.
     """
-    placed = lambda shift: F.transform("words", lambda w, i: F.pmod(F.xxhash64(i - shift, w), F.lit(_PRIME)))
-    rows = lines.withColumn("here", placed(0)).withColumn("moved", placed(1))
-    rows = (rows.withColumn("here", F.expr(_running_sums("here")))
-            .withColumn("moved", F.expr(_running_sums("moved"))))
-    without = F.transform("moved", lambda m, i: F.pmod(
-        F.when(i > 0, F.get("here", i - 1)).otherwise(F.lit(0)) + F.element_at("moved", -1) - m,
-        F.lit(_PRIME)))
-    keys = F.concat(F.array(F.element_at("here", -1)), without)
-    return rows.select("a", "b", "at", F.posexplode(keys).alias("gap", "key"))
+    placed = lambda shift: _running_sums(F.transform(
+        "words", lambda w, i: F.pmod(F.xxhash64(i - shift, w), F.lit(_PRIME))))
+    keys = _with(placed(0), lambda here: _with(placed(1), lambda moved: F.concat(
+        F.array(F.element_at(here, -1)), F.transform(moved, lambda m, i: F.pmod(
+            F.when(i > 0, F.get(here, i - 1)).otherwise(F.lit(0)) + F.element_at(moved, -1) - m,
+            F.lit(_PRIME))))))
+    return lines.select("a", F.posexplode(keys).alias("gap", "key"))
 
 
 def _near_lines(docs: DataFrame) -> DataFrame:
@@ -106,16 +119,20 @@ def _near_lines(docs: DataFrame) -> DataFrame:
               .where("lo != hi").select("half"))
     places = halves.join(shared, "half", "left_semi").groupBy("a", "b").agg(F.min("at").alias("at"))
     # Fetch the words of these lines from their documents.
-    there = places.select("a", "b", "at", F.col("at.doc_id").alias("_id"))
+    wanted = (places.groupBy(F.col("at.doc_id").alias("_id"))
+              .agg(F.collect_set("at.line_no").alias("_lines"), F.collect_set("a").alias("_a")))
     text = docs.select("doc_id", "text")
-    line = F.get(F.split("text", "\n"), F.col("at.line_no"))
-    lines = (text.join(there, text["doc_id"].eqNullSafe(there["_id"]))
-             .select("a", "b", "at", _words(line).alias("words"))
-             .where(F.xxhash64("words") == F.col("a")).dropDuplicates(["a", "b"]).checkpoint())
+    some = text.join(wanted, text["doc_id"].eqNullSafe(wanted["_id"]))
+    some = some.select("doc_id", "_a", F.explode(_with(F.split("text", "\n"), lambda parts: F.transform(
+        "_lines", lambda i: F.struct(i.alias("line_no"), F.get(parts, i).alias("line"))))).alias("l"))
+    lines = (some.select(F.struct("doc_id", "l.line_no").alias("at"), "_a", _clean(F.col("l.line")).alias("line"))
+             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"),
+                     F.split("line", " ").alias("words"), "_a")
+             .where(F.array_contains("_a", F.col("a"))).drop("_a").dropDuplicates(["a", "b"]).checkpoint())
     variants = _variants(lines)
     met = (variants.groupBy("key").agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
            .where("lo != hi").select("key"))
-    rows = variants.join(met, "key", "left_semi").checkpoint()
+    rows = (variants.join(met, "key", "left_semi").join(lines.select("a", "b", "at"), "a").checkpoint())
     # The earliest line that leaves the same words: with the same gap (a word
     # replaced), or whole where this one has a gap and the other way round.
     earliest = F.min(F.struct("at", "a", "b", "gap")).alias("other")
@@ -141,7 +158,7 @@ def _near_lines(docs: DataFrame) -> DataFrame:
 def _repeats(docs: DataFrame) -> DataFrame:
     """``(at, by, exact, a)``: lines to remove, the earliest line each repeats, its hash."""
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs).drop("words", "n")
+    lines = _lines(docs).drop("line")
     equal = (lines.groupBy("a", "b").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
     known = equal.join(_near_lines(docs), ["a", "b"], "full").checkpoint()
@@ -184,4 +201,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def _is_gone(line: Column, line_no: Column) -> Column:
     """Whether this very line is to go, where documents share an id."""
-    return F.array_contains("_lines", F.struct(line_no.alias("line_no"), F.xxhash64(_words(line)).alias("a")))
+    return F.array_contains("_lines", F.struct(line_no.alias("line_no"), F.xxhash64(_clean(line)).alias("a")))

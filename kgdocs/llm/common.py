@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +52,26 @@ def small_side(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it is checked to be small; else as it is,
     for a shuffled join. Give it a checkpointed or cheap frame: it is counted."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """From batches sorted by ``key``: frames that hold only whole groups, each
+    with the places where its groups start and, at last, its length."""
+    def cut(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        k = rows[key].to_numpy()
+        return rows, np.concatenate([[0], np.flatnonzero(k[1:] != k[:-1]) + 1, [len(k)]])
+
+    held: list[pd.DataFrame] = []  # rows of the group that the last batch left open
+    for batch in batches:
+        if not len(batch):
+            continue
+        k = batch[key].to_numpy()
+        last = int(np.flatnonzero(k != k[-1])[-1]) + 1 if k[0] != k[-1] else 0
+        if held and (last or held[-1][key].iloc[-1] != k[0]):
+            yield cut(pd.concat([*held, batch[:last]], ignore_index=True))
+            held = []
+        elif last:
+            yield cut(batch[:last])
+        held.append(batch[last:])
+    if held:
+        yield cut(pd.concat(held, ignore_index=True))

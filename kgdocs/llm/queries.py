@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgdocs.llm import line_dedup, mixing, packing, rules, simhash
+from kgdocs.llm import embedding_dedup, line_dedup, mixing, packing, rules, simhash
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of the corpus, exactly or with one word edited."""
     return line_dedup.repeated_lines(_table(spark, base_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between near-equal embeddings of one label, and the vector that stands for each group."""
+    return embedding_dedup.near_duplicates(_table(spark, base_dir, "embeddings"))

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgdocs.config import ensure_checkpoint_dir
-from kgdocs.llm.common import text_bytes
+from kgdocs.llm.common import text_bytes, whole_groups
 from kgdocs.operators.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -166,41 +166,20 @@ def forest(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> list[tu
 def _bucket_links(max_bits: int):
     """Pandas function over rows ``(task, side, print)`` sorted by task: forest edges."""
 
-    def work(rows: pd.DataFrame) -> list[tuple[int, int]]:
-        prints, side = rows["print"].to_numpy(np.int64).view(np.uint64), rows["side"].to_numpy()
-        task = rows["task"].to_numpy()
-        cut = np.flatnonzero(task[1:] != task[:-1]) + 1
-        starts, ends = np.append(0, cut), np.append(cut, len(task))
-        edges = []
-        pair = ends - starts == 2  # by far the most common bucket with work in it
-        a, b = prints[starts[pair]], prints[ends[pair] - 1]
-        near = (np.bitwise_count(a ^ b) <= max_bits) & (a != b)
-        edges += zip(a[near].tolist(), b[near].tolist())
-        for s, e in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
-            across = side[s:e] == 1
-            edges += (forest(prints[s:e][~across], prints[s:e][across], max_bits) if across.any()
-                      else forest(prints[s:e], None, max_bits))
-        return edges
-
-    def frame(edges: list[tuple[int, int]]) -> pd.DataFrame:
-        ends = np.array(edges, np.uint64).reshape(-1, 2).view(np.int64)
-        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []  # rows of the task that the last batch left open
-        for batch in batches:
-            if not len(batch):
-                continue
-            task = batch["task"].to_numpy()
-            last = int(np.searchsorted(task, task[-1]))
-            if held and (last or held[-1]["task"].iloc[-1] != task[0]):
-                yield frame(work(pd.concat([*held, batch[:last]])))
-                held = []
-            elif last:
-                yield frame(work(batch[:last]))
-            held.append(batch[last:])
-        if held:
-            yield frame(work(pd.concat(held)))
+        for rows, cuts in whole_groups(batches, "task"):
+            prints, side = rows["print"].to_numpy(np.int64).view(np.uint64), rows["side"].to_numpy()
+            starts, ends = cuts[:-1], cuts[1:]
+            pair = ends - starts == 2  # by far the most common bucket with work in it
+            a, b = prints[starts[pair]], prints[ends[pair] - 1]
+            near = np.bitwise_count(a ^ b) <= max_bits
+            edges = list(zip(a[near].tolist(), b[near].tolist()))
+            for s, e in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
+                across = side[s:e] == 1
+                edges += (forest(prints[s:e][~across], prints[s:e][across], max_bits) if across.any()
+                          else forest(prints[s:e], None, max_bits))
+            found = np.array(edges, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
     return run
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgdocs.llm import embedding_dedup, line_dedup, mixing, packing, rules, simhash
+from kgdocs.llm import (embedding_dedup, language_id, line_dedup, mixing, packing, quality_model,
+                        rules, simhash)
+from kgdocs.llm.common import fold
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,21 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links between near-equal embeddings of one label, and the vector that stands for each group."""
     return embedding_dedup.near_duplicates(_table(spark, base_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of each document; a fifth of them is held out of the training."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = language_id.train(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("p"))
+            .select("doc_id", "held_out", "p.*"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document; a third of the labels is held out of the training."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = quality_model.train(docs, labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality_model.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgdocs.llm import (embedding_dedup, language_id, line_dedup, mixing, packing, quality_model,
-                        rules, simhash)
+from kgdocs.llm import (embedding_dedup, language_id, line_dedup, mixing, ngram_model, packing,
+                        quality_model, rules, simhash)
 from kgdocs.llm.common import fold
 
 
@@ -76,3 +76,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_model.train(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_model.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of each document under a word-pair model of nine tenths of them."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

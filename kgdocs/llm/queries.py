@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgdocs.llm import (embedding_dedup, language_id, line_dedup, mixing, ngram_model, packing,
-                        quality_model, rules, simhash)
+from kgdocs.llm import (embedding_dedup, language_id, license_scan, line_dedup, mixing,
+                        ngram_model, packing, quality_model, rules, simhash)
 from kgdocs.llm.common import fold
 
 
@@ -86,3 +86,9 @@ def document_perplexity(spark: SparkSession, base_dir: str) -> DataFrame:
     return ngram_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in the documents, with coverage and place."""
+    found = license_scan.license_matches(_table(spark, base_dir, "documents"))
+    return found.withColumn("license", F.substring_index("license", "/", 1))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgdocs.config import ensure_checkpoint_dir
+from kgdocs.llm.common import stored
 
 MIN_WORDS = 8
 
@@ -50,19 +51,25 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"), "line"))
 
 
-def _halves(lines: DataFrame) -> DataFrame:
-    """``(at, a, b, half)``: hashes of a line's first and last words, as many as the
-    largest power of two that two such runs fit in; at a power of two also half
-    as many, which is what a line with one word less has."""
-    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    long_lines = lines.withColumn("n", n).where(F.col("n") >= MIN_WORDS)
-    size = F.expr("shiftleft(1, length(bin(n)) - 2)")
-    run = lambda h: F.xxhash64(F.signum(h), F.call_function("substring_index", F.col("line"), F.lit(" "), h))
-    ends = [run(size), run(-size)]
-    small = F.shiftright(size, 1)
-    more = F.array(*ends, run(small), run(-small))
-    ends = F.when(F.col("n").bitwiseAND(F.col("n") - 1) == 0, more).otherwise(F.array(*ends))
-    return long_lines.select("at", "a", "b", F.explode(ends).alias("half"))
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """``(a, b, at, n, h0 .. h3)``: each different line, its earliest place, how often it
+    is there, and the hashes of its halves (null below ``MIN_WORDS`` words).
+
+    A half is as many words, from either end, as the largest power of two that fits
+    in twice; h2 and h3 take half as many where the number of words is a power of
+    two, which is what a line with one word less has.
+    """
+    lines = _lines(docs).withColumn(
+        "words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    long_line = F.col("words") >= MIN_WORDS
+    size = F.expr("shiftleft(1, length(bin(words)) - 2)")
+    run = lambda h, k: F.xxhash64(F.lit(k), h, F.call_function("substring_index", F.col("line"), F.lit(" "), h))
+    small = long_line & (F.col("words").bitwiseAND(F.col("words") - 1) == 0)
+    halves = [F.when(long_line, run(size, 0)), F.when(long_line, run(-size, 1)),
+              F.when(small, run(F.shiftright(size, 1), 0)), F.when(small, run(-F.shiftright(size, 1), 1))]
+    found = lines.select("a", "b", "at", *[h.alias(f"h{k}") for k, h in enumerate(halves)])
+    return found.groupBy("a", "b").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"),
+                                       *[F.min(f"h{k}").alias(f"h{k}") for k in range(4)])
 
 
 def _with(value: Column, body) -> Column:
@@ -112,12 +119,11 @@ def _variants(lines: DataFrame) -> DataFrame:
     return lines.select("a", F.posexplode(keys).alias("gap", "key"))
 
 
-def _near_lines(docs: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(a, b, near)``: lines with an earlier line one word away, and where that is."""
-    halves = _halves(_lines(docs))
-    shared = (halves.groupBy("half").agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
-              .where("lo != hi").select("half"))
-    places = halves.join(shared, "half", "left_semi").groupBy("a", "b").agg(F.min("at").alias("at"))
+    half = F.explode(F.array_compact(F.array("h0", "h1", "h2", "h3"))).alias("half")
+    shared = distinct.select(half).groupBy("half").count().where("count > 1").select("half")
+    places = distinct.select("a", "at", half).join(shared, "half", "left_semi")
     # Fetch the words of these lines from their documents.
     wanted = (places.groupBy(F.col("at.doc_id").alias("_id"))
               .agg(F.collect_set("at.line_no").alias("_lines"), F.collect_set("a").alias("_a")))
@@ -125,43 +131,39 @@ def _near_lines(docs: DataFrame) -> DataFrame:
     some = text.join(wanted, text["doc_id"].eqNullSafe(wanted["_id"]))
     some = some.select("doc_id", "_a", F.explode(_with(F.split("text", "\n"), lambda parts: F.transform(
         "_lines", lambda i: F.struct(i.alias("line_no"), F.get(parts, i).alias("line"))))).alias("l"))
-    lines = (some.select(F.struct("doc_id", "l.line_no").alias("at"), "_a", _clean(F.col("l.line")).alias("line"))
-             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"),
-                     F.split("line", " ").alias("words"), "_a")
-             .where(F.array_contains("_a", F.col("a"))).drop("_a").dropDuplicates(["a", "b"]).checkpoint())
+    lines = stored(
+        some.select(F.struct("doc_id", "l.line_no").alias("at"), "_a", _clean(F.col("l.line")).alias("line"))
+        .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"),
+                F.split("line", " ").alias("words"), "_a")
+        .where(F.array_contains("_a", F.col("a"))).drop("_a"))
     variants = _variants(lines)
-    met = (variants.groupBy("key").agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
-           .where("lo != hi").select("key"))
-    rows = (variants.join(met, "key", "left_semi").join(lines.select("a", "b", "at"), "a").checkpoint())
-    # The earliest line that leaves the same words: with the same gap (a word
+    met = variants.groupBy("key").count().where("count > 1").select("key")
+    # The words that a variant leaves, as a digest: equal keys alone prove nothing.
+    left = F.when(F.col("gap") == 0, F.col("words")).otherwise(F.concat(
+        F.slice("words", 1, F.greatest(F.col("gap") - 1, F.lit(0))),
+        F.slice("words", F.col("gap") + 1, F.size("words"))))
+    rows = (variants.join(met, "key", "left_semi").join(lines, "a")
+            .select("a", "b", "at", "gap", F.unhex(F.md5(F.array_join(left, " "))).alias("key")).checkpoint())
+    # The earliest line with the same words left: with the same gap (a word
     # replaced), or whole where this one has a gap and the other way round.
-    earliest = F.min(F.struct("at", "a", "b", "gap")).alias("other")
+    earliest = F.min(F.struct("at", "a")).alias("other")
     replaced = rows.where("gap > 0").groupBy("key", "gap").agg(earliest)
     whole = rows.where("gap = 0").groupBy("key").agg(earliest)
     shorter = rows.where("gap > 0").groupBy("key").agg(earliest)
-    pairs = (rows.join(replaced, ["key", "gap"]).select("a", "b", "at", "gap", "other")
-             .unionByName(rows.where("gap > 0").join(whole, "key").select("a", "b", "at", "gap", "other"))
-             .unionByName(rows.where("gap = 0").join(shorter, "key").select("a", "b", "at", "gap", "other"))
+    pairs = (rows.join(replaced, ["key", "gap"]).select("a", "b", "at", "other")
+             .unionByName(rows.where("gap > 0").join(whole, "key").select("a", "b", "at", "other"))
+             .unionByName(rows.where("gap = 0").join(shorter, "key").select("a", "b", "at", "other"))
              .where("other.at < at"))
-    # Compare the words that are left themselves.
-    left = lambda words, gap: F.when(gap == 0, words).otherwise(
-        F.concat(F.slice(words, 1, F.greatest(gap - 1, F.lit(0))),
-                 F.slice(words, gap + 1, F.size(words))))
-    mine = lines.select("a", "b", "words")
-    theirs = lines.select(F.col("a").alias("a2"), F.col("b").alias("b2"), F.col("words").alias("words2"))
-    return (pairs.join(mine, ["a", "b"])
-            .join(theirs, (F.col("other.a") == F.col("a2")) & (F.col("other.b") == F.col("b2")))
-            .where(left(F.col("words"), F.col("gap")) == left(F.col("words2"), F.col("other.gap")))
-            .groupBy("a", "b").agg(F.min("other.at").alias("near")))
+    return pairs.groupBy("a", "b").agg(F.min("other.at").alias("near"))
 
 
 def _repeats(docs: DataFrame) -> DataFrame:
     """``(at, by, exact, a)``: lines to remove, the earliest line each repeats, its hash."""
     ensure_checkpoint_dir(docs.sparkSession)
+    distinct = stored(_distinct_lines(docs))
+    equal = distinct.where("n > 1").select("a", "b", F.col("at").alias("first"))
+    known = equal.join(_near_lines(docs, distinct), ["a", "b"], "full").checkpoint()
     lines = _lines(docs).drop("line")
-    equal = (lines.groupBy("a", "b").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
-    known = equal.join(_near_lines(docs), ["a", "b"], "full").checkpoint()
     by = F.least(F.coalesce("first", "near"), F.coalesce("near", "first"))
     return (lines.join(known, ["a", "b"]).withColumn("by", by).where("by < at")
             .select("at", "by", F.coalesce(F.col("by") == F.col("first"), F.lit(False)).alias("exact"), "a"))

@@ -37,7 +37,7 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+           limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one hold about ``limit`` bytes, or one text."""
     for batch in batches:
         sizes = [len(x) for x in text_bytes(batch.column(column))]

@@ -153,7 +153,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     sample = (docs.withColumn("lot", lot).where(F.col("lot") < share[F.col("lang")])
               .mapInPandas(features, "lot double, lang string, at array<int>, value array<float>")
               .toPandas().sort_values(["lot", "lang"]))
-    data = [(np.asarray(at), np.asarray(v)) for at, v in zip(sample["at"], sample["value"])]
+    data = [(np.asarray(at, np.int64), np.asarray(v, float)) for at, v in zip(sample["at"], sample["value"])]
     truth = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
     aside = np.arange(len(data)) % 5 == 4  # for the temperature
     model = LanguageModel(languages, idf, train_ftrl(

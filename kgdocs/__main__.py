@@ -70,7 +70,7 @@ def main(argv=None) -> int:
     spark = build_session("kgdocs")
     if args.command == "load":
         loaded = jobs.load_statement_table(spark, args.tables, args.output)
-        print(f"loaded {len(loaded)} files")
+        print(f"loaded {loaded} files")
         return 0
     if args.command == "refresh":
         path = jobs.refresh_documents_job(spark, tables.triple_lines(spark, args.tables),

@@ -1,16 +1,10 @@
-"""Session, checkpoint and broadcast helpers shared by the jobs."""
+"""Session and checkpoint helpers shared by the jobs."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bounds under which a side table may be broadcast. Every broadcast in the
-# library goes through ``bounded_broadcast`` so the bound is checked at run time.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def build_session(app_name: str = "kgdocs", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -66,16 +60,6 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "kgdocs", *parts)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The count runs once on the (small) side table. Beyond the bound the frame is
-    returned unchanged and Spark plans a shuffled join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a frame over the cluster's cores before CPU-heavy row work.
 

@@ -35,8 +35,13 @@ def _nb_pipeline(tokens_stage, num_features: int, label_col: str) -> Pipeline:
 
 
 def language_training_frame(raw: DataFrame) -> DataFrame:
-    """``(line_id, text, lang)`` of literal objects; ``lang`` NULL when untagged."""
-    lits = raw.where(F.col("object_raw").startswith('"') & ~T.unclosed_quote("object_raw"))
+    """``(line_id, text, lang)`` of plain literals; ``lang`` NULL when untagged.
+
+    Typed literals (numbers, dates) have no language, and what follows the last
+    quote of a malformed line is no tag; neither takes part.
+    """
+    plain = F.col("object_raw").rlike(r'(?s)^".*"(@[a-zA-Z]{2,8}(-[a-zA-Z0-9]{1,8})*)?$')
+    lits = raw.where(plain & ~T.unclosed_quote("object_raw"))
     return lits.select("line_id", T.decode_term("object_raw").alias("text"),
                        T.language_tag("object_raw").alias("lang"))
 

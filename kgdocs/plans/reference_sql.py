@@ -305,6 +305,7 @@ LINKED_LABEL_DOCUMENTS = _fielded(
     False)
 
 STATEMENT_TABLE_LOAD = (
+    "SELECT * FROM ("
     f"SELECT 'nt' AS format, t.line_id, f.dataset, NULL::VARCHAR AS graph, t.subject, t.predicate, "
     f"t.object, t.object_kind FROM ({TYPED}) t JOIN triple_lines l USING (line_id) "
     f"JOIN dump_files f ON f.file_name = l.file_name "
@@ -314,7 +315,8 @@ STATEMENT_TABLE_LOAD = (
     f"{_kind('object_raw')} AS object_kind, {_decode('graph_raw')} AS graph "
     f"FROM ({_raw('quad_lines', True)}) r WHERE NOT ({_unclosed('subject_raw')} OR "
     f"{_unclosed('predicate_raw')} OR {_unclosed('object_raw')})) q "
-    f"JOIN quad_lines l USING (line_id) JOIN dump_files f ON f.file_name = l.file_name")
+    f"JOIN quad_lines l USING (line_id) JOIN dump_files f ON f.file_name = l.file_name"
+    ") WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL")
 
 ORACLES = {
     "triple_statements": TRIPLE_STATEMENTS,

@@ -78,12 +78,25 @@ def test_subject_report_is_one_ordered_file(spark, scratch):
     assert got == want
 
 
-def test_statement_table_load_resumes_and_is_idempotent(spark, scratch):
+def test_statement_table_load_resumes_where_it_stopped(spark, scratch, monkeypatch):
     base = data_dir("sf0.001")
     out = os.path.join(scratch, "table")
-    first = jobs.load_statement_table(spark, base, out)
-    assert len(first) == tables.dump_files(spark, base).count()
-    assert jobs.load_statement_table(spark, base, out) == []
+    commit, commits = jobs._mark_success, []
+
+    def stop_at_second(spark, path):
+        if commits:
+            raise RuntimeError("stopped")
+        commits.append(path)
+        commit(spark, path)
+
+    monkeypatch.setattr(jobs, "_mark_success", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.load_statement_table(spark, base, out)
+    monkeypatch.undo()
+    first = jobs.loaded_files(spark, out).count()
+    assert 0 < first < tables.dump_files(spark, base).count()
+    assert jobs.load_statement_table(spark, base, out) == tables.dump_files(spark, base).count() - first
+    assert jobs.load_statement_table(spark, base, out) == 0
     loaded = jobs.read_statement_table(spark, out)
     expected = Q.statement_table_load(spark, base)
     assert loaded.count() == expected.count()
@@ -133,6 +146,8 @@ def test_sorted_line_writer_matches_document_rows(spark, scratch, layout, pre):
                             prefix="http://kb.example/", analyzer=an, num_files=4,
                             sorted_lines=True)
     got = _read_text(res.documents_path)
+    bad = lines.where(S.malformed_reason(F.col("line"), S.TRIPLES).isNotNull())
+    assert (res.lines, res.malformed) == (lines.count(), bad.count())
     docs = D.build_documents(S.typed_statements(lines, S.TRIPLES), layout, pre,
                              "http://kb.example/", an)
     recs = trec.render_trec(docs, fielded=(layout != "flat")).collect()

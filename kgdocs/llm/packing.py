@@ -13,6 +13,7 @@ packed separately. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -33,11 +34,18 @@ BLOCK_ROWS = 50_000
 KEPT_WORDS = 400_000
 
 
+def _core(word: bytes) -> bytes:
+    """A word without the full stop or comma that follows its last letter."""
+    return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else word
+
+
+@functools.cache  # a worker keeps it, and the words it knows, from task to task
 def word_encoder(tokenizer_file: str):
     """Function from a list of texts (bytes) to their token ids (little-endian uint32 bytes).
 
-    The tokenizer must drop white space and never join what it separates. Then a
-    text's ids are those of its words in order, and each word is encoded once.
+    The tokenizer must drop white space and the case of letters, and never join
+    words or letters and signs. Then a text's ids are those of its words in order,
+    and each word is encoded once, whatever its case and the stop behind it.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -45,17 +53,22 @@ def word_encoder(tokenizer_file: str):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     known: dict[bytes, bytes] = {}
 
-    def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        words = [t.split() for t in texts]
-        new = list({w for ws in words for w in ws if w not in known})
-        for start in range(0, len(new), 50_000):
-            some = new[start:start + 50_000]
+    def learn(words: list[bytes]) -> None:
+        for start in range(0, len(words), 50_000):
+            some = words[start:start + 50_000]
             found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in some],
                                            add_special_tokens=False)
             known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids))
                          for w, e in zip(some, found))
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        # Special tokens such as <|endoftext|> are the one place where case counts.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new = {w for ws in words for w in ws}.difference(known)
+        learn([*{b".", b",", *map(_core, new)}.difference(known)])
+        known.update((w, known[_core(w)] + known[w[-1:]]) for w in new if w not in known)
         return [b"".join(map(known.__getitem__, ws)) for ws in words]
 
     return encode

@@ -1,6 +1,6 @@
 """Text analysis as array expressions: tokenize, stop-filter, clean, stem.
 
-Every step maps an ``array<string>`` column to another with Spark's
+Every step maps an ``array<string>`` value to another with Spark's
 higher-order functions (``transform`` / ``filter``), so analysis runs on the
 executors next to the scan, with no explode, join or regroup. The fixed word
 tables (stop words, lexicon) enter the plan as ``isin`` sets, which the
@@ -27,25 +27,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgdocs.functions._cols import as_col
-
 MAX_TOKEN_LENGTH = 50
 
-# Letters that form words with their neighbours (letters and combining marks,
-# minus scripts that UAX #29 does not join into words).
-_WORD_LETTER = (r"[\p{L}\p{M}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
-                r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]")
+# Marks, joiners and soft hyphens belong to the character before them.
+_REST = r"[\p{M}\p{Cf}&&[^\u200B]]*+"
+# Katakana runs include the length mark, which no script claims for itself.
+_KATAKANA = r"\p{IsKatakana}ーｰ〱-〵゛゜゠"
+_SINGLE = r"\p{IsHan}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Letters that form words with their neighbours.
+_LETTERS = rf"(?:[\p{{L}}&&[^{_SINGLE}{_KATAKANA}]]{_REST})++"
+_DIGITS = rf"(?:\p{{Nd}}{_REST})++"
 # Characters that join two letters (MidLetter, MidNumLet, single quote) and two
 # digits (MidNum, MidNumLet, single quote).
-_MID_LETTER = r"[.:'’＇·‘]"
-_MID_NUM = r"[.,;'’＇‘]"
+_MID_LETTER = rf"[.:'’＇·‘]{_REST}"
+_MID_NUM = rf"[.,;'’＇‘]{_REST}"
 TOKEN_PATTERN = (
-    "(?:" + _WORD_LETTER + "++(?:" + _MID_LETTER + _WORD_LETTER + "++)*+"
-    r"|\p{Nd}++(?:" + _MID_NUM + r"\p{Nd}++)*+"
-    r"|[_\p{Pc}]++)++"
-    r"|\p{IsKatakana}++"
-    r"|[\p{IsHan}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*+"
-)
+    f"(?:{_LETTERS}(?:{_MID_LETTER}{_LETTERS})*+|{_DIGITS}(?:{_MID_NUM}{_DIGITS})*+"
+    rf"|(?:\p{{Pc}}{_REST})++)++|(?:[{_KATAKANA}]{_REST})++|[{_SINGLE}]{_REST}")
 
 # Characters whose per-code-point lowercase differs from Java's String.toLowerCase:
 # dotted capital I and capital sigma.
@@ -57,29 +55,6 @@ PRINTABLE_ASCII = r"^[\x20-\x7E]*$"
 STEMMABLE = "^[a-z]{3,}$"
 
 
-def tokenize(text, max_len: int = MAX_TOKEN_LENGTH) -> Column:
-    """Lowercased word tokens of a string column, in order, with repeats."""
-    raw = F.regexp_extract_all(F.translate(as_col(text), _CASE_FROM, _CASE_TO),
-                               F.lit(TOKEN_PATTERN), 0)
-    kept = F.filter(raw, lambda t: t.rlike(r"[\p{L}\p{Nd}]") & (F.length(t) <= max_len))
-    return F.transform(kept, lambda t: F.lower(t))
-
-
-def remove_stop_words(tokens, words) -> Column:
-    """Drop tokens equal to a stop word; order and repeats of the rest stay."""
-    words = sorted(set(words))
-    if not words:
-        return as_col(tokens)
-    return F.filter(as_col(tokens), lambda t: ~t.isin(words))
-
-
-def clean_tokens(tokens, min_len: int = 1, max_len: int = MAX_TOKEN_LENGTH) -> Column:
-    """Length bounds, then possessive stripping, then the printable-ASCII filter."""
-    bounded = F.filter(as_col(tokens), lambda t: F.length(t).between(min_len, max_len))
-    stripped = F.transform(bounded, lambda t: F.regexp_replace(t, POSSESSIVE_PATTERN, ""))
-    return F.filter(stripped, lambda t: t.rlike(PRINTABLE_ASCII))
-
-
 # Suffix rules tried in order on a word that is not in the lexicon:
 # (suffix, replacement). The first result that is a headword is the stem.
 SUFFIX_RULES = (
@@ -105,39 +80,6 @@ class Lexicon:
         return not self.headwords and not self.irregular
 
 
-def _strip_suffix(t: Column, suffix: str, repl: str) -> Column:
-    cut = t.substr(F.lit(1), F.length(t) - len(suffix))
-    return F.when(t.endswith(suffix), F.concat(cut, F.lit(repl)) if repl else cut)
-
-
-def stem_word(t: Column, lexicon: Lexicon) -> Column:
-    """Stem of one token (an expression usable inside a lambda)."""
-    if lexicon.empty:
-        return t
-    heads = sorted(lexicon.headwords)
-    result = t
-    if heads:
-        cands = F.array(*[_strip_suffix(t, s, r) for s, r in SUFFIX_RULES])
-        first_head = F.get(F.filter(cands, lambda c: c.isin(heads)), 0)
-        result = F.when(t.isin(heads), t).otherwise(F.coalesce(first_head, t))
-    if lexicon.irregular:
-        keys = sorted(lexicon.irregular)
-        roots = F.create_map(*[F.lit(x) for k in keys for x in (k, lexicon.irregular[k])])
-        result = F.when(t.isin(keys), F.element_at(roots, t)).otherwise(result)
-    return F.when(t.rlike(STEMMABLE), result).otherwise(t)
-
-
-def stem_tokens(tokens, lexicon: Lexicon) -> Column:
-    if lexicon.empty:
-        return as_col(tokens)
-    return F.transform(as_col(tokens), lambda t: stem_word(t, lexicon))
-
-
-def finish_tokens(tokens) -> Column:
-    """Delete dots in each token and join with single spaces."""
-    return F.array_join(F.transform(as_col(tokens), lambda t: F.replace(t, F.lit("."), F.lit(""))), " ")
-
-
 def _q(text: str) -> str:
     """A Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -148,7 +90,7 @@ def _in_list(words) -> str:
 
 
 def stem_sql(t: str, lexicon: Lexicon) -> str:
-    """SQL form of :func:`stem_word` for the lambda variable or column ``t``.
+    """SQL text for the stem of the lambda variable or column ``t``.
 
     The token itself leads the candidate list, so one membership test against
     the headwords covers both "is a headword" and "first headword candidate".
@@ -178,9 +120,8 @@ def stem_sql(t: str, lexicon: Lexicon) -> str:
 class Analyzer:
     """The analysis chain with its word tables.
 
-    Given a column *name*, each method returns one SQL expression parsed by
-    Spark in a single call (the word tables become ``IN`` sets inside it);
-    given a ``Column``, it composes the same chain from Column functions.
+    Each method takes the name of a string column and returns one SQL expression,
+    which Spark parses in a single call; the word tables become ``IN`` sets inside it.
     """
 
     stop_words: tuple = ()
@@ -222,64 +163,39 @@ class Analyzer:
         return "`" + text.replace("`", "``") + "`"
 
     # --- public steps ---------------------------------------------------------
-    def tokens(self, text) -> Column:
-        if isinstance(text, str):
-            return F.expr(self._tokens_sql(self._name(text)))
-        return tokenize(text, self.max_len)
-
-    def without_stop_words(self, text) -> Column:
-        if isinstance(text, str):
-            return F.expr(self._no_stop_sql(self._name(text)))
-        return remove_stop_words(self.tokens(text), self.stop_words)
-
-    def clean(self, text) -> Column:
-        if isinstance(text, str):
-            return F.expr(self._clean_sql(self._name(text)))
-        return clean_tokens(self.without_stop_words(text), self.min_len, self.max_len)
-
-    def stemmed(self, text) -> Column:
-        if isinstance(text, str):
-            return F.expr(self._stemmed_sql(self._name(text)))
-        toks = self.clean(text)
-        return stem_tokens(toks, self.lexicon) if self.stem else toks
-
-    def analyze(self, text) -> Column:
-        """Analyzed text: stemmed tokens, dots deleted, joined by spaces."""
-        if isinstance(text, str):
-            return F.expr(self._analyze_sql(self._name(text)))
-        return finish_tokens(self.stemmed(text))
+    def tokens(self, name: str) -> Column:
+        """Lowercased word tokens, in order, with repeats."""
+        return F.expr(self._tokens_sql(self._name(name)))
 
-    def stem_column(self, name: str) -> Column:
-        """The stem of a single-token column."""
-        return F.expr(stem_sql(self._name(name), self.lexicon))
+    def without_stop_words(self, name: str) -> Column:
+        return F.expr(self._no_stop_sql(self._name(name)))
 
+    def clean(self, name: str) -> Column:
+        """Length bounds, then possessive stripping, then the printable-ASCII filter."""
+        return F.expr(self._clean_sql(self._name(name)))
 
-# Bound on the fixed word tables that are loaded into the plan.
-MAX_WORD_TABLE_ROWS = 200_000
+    def stemmed(self, name: str) -> Column:
+        return F.expr(self._stemmed_sql(self._name(name)))
 
+    def analyze(self, name: str) -> Column:
+        """Analyzed text: stemmed tokens, dots deleted, joined by spaces."""
+        return F.expr(self._analyze_sql(self._name(name)))
 
-class WordTableTooLarge(ValueError):
-    """A word table exceeds the size that may be embedded in a plan."""
-
+    def stem_column(self, name: str) -> Column:
+        """The stem of a single-token column."""
+        return F.expr(stem_sql(self._name(name), self.lexicon))
 
-def _bounded_rows(df: DataFrame, what: str, limit: int):
-    """All rows of a word table, read in one job that stops past ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise WordTableTooLarge(f"{what} has over {limit} rows, too many to use as a word set")
-    return rows
 
+# The word tables belong to a language, not to a dump: they are the same for any
+# amount of data, so they are read whole and become part of the plan.
 
-def load_stop_words(df: DataFrame, limit: int = MAX_WORD_TABLE_ROWS) -> tuple:
-    """Stop words from a table with a ``word`` column (size-checked)."""
-    rows = _bounded_rows(df.select("word").where(F.col("word").isNotNull()), "stop word table", limit)
-    return tuple(sorted({r.word for r in rows}))
+def load_stop_words(df: DataFrame) -> tuple:
+    """Stop words from a table with a ``word`` column."""
+    return tuple(sorted({r.word for r in df.select("word").collect() if r.word is not None}))
 
 
-def load_lexicon(df: DataFrame, limit: int = MAX_WORD_TABLE_ROWS) -> Lexicon:
+def load_lexicon(df: DataFrame) -> Lexicon:
     """Lexicon from a ``(word, root)`` table; ``root`` is NULL for headwords."""
-    rows = _bounded_rows(df.select("word", "root").where(F.col("word").isNotNull()),
-                         "lexicon", limit)
-    heads = frozenset(r.word for r in rows if r.root is None)
-    irregular = {r.word: r.root for r in rows if r.root is not None}
-    return Lexicon(headwords=heads, irregular=irregular)
+    rows = [r for r in df.select("word", "root").collect() if r.word is not None]
+    return Lexicon(headwords=frozenset(r.word for r in rows if r.root is None),
+                   irregular={r.word: r.root for r in rows if r.root is not None})

@@ -25,25 +25,12 @@ analyzed      subject under 512 UTF-16 units   analyzed literals   subject + tit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as Ty
 
 from kgdocs.functions import terms as T
 from kgdocs.functions.text import Analyzer
 from kgdocs.operators import filters
-from kgdocs.operators.analysis_join import TableAnalyzer, analyzed_documents_by_join
-
-def _no_title() -> Column:
-    return F.lit(None).cast(Ty.ArrayType(Ty.StringType()))
-
-
-def _values(v: Column) -> Column:
-    return F.transform(v, lambda x: x["value"])
-
-
-def _title_values(v: Column) -> Column:
-    return F.transform(F.filter(v, lambda x: x["is_title"]), lambda x: x["value"])
 
 
 def group_entities(values: DataFrame) -> DataFrame:
@@ -57,168 +44,112 @@ def group_entities(values: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), item))).alias("v"))
 
 
-def drop_empty_values(docs: DataFrame) -> DataFrame:
-    """Remove empty strings from the content of grouped documents; whitespace-only
-    values and documents left empty stay."""
-    return docs.withColumn("content", F.array_remove("content", ""))
+LAYOUTS = ("flat", "uri_title", "fielded", "literal", "analyzed")
 
 
-def _finish(grouped: DataFrame, title: Column, content: Column) -> DataFrame:
-    return grouped.select(F.col("subject").alias("docno"),
-                          title.alias("title"), content.alias("content"))
+def value_rows(statements: DataFrame, layout: str, preprocess: bool = False,
+               prefix: str | None = None, analyzer: Analyzer | None = None) -> DataFrame:
+    """``(subject, line_id, value, is_title)``: the statements of a layout's entities.
 
+    ``value`` is what the statement adds to the document, or NULL if it only makes
+    the entity exist. Empty strings count as no value in the flat layouts.
+    """
+    readable = T.readable_value("object", "object_kind") if preprocess else F.col("object")
+    is_title = F.coalesce(T.is_title_predicate("predicate"), F.lit(False))
+    if layout in ("flat", "uri_title"):
+        s = statements.where(F.col("subject").isNotNull() & F.col("object").isNotNull())
+        value, is_title = F.when(readable != "", readable), F.lit(False)
+    elif layout == "fielded":
+        s, value = filters.keep_complete(statements), readable
+    elif layout in ("literal", "analyzed"):
+        if layout == "analyzed":
+            s = filters.filter_subject_length(statements)
+            value = (analyzer or Analyzer()).analyze("object")
+        elif prefix is None:
+            raise ValueError("the literal layout needs a subject prefix")
+        else:
+            s = filters.filter_subject_prefix(statements.where(F.col("subject").isNotNull()), prefix)
+            value = F.col("object")
+        value = F.when(F.col("predicate").isNotNull() & (F.col("object_kind") == T.LITERAL), value)
+    else:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
+    return s.select("subject", "line_id", value.alias("value"), is_title.alias("is_title"))
 
-def flat_documents(statements: DataFrame, preprocess: bool = False) -> DataFrame:
-    """One unfielded document per entity holding all its object values.
+
+def _with_subject_title(entities: DataFrame, layout: str, preprocess: bool,
+                        analyzer: Analyzer | None) -> DataFrame:
+    """Add ``subject_title``, the title value made from the subject, or NULL."""
+    if layout in ("flat", "fielded"):
+        return entities.withColumn("subject_title", F.lit(None).cast("string"))
+    named = T.iri_label("subject") if preprocess else F.col("subject")
+    entities = entities.withColumn("subject_title", named)
+    if layout == "analyzed":
+        entities = entities.withColumn("subject_title", (analyzer or Analyzer()).analyze("subject_title"))
+    return entities
+
+
+def build_documents(statements: DataFrame, layout: str, preprocess: bool = False,
+                    prefix: str | None = None, analyzer: Analyzer | None = None) -> DataFrame:
+    """``(docno, title, content)`` of every entity in one of the layouts above.
 
     Under ``preprocess`` IRIs become their last path segment and punctuation
-    becomes spaces. Empty strings are dropped (before the shuffle); an entity
-    whose values were all empty keeps an empty content list.
+    becomes spaces; literal values of the last two layouts stay as they are.
     """
-    return _finish(_flat_grouped(statements, preprocess), _no_title(), _values(F.col("v")))
+    g = group_entities(value_rows(statements, layout, preprocess, prefix, analyzer))
+    g = _with_subject_title(g, layout, preprocess, analyzer)
+    titles = F.transform(F.filter("v", lambda x: x["is_title"]), lambda x: x["value"])
+    if layout == "flat":
+        title = F.lit(None).cast("array<string>")
+    elif layout == "fielded":
+        title = F.when(F.size(titles) > 0, titles)
+    else:
+        title = F.concat(F.array("subject_title"), titles)
+    return g.select(F.col("subject").alias("docno"), title.alias("title"),
+                    F.transform("v", lambda x: x["value"]).alias("content"))
 
 
-def _flat_grouped(statements: DataFrame, preprocess: bool) -> DataFrame:
-    s = statements.where(F.col("subject").isNotNull() & F.col("object").isNotNull())
-    value = T.readable_value("object", "object_kind") if preprocess else F.col("object")
-    vals = s.select("subject", "line_id",
-                    F.when(value != "", value).alias("value"),
-                    F.lit(False).alias("is_title"))
-    return group_entities(vals)
+def flat_documents(statements: DataFrame, preprocess: bool = False) -> DataFrame:
+    """One unfielded document per entity holding all its object values."""
+    return build_documents(statements, "flat", preprocess)
 
 
 def uri_title_documents(statements: DataFrame, preprocess: bool = False) -> DataFrame:
-    """Flat documents whose title is the entity's own identifier (its label
-    under ``preprocess``)."""
-    subj = T.iri_label("subject") if preprocess else F.col("subject")
-    return _finish(_flat_grouped(statements, preprocess), F.array(subj), _values(F.col("v")))
+    """Flat documents whose title is the entity's own identifier."""
+    return build_documents(statements, "uri_title", preprocess)
 
 
 def fielded_documents(statements: DataFrame, preprocess: bool = False) -> DataFrame:
-    """Title-and-content documents from complete statements: title-like values
-    form the title (NULL if none), all values the content; empty strings stay."""
-    s = filters.keep_complete(statements)
-    value = T.readable_value("object", "object_kind") if preprocess else F.col("object")
-    vals = s.select("subject", "line_id", value.alias("value"),
-                    T.is_title_predicate("predicate").alias("is_title"))
-    g = group_entities(vals)
-    t = _title_values(F.col("v"))
-    return _finish(g, F.when(F.size(t) > 0, t), _values(F.col("v")))
-
-
-def _literal_values(statements: DataFrame, value: Column) -> DataFrame:
-    is_lit = F.col("predicate").isNotNull() & (F.col("object_kind") == T.LITERAL)
-    return statements.select("subject", "line_id",
-                             F.when(is_lit, value).alias("value"),
-                             T.is_title_predicate("predicate").alias("is_title"))
+    """Documents whose title-like values form the title and all values the content."""
+    return build_documents(statements, "fielded", preprocess)
 
 
 def literal_documents(statements: DataFrame, prefix: str, preprocess: bool = False) -> DataFrame:
-    """Literal-only documents for subjects starting with ``prefix``.
-
-    Every such subject is an entity even without literal values. The title is
-    the subject (its label under ``preprocess``) followed by title-like values;
-    literal values themselves are never preprocessed.
-    """
-    s = filters.filter_subject_prefix(statements.where(F.col("subject").isNotNull()), prefix)
-    g = group_entities(_literal_values(s, F.col("object")))
-    subj = T.iri_label("subject") if preprocess else F.col("subject")
-    title = F.concat(F.array(subj), _title_values(F.col("v")))
-    return _finish(g, title, _values(F.col("v")))
-
-
-def analyzed_documents(statements: DataFrame, analyzer: Analyzer,
-                       preprocess: bool = False,
-                       max_subject_utf16: int = filters.MAX_SUBJECT_UTF16) -> DataFrame:
-    """Literal-only documents for every subject shorter than 512 UTF-16 units,
-    with every value analyzed (tokenized, stop-filtered, cleaned, stemmed).
-
-    Values are analyzed before the shuffle, once each; the subject title is
-    analyzed once per entity after it. A :class:`TableAnalyzer` (word tables
-    too large to embed in the plan) runs the same chain through joins.
-    """
-    if isinstance(analyzer, TableAnalyzer):
-        return analyzed_documents_by_join(statements, analyzer, preprocess)
-    s = filters.filter_subject_length(statements, max_subject_utf16)
-    g = group_entities(_literal_values(s, analyzer.analyze("object")))
-    subj = T.iri_label("subject") if preprocess else F.col("subject")
-    g = g.withColumn("subject_title", subj)
-    title = F.concat(F.array(analyzer.analyze("subject_title")), _title_values(F.col("v")))
-    return _finish(g, title, _values(F.col("v")))
+    """Literal-only documents for subjects starting with ``prefix``, literals or not."""
+    return build_documents(statements, "literal", preprocess, prefix)
 
 
-LAYOUTS = ("flat", "uri_title", "fielded", "literal", "analyzed")
-
+def analyzed_documents(statements: DataFrame, analyzer: Analyzer, preprocess: bool = False) -> DataFrame:
+    """Literal-only documents with all text analyzed: values before the shuffle, the
+    subject's title after it, each once."""
+    return build_documents(statements, "analyzed", preprocess, analyzer=analyzer)
 
-def build_documents(statements: DataFrame, layout: str, preprocess: bool = False,
-                    prefix: str | None = None, analyzer: Analyzer | None = None) -> DataFrame:
-    """Dispatch to one layout by name."""
-    if layout == "flat":
-        return flat_documents(statements, preprocess)
-    if layout == "uri_title":
-        return uri_title_documents(statements, preprocess)
-    if layout == "fielded":
-        return fielded_documents(statements, preprocess)
-    if layout == "literal":
-        if prefix is None:
-            raise ValueError("the literal layout needs a subject prefix")
-        return literal_documents(statements, prefix, preprocess)
-    if layout == "analyzed":
-        return analyzed_documents(statements, analyzer or Analyzer(), preprocess)
-    raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
-
-
-# --- documents as parts, for writing without assembling rows ------------------------
 
 def document_parts(statements: DataFrame, layout: str, preprocess: bool = False,
                    prefix: str | None = None,
                    analyzer: Analyzer | None = None) -> tuple[DataFrame, DataFrame]:
     """``(entities, values)``: the same documents as :func:`build_documents`,
-    before grouping.
+    before grouping, for work that does not need whole documents.
 
     ``entities`` has one row per document: ``docno``, ``subject_title`` (the
     leading title value or NULL) and ``has_title`` (whether a title block is
     written); it comes from a partial aggregate, so a hot entity costs one
     partial row per task. ``values`` has ``(docno, line_id, value, is_title)``
-    rows for every value that becomes a line, in no particular grouping.
+    rows for every value of a document, in no particular grouping.
     """
-    analyzer = analyzer or Analyzer()
-    if layout in ("flat", "uri_title"):
-        s = statements.where(F.col("subject").isNotNull() & F.col("object").isNotNull())
-        value = T.readable_value("object", "object_kind") if preprocess else F.col("object")
-        rows = s.select("subject", "line_id", F.when(value != "", value).alias("value"),
-                        F.lit(False).alias("is_title"))
-        ents = rows.groupBy("subject").agg(F.lit(True).alias("_"))
-        if layout == "flat":
-            title = F.lit(None).cast("string")
-        else:
-            title = T.iri_label("subject") if preprocess else F.col("subject")
-        ents = ents.select("subject", title.alias("subject_title"),
-                           F.lit(layout == "uri_title").alias("has_title"))
-    elif layout == "fielded":
-        s = filters.keep_complete(statements)
-        value = T.readable_value("object", "object_kind") if preprocess else F.col("object")
-        rows = s.select("subject", "line_id", value.alias("value"),
-                        T.is_title_predicate("predicate").alias("is_title"))
-        ents = rows.groupBy("subject").agg(F.max("is_title").alias("has_title")).select(
-            "subject", F.lit(None).cast("string").alias("subject_title"), "has_title")
-    elif layout in ("literal", "analyzed"):
-        if layout == "literal":
-            if prefix is None:
-                raise ValueError("the literal layout needs a subject prefix")
-            s = filters.filter_subject_prefix(statements.where(F.col("subject").isNotNull()), prefix)
-            rows = _literal_values(s, F.col("object"))
-        else:
-            s = filters.filter_subject_length(statements)
-            rows = _literal_values(s, analyzer.analyze("object"))
-        subj = T.iri_label("subject") if preprocess else F.col("subject")
-        ents = rows.groupBy("subject").agg(F.lit(True).alias("_")).withColumn("subject_title", subj)
-        if layout == "analyzed":
-            ents = ents.withColumn("subject_title", analyzer.analyze("subject_title"))
-        ents = ents.select("subject", "subject_title", F.lit(True).alias("has_title"))
-    else:
-        raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
-    values = rows.where(F.col("value").isNotNull()).select(
-        F.col("subject").alias("docno"), "line_id", "value",
-        F.coalesce(F.col("is_title"), F.lit(False)).alias("is_title"))
-    return ents.withColumnRenamed("subject", "docno"), values
+    rows = value_rows(statements, layout, preprocess, prefix, analyzer)
+    entities = _with_subject_title(rows.groupBy("subject").agg(F.max("is_title").alias("has_title")),
+                                   layout, preprocess, analyzer)
+    has_title = F.col("has_title") if layout == "fielded" else F.lit(layout != "flat")
+    return (entities.select(F.col("subject").alias("docno"), "subject_title", has_title.alias("has_title")),
+            rows.where(F.col("value").isNotNull())
+            .select(F.col("subject").alias("docno"), "line_id", "value", "is_title"))

@@ -185,3 +185,22 @@ def file_line_audit(files: DataFrame, triple_lines: DataFrame, quad_lines: DataF
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("n_lines", "n_malformed", "n_subjects")])
 
+
+def class_property_coverage(statements: DataFrame, type_predicate: str = TYPE_PREDICATE) -> DataFrame:
+    """Which predicates describe the entities of each class, and how completely.
+
+    ``share`` is the part of the class's entities that have the predicate, and
+    ``n_values`` counts distinct pairs of entity and value. Facts are cut down to
+    one row per entity and predicate before they meet the entity's classes.
+    """
+    s = filters.keep_complete(statements)
+    facts = (s.select("subject", "predicate", "object").distinct()
+             .groupBy("subject", "predicate").agg(F.count(F.lit(1)).alias("n")))
+    members = (s.where((F.col("predicate") == type_predicate) & (F.col("object_kind") == T.IRI))
+               .select("subject", F.col("object").alias("class")).distinct())
+    sizes = members.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
+    return (members.join(facts, "subject").groupBy("class", "predicate")
+            .agg(F.count(F.lit(1)).alias("n_entities"), F.sum("n").alias("n_values"))
+            .join(sizes, "class")
+            .select("class", "predicate", "n_entities",
+                    (F.col("n_entities") / F.col("size")).alias("share"), "n_values"))

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from kgdocs import config
 from kgdocs.functions import terms as T
-from kgdocs.functions.text import Analyzer, WordTableTooLarge, load_lexicon, load_stop_words
+from kgdocs.functions.text import Analyzer, load_lexicon, load_stop_words
 from kgdocs.operators import analysis as A
-from kgdocs.operators.analysis_join import TableAnalyzer
 from kgdocs.operators import classify as C
 from kgdocs.operators import documents as D
 from kgdocs.operators import filters
 from kgdocs.operators import frequencies as Fq
+from kgdocs.operators import identity
 from kgdocs.operators import links as L
 from kgdocs.operators import live as LV
+from kgdocs.operators import mentions
 from kgdocs.operators import near_duplicates as ND
 from kgdocs.operators import reports as R
 from kgdocs.operators import sketches as K
@@ -41,27 +42,19 @@ KB_PREFIX = "http://kb.example/"
 # --- statement tables -------------------------------------------------------
 
 def triples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed statements of the N-Triples dump (a small scan is spread over all
-    cores first, see :func:`kgdocs.config.spread`)."""
-    return S.typed_statements(config.spread(tables.triple_lines(spark, base_dir)), S.TRIPLES)
+    """Typed statements of the N-Triples dump."""
+    return S.typed_statements(tables.triple_lines(spark, base_dir), S.TRIPLES)
 
 
 def quads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed statements of the N-Quads dump (graph decoded, then ignored by layouts)."""
-    return S.typed_statements(config.spread(tables.quad_lines(spark, base_dir)), S.QUADS)
+    return S.typed_statements(tables.quad_lines(spark, base_dir), S.QUADS)
 
 
-def analyzer(spark: SparkSession, base_dir: str, stem: bool = True):
-    """The analysis chain with the folder's stop words and lexicon.
-
-    Word tables within the size bound are embedded in the plan as hash sets;
-    larger ones give a :class:`TableAnalyzer`, which joins them instead.
-    """
-    stop, lex = tables.stop_words(spark, base_dir), tables.lexicon(spark, base_dir)
-    try:
-        return Analyzer(stop_words=load_stop_words(stop), lexicon=load_lexicon(lex), stem=stem)
-    except WordTableTooLarge:
-        return TableAnalyzer(stop_words=stop, lexicon=lex, stem=stem)
+def analyzer(spark: SparkSession, base_dir: str) -> Analyzer:
+    """The analysis chain with the folder's stop words and lexicon."""
+    return Analyzer(stop_words=load_stop_words(tables.stop_words(spark, base_dir)),
+                    lexicon=load_lexicon(tables.lexicon(spark, base_dir)))
 
 
 def triple_statements(spark, base_dir):
@@ -134,17 +127,12 @@ def literal_documents_pre(spark, base_dir):
     return D.literal_documents(triples(spark, base_dir), KB_PREFIX, preprocess=True)
 
 
-def spread_triples(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed triples spread over all cores, for the text-analysis jobs."""
-    return S.typed_statements(config.spread(tables.triple_lines(spark, base_dir)), S.TRIPLES)
-
-
 def analyzed_documents(spark, base_dir):
-    return D.analyzed_documents(spread_triples(spark, base_dir), analyzer(spark, base_dir))
+    return D.analyzed_documents(triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def analyzed_documents_pre(spark, base_dir):
-    return D.analyzed_documents(spread_triples(spark, base_dir), analyzer(spark, base_dir),
+    return D.analyzed_documents(triples(spark, base_dir), analyzer(spark, base_dir),
                                 preprocess=True)
 
 
@@ -165,8 +153,7 @@ def quad_literal_documents(spark, base_dir):
 
 
 def quad_analyzed_documents(spark, base_dir):
-    st = S.typed_statements(config.spread(tables.quad_lines(spark, base_dir)), S.QUADS)
-    return D.analyzed_documents(st, analyzer(spark, base_dir))
+    return D.analyzed_documents(quads(spark, base_dir), analyzer(spark, base_dir))
 
 
 def combined_statements(spark, base_dir) -> DataFrame:
@@ -183,6 +170,11 @@ def combined_dump_documents(spark, base_dir):
     return D.fielded_documents(combined_statements(spark, base_dir))
 
 
+def canonical_entity_documents(spark, base_dir):
+    config.ensure_checkpoint_dir(spark)
+    return identity.canonical_documents(combined_statements(spark, base_dir))
+
+
 # --- frequencies and rendering ------------------------------------------------
 
 def subject_frequencies(spark, base_dir):
@@ -256,6 +248,10 @@ def class_entity_counts(spark, base_dir):
     return R.class_entity_counts(triples(spark, base_dir))
 
 
+def class_property_coverage(spark, base_dir):
+    return R.class_property_coverage(combined_statements(spark, base_dir))
+
+
 def top_subjects(spark, base_dir):
     return R.top_subjects(triples(spark, base_dir))
 
@@ -300,35 +296,40 @@ def statement_table_load(spark, base_dir):
 # --- text analysis and index --------------------------------------------------
 
 def literal_tokens(spark, base_dir):
-    return A.literal_tokens(spread_triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.literal_tokens(triples(spark, base_dir), Analyzer())
 
 
 def tokens_without_stop_words(spark, base_dir):
-    return A.tokens_without_stop_words(spread_triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.tokens_without_stop_words(triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def clean_literal_tokens(spark, base_dir):
-    return A.clean_literal_tokens(spread_triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.clean_literal_tokens(triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def token_stems(spark, base_dir):
-    return A.token_stems(spread_triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.token_stems(triples(spark, base_dir), analyzer(spark, base_dir))
 
 
 def analyzed_literals(spark, base_dir):
-    return A.analyzed_literals(spread_triples(spark, base_dir), analyzer(spark, base_dir))
+    return A.analyzed_literals(triples(spark, base_dir), analyzer(spark, base_dir))
+
+
+def analyzed_parts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Entities and values of the analyzed documents, not assembled."""
+    return D.document_parts(triples(spark, base_dir), "analyzed", analyzer=analyzer(spark, base_dir))
 
 
 def corpus_vocabulary(spark, base_dir):
-    return A.corpus_vocabulary(analyzed_documents(spark, base_dir))
+    return A.corpus_vocabulary(*analyzed_parts(spark, base_dir))
 
 
 def document_lengths(spark, base_dir):
-    return A.document_lengths(analyzed_documents(spark, base_dir))
+    return A.document_lengths(*analyzed_parts(spark, base_dir))
 
 
 def entity_term_frequencies(spark, base_dir):
-    return A.entity_term_frequencies(analyzed_documents(spark, base_dir))
+    return A.entity_term_frequencies(analyzed_parts(spark, base_dir)[1])
 
 
 def inverted_index_postings(spark, base_dir):
@@ -336,13 +337,19 @@ def inverted_index_postings(spark, base_dir):
 
 
 def approx_vocabulary_size(spark, base_dir):
-    return A.approx_vocabulary_size(analyzed_documents(spark, base_dir))
+    return A.approx_vocabulary_size(*analyzed_parts(spark, base_dir))
 
 
 def approx_document_length_quantiles(spark, base_dir):
     return A.approx_length_quantiles(document_lengths(spark, base_dir))
 
 
+def entity_mentions(spark, base_dir):
+    config.ensure_checkpoint_dir(spark)
+    names = Analyzer(stop_words=load_stop_words(tables.stop_words(spark, base_dir)))
+    return mentions.entity_mentions(triples(spark, base_dir), names)
+
+
 # --- estimates and samples ----------------------------------------------------
 
 def approx_distinct_subjects(spark, base_dir):
@@ -359,7 +366,7 @@ def entity_sample(spark, base_dir, fraction: float = 0.01, seed: int = 17):
 
 
 def near_duplicate_literals(spark, base_dir):
-    return ND.near_duplicate_literals(spread_triples(spark, base_dir))
+    return ND.near_duplicate_literals(triples(spark, base_dir))
 
 
 # --- link graph -----------------------------------------------------------------
@@ -411,6 +418,10 @@ def apply_live_changes(spark, base_dir):
                                  tables.live_changes(spark, base_dir))
 
 
+def statement_history(spark, base_dir):
+    return LV.statement_history(tables.triple_lines(spark, base_dir), tables.live_changes(spark, base_dir))
+
+
 def refresh_changed_documents(spark, base_dir):
     return LV.refresh_changed_documents(tables.triple_lines(spark, base_dir),
                                         tables.live_changes(spark, base_dir))

@@ -194,12 +194,10 @@ def test_bzip2_and_empty_inputs(spark, scratch):
     assert _read_text(res.documents_path) == ""
 
 
-def test_word_table_bound_switches_to_joins(spark):
+def test_word_tables_are_read_whole(spark):
     from kgdocs.functions import text
-    words = spark.createDataFrame([(w,) for w in ["a", "b", "c"]], "word string")
-    assert text.load_stop_words(words, limit=3) == ("a", "b", "c")
-    with pytest.raises(text.WordTableTooLarge):
-        text.load_stop_words(words, limit=2)
+    words = spark.createDataFrame([("b",), ("a",), (None,), ("a",)], "word string")
+    assert text.load_stop_words(words) == ("a", "b")
 
 
 def test_command_line_loads_tables(scratch):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from kgdocs.functions import terms as T
 from kgdocs.functions.text import Analyzer, Lexicon
@@ -266,22 +265,15 @@ def test_subject_length_counts_utf16(spark):
     assert docs.count() == 1
 
 
-def test_joined_word_tables_match_embedded_ones(spark):
-    import os
-    from conftest import data_dir
-    from kgdocs.operators.analysis_join import TableAnalyzer, stem_table
-    from kgdocs.plans import queries as Q
-    from kgdocs.sources import tables
-    base = data_dir("odd")
-    st = Q.triples(spark, base)
-    embedded = Q.analyzer(spark, base)
-    joined = TableAnalyzer(stop_words=tables.stop_words(spark, base),
-                           lexicon=tables.lexicon(spark, base))
-    for pre in (False, True):
-        a = {r.docno: (r.title, r.content) for r in D.analyzed_documents(st, embedded, pre).collect()}
-        b = {r.docno: (r.title, r.content) for r in D.analyzed_documents(st, joined, pre).collect()}
-        assert a == b
-    # every stem-table row agrees with the embedded rule
-    stems = stem_table(tables.lexicon(spark, base))
-    check = stems.select("form", "stem", embedded.stem_column("form").alias("rule"))
-    assert check.where(F.col("stem") != F.col("rule")).count() == 0
+TOKENS = [
+    ["コーヒー の 店", ["コーヒー", "の", "店"]],
+    ["co\u00adoperate now", ["co\u00adoperate", "now"]],
+    ["می\u200cخواهم", ["می\u200cخواهم"]],
+    ["cafe\u0301's 1\u2060,000", ["cafe\u0301's", "1\u2060,000"]],
+    ["zero\u200bwidth", ["zero", "width"]],
+]
+
+
+def test_marks_and_joiners_stay_inside_words(spark):
+    df = spark.createDataFrame([(t,) for t, _ in TOKENS], "t string")
+    assert [r.a for r in df.select(Analyzer().tokens("t").alias("a")).collect()] == [e for _, e in TOKENS]

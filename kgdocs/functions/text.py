@@ -35,8 +35,9 @@ _REST = r"[\p{M}\p{Cf}&&[^\u200B]]*+"
 _KATAKANA = r"\p{IsKatakana}ーｰ〱-〵゛゜゠"
 _SINGLE = r"\p{IsHan}\p{IsHiragana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 # Letters that form words with their neighbours.
-_LETTERS = rf"(?:[\p{{L}}&&[^{_SINGLE}{_KATAKANA}]]{_REST})++"
-_DIGITS = rf"(?:\p{{Nd}}{_REST})++"
+_LETTERS = (rf"[\p{{L}}&&[^{_SINGLE}{_KATAKANA}]]"
+            rf"[\p{{L}}\p{{M}}\p{{Cf}}&&[^{_SINGLE}{_KATAKANA}\u200B]]*+")
+_DIGITS = r"\p{Nd}[\p{Nd}\p{M}\p{Cf}&&[^\u200B]]*+"
 # Characters that join two letters (MidLetter, MidNumLet, single quote) and two
 # digits (MidNum, MidNumLet, single quote).
 _MID_LETTER = rf"[.:'’＇·‘]{_REST}"

@@ -2,7 +2,7 @@
 
     python -m kgdocs documents --layout fielded [--pre] [--format nq]
         [--prefix http://kb.example/] [--stop-words FILE] [--lexicon FILE]
-        [--sorted-lines] [--fail-on-malformed] --output OUT INPUT...
+        [--sorted-lines] [--fail-on-malformed] [--quads INPUT] --output OUT INPUT...
     python -m kgdocs subjects --output OUT INPUT...
     python -m kgdocs load --tables KB --output OUT
     python -m kgdocs refresh --tables KB --output OUT
@@ -51,6 +51,7 @@ def main(argv=None) -> int:
     d.add_argument("--sorted-lines", action="store_true",
                    help="write lines through one global sort (entities of any size)")
     d.add_argument("--fail-on-malformed", action="store_true")
+    d.add_argument("--quads", action="append", help="N-Quads files to combine with N-Triples inputs")
     d.add_argument("--output", required=True)
     d.add_argument("inputs", nargs="+")
     c = sub.add_parser("subjects", help="count lines per subject")
@@ -81,6 +82,7 @@ def main(argv=None) -> int:
     res = jobs.document_job(lines, args.output, args.layout, fmt=args.format,
                             preprocess=args.pre, prefix=args.prefix, analyzer=analyzer,
                             sorted_lines=args.sorted_lines,
+                            quad_lines=read_lines(spark, args.quads) if args.quads else None,
                             on_malformed=S.FAIL if args.fail_on_malformed else S.DROP)
     print(f"lines={res.lines} malformed={res.malformed} output={res.documents_path}")
     return 0

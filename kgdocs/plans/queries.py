@@ -158,12 +158,7 @@ def quad_analyzed_documents(spark, base_dir):
 
 def combined_statements(spark, base_dir) -> DataFrame:
     """Both dumps as one statement bag; ``line_id`` orders triples before quads."""
-    cols = ["subject", "predicate", "object", "object_kind"]
-    t = triples(spark, base_dir).select(
-        F.struct(F.lit(0).alias("src"), F.col("line_id").alias("id")).alias("line_id"), *cols)
-    q = quads(spark, base_dir).select(
-        F.struct(F.lit(1).alias("src"), F.col("line_id").alias("id")).alias("line_id"), *cols)
-    return t.unionByName(q)
+    return S.both_dumps(triples(spark, base_dir), quads(spark, base_dir))
 
 
 def combined_dump_documents(spark, base_dir):
@@ -464,7 +459,7 @@ def streaming_malformed_quarantine(spark, base_dir):
     q = SF.malformed_quarantine_stream(SF.read_feed(spark, base_dir), out,
                                        os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return SF.quarantined(spark, out)
 
 
 def streaming_document_upserts(spark, base_dir):
@@ -473,7 +468,7 @@ def streaming_document_upserts(spark, base_dir):
                                    SF.read_feed(spark, base_dir), root,
                                    os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return J.current_documents(spark, os.path.join(root, "documents"))
+    return SF.upserted_documents(spark, root)
 
 
 def streaming_late_change_report(spark, base_dir):

@@ -136,6 +136,20 @@ def typed_statements(lines: DataFrame, fmt: str = TRIPLES,
     return decode_statements(raw_statements(lines, fmt, keep), keep)
 
 
+def both_dumps(triples: DataFrame, quads: DataFrame) -> DataFrame:
+    """Typed statements of an N-Triples and an N-Quads dump as one bag, without
+    graphs; ``line_id`` orders those of the first before those of the second."""
+    parts = [t.select(F.struct(F.lit(i).alias("src"), F.col("line_id").alias("id")).alias("line_id"),
+                      "subject", "predicate", "object", "object_kind")
+             for i, t in enumerate((triples, quads))]
+    return parts[0].unionByName(parts[1])
+
+
+def too_short(line: Column, fmt: str) -> Column:
+    """True for lines that ``raw_statements`` skips."""
+    return ~F.coalesce(has_spaces(line, _MIN_SPACES[_check_format(fmt)]), F.lit(False))
+
+
 def malformed_lines(lines: DataFrame, fmt: str) -> DataFrame:
     """The malformed lines of a dump with a ``reason`` column."""
     return (lines.withColumn("reason", malformed_reason(F.col("line"), fmt))

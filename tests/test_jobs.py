@@ -52,6 +52,32 @@ def test_document_job_writes_trec_and_counts_malformed(spark, scratch):
     assert runs.latest_run_path(spark, out) == again.documents_path
 
 
+@pytest.mark.parametrize("sorted_lines", [False, True])
+def test_document_job_combines_both_dumps(spark, scratch, sorted_lines):
+    lines = spark.createDataFrame(list(enumerate(DUMP, 1)), "line_id bigint, line string")
+    quads = spark.createDataFrame(
+        [(1, '<http://ex.org/r/B> <http://ex.org/p/note> "more words" <http://ex.org/g> .'),
+         (2, '<http://ex.org/r/B> <http://ex.org/p/note> "short" .')], "line_id bigint, line string")
+    res = jobs.document_job(lines, os.path.join(scratch, "docs"), "flat", num_files=1,
+                            quad_lines=quads, sorted_lines=sorted_lines)
+    assert (res.lines, res.malformed) == (7, 3)
+    assert _read_text(res.documents_path) == (
+        "<DOC>\n<DOCNO>http://ex.org/r/A</DOCNO>\n<TEXT>\nAlpha\nhttp://ex.org/r/B\n</TEXT>\n</DOC>\n"
+        "<DOC>\n<DOCNO>http://ex.org/r/B</DOCNO>\n<TEXT>\nBeta\nmore words\n</TEXT>\n</DOC>\n")
+
+
+def test_statement_jobs_write_tables_and_count_skipped_lines(spark, scratch):
+    lines = spark.createDataFrame(list(enumerate([*DUMP, DUMP[0], None], 1)), "line_id bigint, line string")
+    res = jobs.raw_statement_job(lines, os.path.join(scratch, "raw"))
+    assert (res.lines, res.skipped) == (7, 2)
+    rows = spark.read.parquet(res.statements_path).orderBy("line_id").collect()
+    assert [r.line_id for r in rows] == [1, 2, 4, 5, 6]
+    assert rows[2].object_raw == '"open'
+    path = jobs.distinct_statement_job(lines, os.path.join(scratch, "distinct"))
+    assert sorted(r.object for r in spark.read.parquet(path).collect()) == [
+        "Alpha", "Beta", "http://ex.org/r/B"]
+
+
 def test_file_source_reads_gzip_and_crlf(spark, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)

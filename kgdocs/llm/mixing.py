@@ -8,8 +8,9 @@ nor the expected documents, until one of them reaches 0 or 1. So totals stay
 exact while nearly all documents are settled, and at most two documents of each
 source remain for a small landing step.
 
-The work is split into a fixed number of blocks by a hash of ``doc_id``. A block
-leaves at most two open documents per source, and those meet in a second pass.
+The work is split into a fixed number of blocks by a hash of the document. A block
+leaves at most two open documents per source; those meet in fewer blocks, and at
+last in one, so no task of the later passes gets more than some 128 of a source.
 Random choices come from hashes, so a rerun takes the same documents whatever
 the partitioning.
 
@@ -30,7 +31,8 @@ from kgdocs.llm.common import n_words, small_side
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-BLOCKS = 4096
+#: Blocks of each pass; every number divides the one before it.
+BLOCKS = (4096, 64, 1)
 _EPS = 1e-9
 
 
@@ -145,8 +147,11 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = 1.0,
     ``source_size`` in words, the source's ``target`` and ``copies``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.struct(*[docs[c] for c in carry or docs.columns]).alias("doc"),
-                       docs["doc_id"].alias("_id"), docs["source"].alias("source"),
+    names = carry or docs.columns
+    # Maps have no hash. Rows equal in all else that is carried are interchangeable.
+    hashed = [docs[c] for c, kind in docs.dtypes if c in names and "map<" not in kind]
+    rows = docs.select(F.struct(*[docs[c] for c in names]).alias("doc"), docs["doc_id"].alias("_id"),
+                       F.xxhash64(docs["doc_id"], *hashed).alias("_tie"), docs["source"].alias("source"),
                        n_words(docs["text"]).alias("_size"))
     targets = source_targets(rows.select("source", F.col("_size").alias("size")),
                              weights, share, most).checkpoint()
@@ -157,11 +162,14 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = 1.0,
             .withColumn("_whole", F.floor(rate + _EPS))
             .withColumn("_p", F.greatest(rate - F.col("_whole"), F.lit(0.0)))
             .withColumn("_coin", _coin("_id", "_size")))
-    block = F.pmod(F.xxhash64("_id"), F.lit(BLOCKS))
-    first = _settle(rows.withColumn("_group", F.xxhash64(block, "source")), land=False)
-    still = (F.col("_p") > 0) & (F.col("_p") < 1)
-    last = _settle(first.where(still).withColumn("_group", F.xxhash64("source")), land=True)
-    return (first.where(~still).unionByName(last)
+    still, settled = (F.col("_p") > 0) & (F.col("_p") < 1), None
+    for blocks in BLOCKS:
+        block = F.pmod("_tie", F.lit(blocks))
+        rows = _settle(rows.withColumn("_group", F.xxhash64(block, "source")), land=blocks == 1)
+        done = rows.where(~still)
+        settled = done if settled is None else settled.unionByName(done)
+        rows = rows.where(still)
+    return (settled
             .select("doc", F.col("_size").alias("size"), "source_size", "target",
                     (F.col("_whole") + F.col("_p")).cast("long").alias("copies")))
 
@@ -173,7 +181,7 @@ def _coin(*columns: str) -> Column:
 
 def _settle(rows: DataFrame, land: bool) -> DataFrame:
     """Run the flight in each group, long documents first, so that what stays open is short."""
-    order = ["_group", F.col("_size").desc(), "_coin", "_id"]
+    order = ["_group", F.col("_size").desc(), "_coin", "_id", "_tie"]
     return (rows.repartition("_group").sortWithinPartitions(*order)
             .mapInArrow(_flight(land), rows.schema))
 

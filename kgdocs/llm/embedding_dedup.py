@@ -98,7 +98,7 @@ class MultiIndex:
 
 def _reach(vectors: DataFrame, index: MultiIndex, cosine: float, recall: float) -> float:
     """The least cost at which the target share of true links is found."""
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(TEST_QUERIES).toPandas()
+    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(TEST_QUERIES).toArrow().to_pandas()
     queries, labels, nodes = _unit(sample["vector"]), sample["label"].to_numpy(), sample["node"].to_numpy()
     costs, radius = index.costs(queries), 2 - 2 * cosine
 
@@ -168,7 +168,7 @@ def _compare(index: MultiIndex, cosine: float, reach: float):
 
 def _links(vectors: DataFrame, cosine: float, recall: float, codewords: int) -> DataFrame:
     """Rows ``(a, b, n)``: an edge if ``b`` is given, else ``n`` links of ``a``."""
-    sample = vectors.orderBy(F.xxhash64(F.lit(1), "node"), "node").limit(TRAINING_ROWS).toPandas()
+    sample = vectors.orderBy(F.xxhash64(F.lit(1), "node"), "node").limit(TRAINING_ROWS).toArrow().to_pandas()
     index = MultiIndex(_unit(sample["vector"]), codewords)
     reach = _reach(vectors, index, cosine, recall)
 

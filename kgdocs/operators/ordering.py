@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgdocs.config import ensure_checkpoint_dir
+
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based ``bigint`` position column in the given total order."""
+    ensure_checkpoint_dir(df.sparkSession)
     s = (df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
                                    F.monotonically_increasing_id().alias("_mono"))
          .checkpoint(eager=True))

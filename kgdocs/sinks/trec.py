@@ -87,13 +87,13 @@ def write_counts(counts: DataFrame, root: str, subject="subject", n="n_lines") -
     """Write the report as one text file of tuple lines in report order, into a
     new run folder under ``root``.
 
-    The sort is a parallel range-partitioned sort; only the final, already
-    ordered write goes through one task, because the report is one file.
+    Rows are ranked in parallel. The report is one file, so one task writes it, in
+    the order of those ranks.
     """
-    ordered = counts.orderBy(F.col(n).desc(), F.col(subject).asc_nulls_first())
+    ranked = render_counts(counts, subject, n)
     path = runs.next_run_path(counts.sparkSession, root)
-    (ordered.select(count_line(F.col(subject), F.col(n)).alias("value"))
-     .coalesce(1).write.mode("errorifexists").text(path))
+    (ranked.repartition(1).sortWithinPartitions("rank").select("line")
+     .write.mode("errorifexists").text(path))
     return path
 
 

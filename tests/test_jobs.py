@@ -95,8 +95,14 @@ def test_file_source_reads_gzip_and_crlf(spark, scratch):
 
 def test_subject_report_is_one_ordered_file(spark, scratch):
     base = data_dir("sf0.001")
-    path = jobs.subject_report_job(tables.triple_lines(spark, base, ("line",)),
-                                   os.path.join(scratch, "report"))
+    # Small partitions stay apart, so the file joins several of them.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        path = jobs.subject_report_job(tables.triple_lines(spark, base, ("line",)),
+                                       os.path.join(scratch, "report"))
+    finally:
+        spark.conf.unset(merge)
     parts = glob.glob(os.path.join(path, "part-*"))
     assert len(parts) == 1
     got = open(parts[0], encoding="utf-8").read().splitlines()

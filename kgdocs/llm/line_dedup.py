@@ -1,8 +1,11 @@
-"""Remove lines that repeat an earlier line, exactly or with one word edited.
+"""Remove lines that repeat an earlier line, exactly or with a few words edited.
 
 Lines are compared as sequences of words. An exact repeat has the same words. A
-near repeat is one word away: one word replaced, added or left out. It is found
-by a deletion-neighbourhood join: a line gives a hashed key for itself and for
+near repeat is a few edits away, each a word replaced, added or left out: one
+edit from ``MIN_WORDS`` words on, and from 35 words on one less than the dozens
+in the number of words + 1 of the shorter line.
+
+One edit is found by a deletion-neighbourhood join: a line gives a hashed key for itself and for
 every variant with one word deleted, lines with equal keys meet, their words
 are compared, and all but the earliest go. "Earliest" is the least ``doc_id``,
 then the least line number; a line is removed whenever any earlier line is
@@ -11,8 +14,14 @@ equal or near, whether or not that one stays.
 An edit leaves the first or the last half of a line alone, so only lines that
 share such a half with another line write out their variants.
 
-Everything is DataFrame work. A group of equal keys is reduced to its earliest
-line by partial aggregation and never expanded into pairs.
+More edits still leave ``INTACT`` neighbouring words alone somewhere. Both lines
+mark the word with the least hash in every ``WINDOW`` neighbouring words, so they
+mark the same one there, and a hash of the ``RUN`` words from a mark leads them to
+each other. A line is compared with the earliest line under each of its marks,
+then with others that come before the best one found.
+
+Everything is DataFrame work. For one edit, a group of equal keys is reduced to
+its earliest line by partial aggregation and never expanded into pairs.
 
 Defined cases: lines without words are kept; lines under ``MIN_WORDS`` words
 count as repeats only if equal; a null text has no lines; null ids come first;
@@ -27,7 +36,12 @@ from pyspark.sql import functions as F
 from kgdocs.config import ensure_checkpoint_dir
 from kgdocs.llm.common import stored
 
-MIN_WORDS = 8
+MIN_WORDS = 5
+WINDOW = 7
+RUN = 5
+INTACT = WINDOW + RUN - 1
+#: Lines from this many words on may be two edits apart.
+LONG = 3 * (INTACT + 1) - 1
 
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Sums of hashes are kept below this prime, so they never overflow.
@@ -119,23 +133,89 @@ def _variants(lines: DataFrame) -> DataFrame:
     return lines.select("a", F.posexplode(keys).alias("gap", "key"))
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``(a, b, near)``: lines with an earlier line one word away, and where that is."""
-    half = F.explode(F.array_compact(F.array("h0", "h1", "h2", "h3"))).alias("half")
-    shared = distinct.select(half).groupBy("half").count().where("count > 1").select("half")
-    places = distinct.select("a", "at", half).join(shared, "half", "left_semi")
-    # Fetch the words of these lines from their documents.
+def _fetched(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``(at, a, b, words)`` of the lines ``(a, at)``, read from their documents."""
     wanted = (places.groupBy(F.col("at.doc_id").alias("_id"))
               .agg(F.collect_set("at.line_no").alias("_lines"), F.collect_set("a").alias("_a")))
     text = docs.select("doc_id", "text")
     some = text.join(wanted, text["doc_id"].eqNullSafe(wanted["_id"]))
     some = some.select("doc_id", "_a", F.explode(_with(F.split("text", "\n"), lambda parts: F.transform(
         "_lines", lambda i: F.struct(i.alias("line_no"), F.get(parts, i).alias("line"))))).alias("l"))
-    lines = stored(
+    return stored(
         some.select(F.struct("doc_id", "l.line_no").alias("at"), "_a", _clean(F.col("l.line")).alias("line"))
         .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"),
                 F.split("line", " ").alias("words"), "_a")
         .where(F.array_contains("_a", F.col("a"))).drop("_a"))
+
+
+def _marks(docs: DataFrame) -> DataFrame:
+    """``(a, key, place)``: the marked words of each long line."""
+    lines = (_lines(docs).select("a", F.split("line", " ").alias("words")).where(F.size("words") >= LONG)
+             # Above the place of a word its hash, so that the least number tells the place.
+             .withColumn("ranks", F.transform("words", lambda w, i: F.shiftleft(
+                 F.shiftrightunsigned(F.xxhash64(w), 33), 32) + i)))
+    least = lambda start: F.least(*[F.get("ranks", start + k) for k in range(WINDOW)])
+    start = F.col("start")
+    marked = (lines.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - INTACT)).alias("start"))
+              .where((start == 0) | (least(start) != least(start - 1)))
+              .withColumn("place", least(start).bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
+    return marked.select("a", F.xxhash64(*[F.get("words", F.col("place") + k) for k in range(RUN)]).alias("key"), "place")
+
+
+def _edits(size: Column, other: Column) -> Column:
+    """How many edits two long lines may be apart."""
+    return F.floor((F.least(size, other) + 1) / (INTACT + 1)).cast("int") - 1
+
+
+def _near_long_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(a, b, near)``: long lines with an earlier line a few edits away, and where that is."""
+    marks = stored(_marks(docs))
+    shared = marks.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y")).where("x != y").select("key")
+    marks = marks.join(shared, "key", "left_semi").distinct().checkpoint()
+    lines = _fetched(docs, distinct.join(marks.select("a").distinct(), "a", "left_semi").select("a", "at"))
+    # Each word as one character of four bytes, three of them from its hash. Equal
+    # hashes can only hide an edit, so two seeds have to agree.
+    code = lambda seed: F.unhex(F.array_join(F.transform("words", lambda w: F.concat(
+        F.lit("F0"), F.right(F.lpad(F.hex(F.xxhash64(F.lit(seed), w)), 16, "0"), F.lit(6)))), ""))
+    codes = lines.select("a", "at", F.size("words").alias("size"), code(1).alias("c1"), code(2).alias("c2")).checkpoint()
+    rows = marks.join(codes.select("a", "at", "size"), "a").select(
+        "key", F.struct("at", "a", "place", "size").alias("l")).checkpoint()
+
+    def may_be_near(x: str, y: str) -> Column:
+        """Whether the edits suffice for the words before and behind the mark."""
+        before = F.col(f"{x}.place") - F.col(f"{y}.place")
+        behind = F.col(f"{x}.size") - F.col(f"{y}.size") - before
+        return (F.col(f"{x}.at") < F.col(f"{y}.at")) & (
+            F.abs(before) + F.abs(behind) <= _edits(F.col(f"{x}.size"), F.col(f"{y}.size")))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """``(a, near)`` from pairs of lines ``(x, y)``, x being the earlier one."""
+        side = lambda name: codes.select(F.col("a").alias(name), F.struct("at", "size", "c1", "c2").alias(f"{name}_"))
+        most = _edits(F.col("x_.size"), F.col("y_.size"))
+        # -1 where there are more edits than that.
+        apart = lambda c: F.call_function("levenshtein", F.col(f"x_.{c}").cast("string"),
+                                          F.col(f"y_.{c}").cast("string"), most)
+        return (pairs.distinct().join(side("x"), "x").join(side("y"), "y")
+                .where((apart("c1") >= 0) & (apart("c2") >= 0))
+                .groupBy(F.col("y").alias("a")).agg(F.min("x_.at").alias("near")))
+
+    first = rows.groupBy("key").agg(F.min("l").alias("f"))
+    known = near(rows.join(first, "key").where(may_be_near("f", "l"))
+                 .select(F.col("f.a").alias("x"), F.col("l.a").alias("y"))).checkpoint()
+    open_rows = rows.join(known.withColumnRenamed("a", "y"), F.col("l.a") == F.col("y"), "left").select("key", "l", "near")
+    others = (rows.select("key", F.col("l").alias("e")).join(open_rows, "key")
+              .where(may_be_near("e", "l") & (F.col("near").isNull() | (F.col("e.at") < F.col("near"))))
+              .select(F.col("e.a").alias("x"), F.col("l.a").alias("y")))
+    found = known.unionByName(near(others)).groupBy("a").agg(F.min("near").alias("near"))
+    return found.join(lines.select("a", "b"), "a").select("a", "b", "near")
+
+
+def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(a, b, near)``: lines with an earlier line one word away, and where that is."""
+    half = F.explode(F.array_compact(F.array("h0", "h1", "h2", "h3"))).alias("half")
+    shared = distinct.select(half).groupBy("half").count().where("count > 1").select("half")
+    places = distinct.select("a", "at", half).join(shared, "half", "left_semi")
+    lines = _fetched(docs, places)
     variants = _variants(lines)
     met = variants.groupBy("key").count().where("count > 1").select("key")
     # The words that a variant leaves, as a digest: equal keys alone prove nothing.
@@ -162,7 +242,9 @@ def _repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     distinct = stored(_distinct_lines(docs))
     equal = distinct.where("n > 1").select("a", "b", F.col("at").alias("first"))
-    known = equal.join(_near_lines(docs, distinct), ["a", "b"], "full").checkpoint()
+    near = (_near_lines(docs, distinct).unionByName(_near_long_lines(docs, distinct))
+            .groupBy("a", "b").agg(F.min("near").alias("near")))
+    known = equal.join(near, ["a", "b"], "full").checkpoint()
     lines = _lines(docs).drop("line")
     by = F.least(F.coalesce("first", "near"), F.coalesce("near", "first"))
     return (lines.join(known, ["a", "b"]).withColumn("by", by).where("by < at")

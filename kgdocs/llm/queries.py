@@ -51,7 +51,7 @@ def simhash_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines that repeat an earlier line of the corpus, exactly or with one word edited."""
+    """Lines that repeat an earlier line of the corpus, exactly or with a few words edited."""
     return line_dedup.repeated_lines(_table(spark, base_dir, "documents"))
 
 

@@ -56,7 +56,7 @@ def test_repeated_lines_match_a_scan_of_all_pairs(spark):
         for i, line in enumerate((t or "").split("\n")):
             w = words_of(line)
             if w:
-                near = [p for x, p in seen if x == w or (min(len(x), len(w)) >= 8 and one_word_apart(x, w))]
+                near = [p for x, p in seen if x == w or (min(len(x), len(w)) >= 5 and one_word_apart(x, w))]
                 want |= {(d, i, *near[0])} if near else set()
                 seen.append((w, (d, i)))
     docs = documents(spark, texts)
@@ -73,6 +73,33 @@ def test_repeated_lines_match_a_scan_of_all_pairs(spark):
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        last, row = row, [i + 1]
+        for j, y in enumerate(b):
+            row.append(min(last[j] + (x != y), last[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(8)
+    base = [[rng.choice("abcdefghijklmnopqrst") for _ in range(n)] for n in (34, 35, 47, 60, 90, 120)]
+    lines = []
+    for _ in range(90):  # made-up lines with scattered edits, some more than allowed
+        w = list(rng.choice(base))
+        for _ in range(rng.randrange(len(w) // 10 + 2)):
+            i = rng.randrange(len(w))
+            w[i:i + rng.choice([0, 1, 1])] = [rng.choice("uvwxyz")] * rng.choice([0, 1, 1])
+        lines.append(w)
+    want = set()
+    for i, w in enumerate(lines):
+        near = [j for j, x in enumerate(lines[:i]) if edits(x, w) <= max(1, (min(len(x), len(w)) + 1) // 12 - 1)]
+        want |= {(i, 0, near[0], 0)} if near else set()
+    found = line_dedup.repeated_lines(documents(spark, [" ".join(w) for w in lines])).collect()
+    assert {tuple(r)[:4] for r in found} == want and 20 < len(want) < 90
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     texts = [" ".join(["w"] * rng.randrange(1, 60)) for _ in range(900)] + ODD

@@ -7,7 +7,9 @@ order of cost: how far it lies, squared and summed over both halves, from the
 border of the cell. A linked vector cannot lie beyond the link radius, so costs
 above it need no visit; how far below it the search may stop is measured first,
 by brute force for a bounded set of queries against all vectors, so that the
-target recall holds. Every pair found is verified by its cosine.
+target recall holds for the mean query and for the mean group of queries. Where
+queries with links come from fewer than ``LEAST_GROUPS`` groups, they say too
+little and the whole radius is searched. Every pair found is verified by its cosine.
 
 Equal vectors are merged and counted, not compared. A cell with many vectors is
 split into pages, for those that live there and for those that visit, so a
@@ -35,7 +37,8 @@ COSINE = 0.93
 TARGET_RECALL = 0.99
 CODEWORDS = 32
 TRAINING_ROWS = 10_000
-TEST_QUERIES = 256
+TEST_QUERIES = 4096
+LEAST_GROUPS = 100
 PAGE = 4096
 _BINS = 256
 
@@ -101,25 +104,37 @@ def _reach(vectors: DataFrame, index: MultiIndex, cosine: float, recall: float)
     sample = vectors.orderBy(F.xxhash64("node"), "node").limit(TEST_QUERIES).toArrow().to_pandas()
     queries, labels, nodes = _unit(sample["vector"]), sample["label"].to_numpy(), sample["node"].to_numpy()
     costs, radius = index.costs(queries), 2 - 2 * cosine
+    parts = [slice(k, k + 256) for k in range(0, len(queries), 256)]
+
+    def near(part: slice, x: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (queries[part] @ x.T >= cosine) & (labels[part, None] == others)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = np.zeros(_BINS, np.int64)
+        count = np.zeros(len(queries) * _BINS, np.int64)
         for batch in batches:
             if len(batch):
                 x = _unit(batch["vector"])
-                q, r = np.nonzero((queries @ x.T >= cosine) & (labels[:, None] == batch["label"].to_numpy())
-                                  & (nodes[:, None] != batch["node"].to_numpy()))
-                cell = index.cells(x)[r]
-                cost = costs[0][q, cell // index.width] + costs[1][q, cell % index.width]
-                count += np.bincount(np.minimum(cost / radius * _BINS, _BINS - 1).astype(int), minlength=_BINS)
+                others, names, cells = batch["label"].to_numpy(), batch["node"].to_numpy(), index.cells(x)
+                for part in parts:
+                    q, r = np.nonzero(near(part, x, others) & (nodes[part, None] != names))
+                    q, cell = q + part.start, cells[r]
+                    cost = costs[0][q, cell // index.width] + costs[1][q, cell % index.width]
+                    place = np.minimum(cost / radius * _BINS, _BINS - 1).astype(int)
+                    np.add.at(count, q * _BINS + place, 1)
         yield pd.DataFrame({"bin": np.flatnonzero(count), "n": count[count > 0]})
 
     found = vectors.mapInPandas(run, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
-    if not len(found):
+    links = np.zeros(len(queries) * _BINS)
+    links[found["bin"]] = found["n"]
+    links = links.reshape(-1, _BINS)
+    linked = links.any(axis=1)
+    # Queries that are linked with each other share the weight of one group.
+    group = 1 / np.concatenate([near(part, queries, labels).sum(axis=1) for part in parts]).clip(1)[linked]
+    if group.sum() < LEAST_GROUPS:
         return radius
-    found = found.sort_values("bin")
-    enough = found["n"].cumsum() >= recall * found["n"].sum()
-    return radius * (int(found["bin"][enough].iloc[0]) + 1) / _BINS
+    share = links[linked].cumsum(axis=1) / links[linked].sum(axis=1, keepdims=True)
+    enough = np.minimum(share.mean(axis=0), group @ share / group.sum()) >= min(recall, 1 - 1e-9)
+    return radius * (int(enough.argmax()) + 1) / _BINS
 
 
 def _compare(index: MultiIndex, cosine: float, reach: float):

@@ -29,3 +29,13 @@ def test_links_match_all_pairs(spark):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
     assert all(tuple(found[i]) == (i, 0, i, True) for i, *_ in odd)
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_few_links_do_not_shorten_the_search(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(200, 16))
+    x[1] = x[0] + 0.01 * rng.normal(size=16)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([("a", i, v.tolist()) for i, v in enumerate(x)], "label string, node long, vector array<double>")
+    index = embedding_dedup.MultiIndex(x, 8)
+    assert embedding_dedup._reach(table, index, 0.93, 0.99) == 2 - 2 * 0.93

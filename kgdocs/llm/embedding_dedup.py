@@ -11,9 +11,9 @@ target recall holds for the mean query and for the mean group of queries. Where
 queries with links come from fewer than ``LEAST_GROUPS`` groups, they say too
 little and the whole radius is searched. Every pair found is verified by its cosine.
 
-Equal vectors are merged and counted, not compared. A cell with many vectors is
-split into pages, for those that live there and for those that visit, so a
-task's work is bounded. Tasks return link counts and a spanning forest.
+Equal vectors are merged and counted, not compared. Those that live in a cell and
+those that visit it are split into pages, each side by its own number, and one
+page of each side meets at a time, so the work of a meeting is bounded. Tasks return link counts and a spanning forest.
 
 Vectors are compared within a label. Those with a null label or id, or that are
 null, all zero or hold null or non-finite components, link with nothing. Rows
@@ -181,6 +181,27 @@ def _compare(index: MultiIndex, cosine: float, reach: float):
     return run
 
 
+def _meetings(placed: DataFrame, size: int) -> DataFrame:
+    """``(task, node, copies, vector, visits)``: in each task, about ``size`` vectors at
+    most that live in a cell and as many that visit it. Each pair meets once."""
+    side = lambda cell, visits: F.struct(cell.alias("cell"), F.lit(visits).alias("visits"))
+    at = F.explode(F.concat(F.array(side(F.col("home"), False)), F.transform("look", lambda c: side(c, True))))
+    count = lambda visits: F.ceil(F.count_if(F.col("at.visits") == visits) / size).cast("int")
+    cells = (placed.select("label", at.alias("at")).groupBy("label", F.col("at.cell").alias("cell"))
+             .agg(count(False).alias("homes"), count(True).alias("guests"))
+             .where("homes > 1 or guests > 1").checkpoint())
+    rows = (placed.select("label", "node", "copies", "vector", at.alias("at"))
+            .select("label", "node", "copies", "vector", "at.*").join(small_side(cells), ["label", "cell"], "left"))
+    homes, guests = (F.greatest(F.col(name), F.lit(1)) for name in ("homes", "guests"))  # null: one page
+    visits = F.col("visits")
+    rows = rows.select("label", "cell", "node", "copies", "vector", "visits",
+                       F.pmod(F.xxhash64("node"), F.when(visits, guests).otherwise(homes)).alias("page"),
+                       F.explode(F.sequence(F.lit(0), F.when(visits, homes).otherwise(guests) - 1)).alias("other"))
+    task = F.xxhash64("label", "cell", F.when(visits, F.col("page")).otherwise(F.col("other")).cast("long"),
+                      F.when(visits, F.col("other")).otherwise(F.col("page")).cast("long"))
+    return rows.select(task.alias("task"), "node", "copies", "vector", "visits")
+
+
 def _links(vectors: DataFrame, cosine: float, recall: float, codewords: int) -> DataFrame:
     """Rows ``(a, b, n)``: an edge if ``b`` is given, else ``n`` links of ``a``."""
     sample = vectors.orderBy(F.xxhash64(F.lit(1), "node"), "node").limit(TRAINING_ROWS).toArrow().to_pandas()
@@ -195,18 +216,7 @@ def _links(vectors: DataFrame, cosine: float, recall: float, codewords: int) ->
 
     placed = vectors.mapInPandas(
         place, "label string, node long, copies long, vector array<double>, home long, look array<long>")
-    cells = (placed.groupBy("label", F.col("home").alias("cell")).count().where(F.col("count") > PAGE)
-             .select("label", "cell", F.ceil(F.col("count") / PAGE).cast("int").alias("pages")).checkpoint())
-    both = (placed.select("*", F.col("home").alias("cell"), F.lit(False).alias("visits"))
-            .unionByName(placed.select("*", F.explode("look").alias("cell"), F.lit(True).alias("visits"))))
-    pages = F.coalesce("pages", F.lit(1))
-    page, other = F.pmod(F.xxhash64("node"), pages), F.explode(F.sequence(F.lit(0), pages - 1))
-    rows = (both.drop("home", "look").join(small_side(cells), ["label", "cell"], "left")
-            .select("label", "cell", "node", "copies", "vector", "visits", page.alias("page"), other.alias("other")))
-    task = F.xxhash64("label", "cell", F.when(F.col("visits"), F.col("page")).otherwise(F.col("other")),
-                      F.when(F.col("visits"), F.col("other")).otherwise(F.col("page")))
-    return (rows.select(task.alias("task"), "node", "copies", "vector", "visits")
-            .repartition("task").sortWithinPartitions("task")
+    return (_meetings(placed, PAGE).repartition("task").sortWithinPartitions("task")
             .mapInPandas(_compare(index, cosine, reach), "a long, b long, n long").checkpoint())
 
 

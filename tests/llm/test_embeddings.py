@@ -39,3 +39,15 @@ def test_few_links_do_not_shorten_the_search(spark):
     table = spark.createDataFrame([("a", i, v.tolist()) for i, v in enumerate(x)], "label string, node long, vector array<double>")
     index = embedding_dedup.MultiIndex(x, 8)
     assert embedding_dedup._reach(table, index, 0.93, 0.99) == 2 - 2 * 0.93
+
+
+def test_visitors_of_a_small_cell_come_in_pages(spark):
+    rows = [("a", i, 1, [1.0], int(i >= 10), [0, 1] if i >= 10 else [0]) for i in range(600)]
+    placed = spark.createDataFrame(
+        rows, "label string, node long, copies long, vector array<double>, home long, look array<long>")
+    tasks = {}
+    for r in embedding_dedup._meetings(placed, 50).collect():
+        tasks.setdefault(r.task, ([], []))[r.visits].append(r.node)
+    assert max(len(side) for task in tasks.values() for side in task) < 100
+    met = [(h, v) for homes, guests in tasks.values() for h in homes for v in guests]
+    assert len(met) == len(set(met)) == 10 * 600 + 590 * 590

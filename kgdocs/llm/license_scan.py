@@ -1,8 +1,9 @@
 """Find license notices in texts and say how much of each is there, and where.
 
-Templates become words in lower case without signs. Winnowing keeps the least
-hash of every few neighbouring three-word runs of a template, and an inverted
-index leads from these to the template and the place. Where a text has such a
+Templates become words in lower case without signs. An inverted index leads from
+three-word runs to the template and the place. Winnowing thins the runs only as far
+as a text with enough of the template must still hold one that is indexed; where a
+changed word can leave no three words together, word pairs are indexed too. Where a text has such a
 run, the template is aligned with the words around it inside a diagonal band,
 so added, missing and changed words are tolerated. A match is reported if it
 covers enough of the template; of overlapping ones the fullest stays.
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame
 from kgdocs.llm.common import slices, text_bytes
 
 RUN = 3
-WINDOW = 3
 LEAST_COVERAGE = 0.8
 
 #: Notices by SPDX identifier; "/" tells several wordings of one license apart.
@@ -66,7 +66,7 @@ def plain(text: bytes) -> bytes:
     return text.lower().translate(_PLAIN)
 
 
-def winnow(hashes: list[int], window: int = WINDOW) -> set[int]:
+def winnow(hashes: list[int], window: int) -> set[int]:
     """Places of the least hash (the last of equals) in each run of ``window`` hashes."""
     return {min(range(s, min(s + window, len(hashes))), key=lambda i: (hashes[i], -i))
             for s in range(max(1, len(hashes) - window + 1))} if hashes else set()
@@ -101,7 +101,8 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tup
 class TemplateIndex:
     """Templates as word numbers, and where their winnowed runs are."""
 
-    def __init__(self, templates: Mapping[str, str]):
+    def __init__(self, templates: Mapping[str, str], least: float = LEAST_COVERAGE):
+        self.least = least
         texts = {name: plain(t.encode()).split() for name, t in templates.items()}
         vocabulary = sorted({w for ws in texts.values() for w in ws})
         self.number = {w: i + 1 for i, w in enumerate(vocabulary)}  # 0: any other word
@@ -112,15 +113,24 @@ class TemplateIndex:
             if len(x) < RUN:
                 raise ValueError(f"template {name} has under {RUN} words")
             runs = self.runs(x).tolist()
-            for i in winnow([xxhash.xxh64_intdigest(str(r)) for r in runs]):
+            changed = int((1 - least) * len(x) + 1e-9)
+            intact = -(-(len(x) - changed) // (changed + 1))  # words that stay together at least
+            for i in winnow([xxhash.xxh64_intdigest(str(r)) for r in runs], max(1, intact - RUN + 1)):
                 self.index.setdefault(runs[i], []).append((t, i))
+            if intact < RUN:
+                for i, pair in enumerate(self.pairs(x).tolist()):
+                    self.index.setdefault(pair, []).append((t, i))
         self.keys = np.array(sorted(self.index))
 
     def runs(self, x: np.ndarray) -> np.ndarray:
         """A number for each run of three words."""
         return (x[:-2] * self.base + x[1:-1]) * self.base + x[2:]
 
-    def matches(self, text: bytes, least: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int, int]]:
+    def pairs(self, x: np.ndarray) -> np.ndarray:
+        """A number below 0 for each pair of words."""
+        return -(x[:-1] * self.base + x[1:])
+
+    def matches(self, text: bytes) -> list[tuple[str, float, int, int, int]]:
         """``(name, coverage, equal words, start, end)`` with places in characters."""
         text_plain = plain(text)
         words = text_plain.split()
@@ -128,12 +138,15 @@ class TemplateIndex:
         x = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
         if len(x) < RUN or not len(self.keys):
             return []
-        runs = self.runs(x)
-        hits = np.flatnonzero((x[:-2] > 0) & (x[1:-1] > 0) & (x[2:] > 0))
-        hits = hits[np.isin(runs[hits], self.keys)]
+        hits = []
+        for keys, known in ((self.runs(x), (x[:-2] > 0) & (x[1:-1] > 0) & (x[2:] > 0)),
+                            (self.pairs(x), (x[:-1] > 0) & (x[1:] > 0))):
+            at = np.flatnonzero(known)
+            at = at[np.isin(keys[at], self.keys)]
+            hits += zip(at.tolist(), keys[at].tolist())
         found, tried = [], set()
-        for p in hits.tolist():
-            for t, i in self.index[int(runs[p])]:
+        for p, key in hits:
+            for t, i in self.index[key]:
                 name, template = self.templates[t]
                 band = max(3, len(template) // 8)
                 place = (t, (p - i) // band)  # hits of one occurrence lie on close diagonals
@@ -142,8 +155,10 @@ class TemplateIndex:
                 tried.add(place)
                 first = max(0, p - i - band)
                 around = x[first:p - i + len(template) + band]
+                if np.isin(template, around).sum() < self.least * len(template):
+                    continue
                 equal, start, end = align(template, around, p - i - first, band)
-                if equal >= least * len(template):
+                if equal >= self.least * len(template):
                     found.append((equal, equal / len(template), first + start, first + end, name))
         kept: list[tuple] = []
         for m in sorted(found, key=lambda m: (-m[0], -m[1], m[2], m[3], m[4])):
@@ -161,14 +176,14 @@ def license_matches(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES,
                     least: float = LEAST_COVERAGE) -> DataFrame:
     """``(doc_id, license, coverage, equal_words, start, end)``: a row for each notice
     found in ``docs (doc_id, text)``; start and end are places in characters."""
-    index = TemplateIndex(templates)
+    index = TemplateIndex(templates, least)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, found = [], []
             for i, text in enumerate(text_bytes(batch.column("text"))):
-                for m in index.matches(text, least):
+                for m in index.matches(text):
                     rows.append(i)
                     found.append(m)
             columns = list(zip(*found)) or [()] * 5

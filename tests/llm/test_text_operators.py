@@ -271,3 +271,12 @@ def test_license_notices(spark):
         (n, "Apache-2.0"), (n + 1, "MIT/text"), (n + 2, "CC-BY-NC-4.0"), (n + 2, "CC-BY-4.0")]
     assert texts[n][found[0].start:found[0].end] == "licensed under the APACHE license, version 2.0"
     assert found[0].coverage == 1 and 0.9 < found[1].coverage < 1
+
+
+def test_short_notices_with_any_word_changed():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    for name, template in index.templates:
+        words = license_scan.TEMPLATES[name].split()
+        for i in range(len(words) if 5 <= len(template) == len(words) < 20 else 0):
+            text = " ".join(["before", *words[:i], "changed", *words[i + 1:], "after"])
+            assert index.matches(text.encode()), text

@@ -280,3 +280,12 @@ def test_short_notices_with_any_word_changed():
         for i in range(len(words) if 5 <= len(template) == len(words) < 20 else 0):
             text = " ".join(["before", *words[:i], "changed", *words[i + 1:], "after"])
             assert index.matches(text.encode()), text
+
+
+def test_whole_notices_and_their_disclaimers():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    for name in ("MIT/text", "BSD", "ISC", "Apache-2.0/header", "GPL/header"):
+        text = license_scan.TEMPLATES[name]
+        assert "WARRANT" in text and [m[:2] for m in index.matches(text.encode())] == [(name, 1.0)]
+    for name in ("MIT/disclaimer", "BSD/disclaimer"):
+        assert [m[0] for m in index.matches(license_scan.TEMPLATES[name].encode())] == [name]

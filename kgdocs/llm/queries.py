@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgdocs.llm import (embedding_dedup, language_id, license_scan, line_dedup, mixing,
-                        ngram_model, packing, quality_model, rules, simhash)
+                        ngram_model, packing, personal_data, quality_model, rules, simhash)
 from kgdocs.llm.common import fold
 
 
@@ -92,3 +92,15 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices in the documents, with coverage and place."""
     found = license_scan.license_matches(_table(spark, base_dir, "documents"))
     return found.withColumn("license", F.substring_index("license", "/", 1))
+
+
+def private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the four certain kinds, a digest of
+    their places, and the places of all kinds."""
+    docs = _table(spark, base_dir, "documents")
+    found = personal_data.find_personal_data(docs).select("doc.doc_id", "spans")
+    certain = [k.name for k in personal_data.KINDS if k.certain]
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in certain]
+    base = F.filter("spans", lambda s: s["kind"].isin(certain))
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))

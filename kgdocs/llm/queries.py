@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgdocs.llm import (embedding_dedup, language_id, license_scan, line_dedup, mixing,
-                        ngram_model, packing, personal_data, quality_model, rules, simhash)
+                        ngram_model, packing, personal_data, phrases, quality_model, rules, simhash)
 from kgdocs.llm.common import fold
 
 
@@ -104,3 +104,8 @@ def private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(certain))
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language in the documents."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))

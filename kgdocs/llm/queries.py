@@ -100,9 +100,9 @@ def private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     found = personal_data.find_personal_data(docs).select("doc.doc_id", "spans")
     certain = [k.name for k in personal_data.KINDS if k.certain]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in certain]
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("spans", lambda s: s["kind"].isin(certain))
-    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(number, certain), F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
 
 

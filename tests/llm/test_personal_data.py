@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from kgdocs.llm import personal_data
+from kgdocs.llm import personal_data, queries
 
 ACCOUNT = "DE89 3704 0044 0532 0130 00"
 
@@ -93,3 +94,13 @@ def test_one_projection_without_python_or_shuffle(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert personal_data.find_personal_data(docs).count() == 0
+
+
+def test_query_counts_and_hashes_the_certain_spans(spark, scratch):
+    texts = ["a@b.c 10.0.0.1 token = 24be64439e3e49cf46b2d7c90f3602a3d0b907ff", None, "10.0.0.1"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = sorted(map(tuple, queries.private_spans(spark, scratch).collect()))
+    base = "email:0:5,ip:6:14"
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert rows == [(0, 1, 1, 0, 0, digest(base), base + ",secret:23:63"), (1, 0, 0, 0, 0, digest(""), ""),
+                    (2, 0, 1, 0, 0, digest("ip:0:8"), "ip:0:8")]

@@ -16,9 +16,8 @@ again. Words are compared after lower-casing A-Z.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -52,11 +51,18 @@ class _Numbers(dict):
 
     def __init__(self) -> None:
         super().__init__({_BREAK: 0})
+        self.words, self.hashes = pa.array([b""], pa.binary()), np.zeros(1, np.uint64)
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
         return number
 
+    def update_columns(self) -> None:
+        """Bring ``words`` and ``hashes``, both by number, up to date."""
+        new = list(islice(self, len(self.words), None))
+        self.words = pa.concat_arrays([self.words, pa.array(new, pa.binary())])
+        self.hashes = np.concatenate([self.hashes, np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new))])
+
 
 def phrase_keys(texts: list[bytes], numbers: _Numbers) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys of all phrases in some texts, and how often each occurs. A key has the
@@ -108,39 +114,40 @@ class PhraseTrie:
                 held = np.array(sorted(table.items()), np.int64)
                 self.add(language, held[:, 0], held[:, 1], words + 1)
 
-    def spill(self, keep: int) -> dict[str, dict[int, int]]:
+    def spill(self, keep: int) -> dict[str, list[dict[int, int]]]:
         """Take out whole tables, the largest first, until at most ``keep`` phrases stay."""
-        taken: dict[str, dict[int, int]] = {}
+        taken: dict[str, list[dict[int, int]]] = {}
         for place in sorted((p for p, t in self.tables.items() if t), key=lambda p: -len(self.tables[p])):
             if self.size <= keep:
                 break
             table = self.tables.pop(place)
             self.size -= len(table)
-            taken.setdefault(place[0], {}).update(table)
+            taken.setdefault(place[0], []).append(table)
         return taken
 
 
-def _runs(taken: dict[str, dict[int, int]], numbers: _Numbers, parts: int) -> Iterator[pa.RecordBatch]:
-    """Taken phrases as sorted runs, one for each language and part."""
-    words = [b"", *list(numbers)[1:]]
-    vocabulary = pa.array(words, pa.binary())
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+def _runs(taken: dict[str, list[dict[int, int]]], numbers: _Numbers, parts: int) -> Iterator[pa.RecordBatch]:
+    """Taken phrases as sorted runs, one for each language and part; each phrase ends in a line feed."""
+    numbers.update_columns()
     mask = (1 << BITS) - 1
-    for language, table in taken.items():
-        keys = np.fromiter(table.keys(), np.int64, len(table))
-        counts = np.fromiter(table.values(), np.int64, len(table))
+    for language, tables in taken.items():
+        n = sum(map(len, tables))
+        keys = np.fromiter(chain.from_iterable(tables), np.int64, n)
+        counts = np.fromiter(chain.from_iterable(t.values() for t in tables), np.int64, n)
         ids = [(keys >> BITS * (LONGEST - 1 - k)) & mask for k in range(LONGEST)]
-        mixed = (hashes[ids[0]] * np.uint64(31) + hashes[ids[1]]) * np.uint64(0x9E3779B97F4A7C15)
-        part = (mixed >> np.uint64(16)) % np.uint64(parts)
+        mixed = (numbers.hashes[ids[0]] * np.uint64(31) + numbers.hashes[ids[1]]) * np.uint64(0x9E3779B97F4A7C15)
+        part = ((mixed >> np.uint64(16)) % np.uint64(parts)).astype(np.int64)
         told = [pa.array(ids[0]), *[pa.array(i, mask=i == 0) for i in ids[1:]]]
-        phrases = pc.binary_join_element_wise(*[vocabulary.take(i) for i in told], b" ", null_handling="skip")
+        phrases = pc.binary_join_element_wise(*[numbers.words.take(i) for i in told], b" ", null_handling="skip")
+        phrases = pc.binary_join_element_wise(phrases, b"", b"\n")
         order = pc.sort_indices(pa.table({"part": part, "phrase": phrases}),
-                                [("part", "ascending"), ("phrase", "ascending")]).to_numpy()
-        part, counts, phrases = part[order], counts[order], phrases.take(order).to_pylist()
-        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+                                [("part", "ascending"), ("phrase", "ascending")])
+        phrases, part, counts = phrases.take(order), part[order.to_numpy()], counts[order.to_numpy()]
+        ends, text = np.frombuffer(phrases.buffers()[1], np.int32), phrases.buffers()[2]
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), n]
         yield pa.RecordBatch.from_pydict({
-            "part": part[cuts[:-1]].astype(np.int64), "lang": [language] * (len(cuts) - 1),
-            "phrases": pa.array([b"\n".join(phrases[s:e]) for s, e in zip(cuts, cuts[1:])], pa.binary()),
+            "part": part[cuts[:-1]], "lang": [language] * (len(cuts) - 1),
+            "phrases": pa.array([text[ends[s]:ends[e]].to_pybytes() for s, e in zip(cuts, cuts[1:])], pa.binary()),
             "counts": pa.array([counts[s:e].tobytes() for s, e in zip(cuts, cuts[1:])], pa.binary())})
 
 
@@ -153,7 +160,7 @@ def _counted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
         for language, some in texts.items():
             trie.add(language, *phrase_keys(some, numbers))
             if trie.size > FULL_AT:
-                yield from _runs(trie.spill(FULL_AT // 2), numbers, parts)
+                yield from _runs(trie.spill(FULL_AT // 4), numbers, parts)
             if len(numbers) > KEPT_WORDS:
                 yield from _runs(trie.spill(0), numbers, parts)
                 trie, numbers = PhraseTrie(), _Numbers()
@@ -162,26 +169,20 @@ def _counted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
 
 def _merged(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Merge the runs of each part and language, which come together."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = (tuple(c[i].as_py() for c in batch.columns) for batch in batches for i in range(batch.num_rows))
     for (_, language), runs in groupby(rows, key=itemgetter(0, 1)):
-        pairs = heapq.merge(*[zip(phrases.split(b"\n"), np.frombuffer(counts, np.int64).tolist())
-                              for _, _, phrases, counts in runs])
-        found, totals = [], []
-        last, total = None, 0
-        for phrase, n in pairs:
-            if phrase == last:
-                total += n
-            else:
-                if total >= least:
-                    found.append(last)
-                    totals.append(total)
-                last, total = phrase, n
-        if total >= least:
-            found.append(last)
-            totals.append(total)
-        yield pa.RecordBatch.from_pydict({
-            "lang": pa.array([language] * len(found), pa.string()),
-            "phrase": pa.array(found, pa.binary()).cast(pa.string()), "f": pa.array(totals, pa.int64())})
+        texts, counts = zip(*[(text, np.frombuffer(n, np.int64)) for _, _, text, n in runs])
+        text, counts = b"".join(texts), np.concatenate(counts)
+        ends = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1])
+        phrases = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+        order = pc.sort_indices(phrases)
+        phrases = phrases.take(order)
+        first = np.flatnonzero(np.concatenate([[True], pc.not_equal(phrases[1:], phrases[:-1]).to_numpy(False)]))
+        totals = np.add.reduceat(counts[order.to_numpy()], first)
+        often = totals >= least
+        found = [p[:-1] for p in phrases.take(pa.array(first[often])).to_pylist()]
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(found), pa.string()),
+                                          "phrase": pa.array(found, pa.binary()).cast(pa.string()), "f": totals[often]})
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:

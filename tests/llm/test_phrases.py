@@ -69,7 +69,7 @@ def test_small_tables_burst_and_spill_without_losing_counts(monkeypatch):
         found = Counter()
         for b in phrases._counted(iter(batches), 7):
             for part, lang, run, n in zip(*(c.to_pylist() for c in b.columns)):
-                run = run.split(b"\n")
+                run = run.split(b"\n")[:-1]
                 assert run == sorted(run) and 0 <= part < 7
                 for phrase, k in zip(run, memoryview(n).cast("q")):
                     found[lang, phrase] += k

@@ -36,11 +36,13 @@ ABSORBED = 50
 #: Bits of a word number; a key holds LONGEST of them.
 BITS = 21
 #: Phrases in one hash table before it bursts, and in all tables of a task before some are written.
-BURST_AT, FULL_AT = 20_000, 1_000_000
+BURST_AT, FULL_AT = 20_000, 400_000
 #: Words that a task numbers before it writes everything out and starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 #: Bytes of text for each part of the merge.
 PART_BYTES = 4 << 20
+#: Tasks of the merge at most. With fewer parts, each has a task, which then holds few runs at once.
+MERGE_TASKS = 10_000
 
 _BREAK = b"\xff"  # no byte of UTF-8
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
@@ -192,7 +194,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     parts = max(1, -(-size // PART_BYTES))
     texts = docs.select(F.coalesce(docs["lang"], F.lit("und")).alias("lang"), docs["text"])
     runs = texts.mapInArrow(lambda b: _counted(b, parts), "part long, lang string, phrases binary, counts binary")
-    return (runs.repartition("part").sortWithinPartitions("part", "lang")
+    return (runs.repartition(min(parts, MERGE_TASKS), "part").sortWithinPartitions("part", "lang")
             .mapInArrow(lambda b: _merged(b, least), "lang string, phrase string, f long"))
 
 

@@ -49,18 +49,19 @@ LAYOUTS = ("flat", "uri_title", "fielded", "literal", "analyzed")
 
 def value_rows(statements: DataFrame, layout: str, preprocess: bool = False,
                prefix: str | None = None, analyzer: Analyzer | None = None) -> DataFrame:
-    """``(subject, line_id, value, is_title)``: the statements of a layout's entities.
+    """``(subject, line_id, value, is_title, has_value)``: the statements of a layout's entities.
 
     ``value`` is what the statement adds to the document, or NULL if it only makes
-    the entity exist. Empty strings count as no value in the flat layouts.
+    the entity exist. Empty strings count as no value in the flat layouts. Filter on
+    ``has_value``, not on ``value``: it tells the same without analyzing any text.
     """
     readable = T.readable_value("object", "object_kind") if preprocess else F.col("object")
     is_title = F.coalesce(T.is_title_predicate("predicate"), F.lit(False))
     if layout in ("flat", "uri_title"):
         s = statements.where(F.col("subject").isNotNull() & F.col("object").isNotNull())
-        value, is_title = F.when(readable != "", readable), F.lit(False)
+        value, has_value, is_title = readable, readable != "", F.lit(False)
     elif layout == "fielded":
-        s, value = filters.keep_complete(statements), readable
+        s, value, has_value = filters.keep_complete(statements), readable, F.lit(True)
     elif layout in ("literal", "analyzed"):
         if layout == "analyzed":
             s = filters.filter_subject_length(statements)
@@ -70,10 +71,11 @@ def value_rows(statements: DataFrame, layout: str, preprocess: bool = False,
         else:
             s = filters.filter_subject_prefix(statements.where(F.col("subject").isNotNull()), prefix)
             value = F.col("object")
-        value = F.when(F.col("predicate").isNotNull() & (F.col("object_kind") == T.LITERAL), value)
+        has_value = F.col("predicate").isNotNull() & (F.col("object_kind") == T.LITERAL)
     else:
         raise ValueError(f"unknown layout {layout!r}; expected one of {LAYOUTS}")
-    return s.select("subject", "line_id", value.alias("value"), is_title.alias("is_title"))
+    return s.select("subject", "line_id", F.when(has_value, value).alias("value"), is_title.alias("is_title"),
+                    F.coalesce(has_value, F.lit(False)).alias("has_value"))
 
 
 def _with_subject_title(entities: DataFrame, layout: str, preprocess: bool,
@@ -151,5 +153,5 @@ def document_parts(statements: DataFrame, layout: str, preprocess: bool = False,
                                    layout, preprocess, analyzer)
     has_title = F.col("has_title") if layout == "fielded" else F.lit(layout != "flat")
     return (entities.select(F.col("subject").alias("docno"), "subject_title", has_title.alias("has_title")),
-            rows.where(F.col("value").isNotNull())
+            rows.where("has_value")
             .select(F.col("subject").alias("docno"), "line_id", "value", "is_title"))

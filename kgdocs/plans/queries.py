@@ -28,6 +28,7 @@ from kgdocs.operators import live as LV
 from kgdocs.operators import mentions
 from kgdocs.operators import near_duplicates as ND
 from kgdocs.operators import reports as R
+from kgdocs.operators import search
 from kgdocs.operators import sketches as K
 from kgdocs.plans import jobs as J
 from kgdocs.sinks import trec
@@ -422,6 +423,22 @@ def refresh_changed_documents(spark, base_dir):
                                         tables.live_changes(spark, base_dir))
 
 
+# --- search ------------------------------------------------------------------------
+
+def entity_search_run(spark, base_dir):
+    """The ten best entities for each alternative name, the label of a redirect's source."""
+    st, an = triples(spark, base_dir), analyzer(spark, base_dir)
+    sources = L.redirect_edges(st).select(F.col("subject").alias("docno")).distinct()
+    labels = L.first_labels(st).withColumnRenamed("entity", "docno").join(sources, "docno", "left_semi")
+    queries = labels.select(F.col("docno").alias("query"), search.distinct_words(an.analyze("label")).alias("terms"))
+    entities, values = D.document_parts(st, "analyzed", analyzer=an)
+    entities, values = (d.join(sources, "docno", "left_anti") for d in (entities, values))
+    values = values.select("docno", "value", "is_title").checkpoint()
+    lengths = (A.document_lengths(entities.select("docno", F.lit("").alias("subject_title")), values)
+               .select("docno", F.col("content_terms").alias("len")))
+    return search.search(queries, A.entity_term_frequencies(values), lengths)
+
+
 # --- streaming over the feed ------------------------------------------------------
 
 def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:

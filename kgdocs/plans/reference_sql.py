@@ -578,3 +578,28 @@ ORACLES.update({
     "redirect_closure": REDIRECT_CLOSURE,
     "same_as_clusters": SAME_AS_CLUSTERS,
 })
+
+
+# --- search ---------------------------------------------------------------------
+
+# Every document with a word of the query is scored.
+ENTITY_SEARCH_RUN = f"""
+WITH t AS ({TYPED}),
+sources AS (SELECT DISTINCT subject FROM t WHERE subject IS NOT NULL AND object_kind = 'iri'
+            AND predicate = 'http://kb.example/prop/redirectsTo'),
+labels AS (SELECT subject AS query, min(line_id) AS line_id FROM t SEMI JOIN sources USING (subject)
+           WHERE predicate = 'http://schema.example/core#label' AND object_kind = 'literal' GROUP BY subject),
+asked AS (SELECT DISTINCT query, unnest(string_split(text, ' ')) AS term FROM labels JOIN ({ANALYZED_LITERALS}) a USING (line_id)),
+docs AS (SELECT docno, content FROM ({ANALYZED_DOCUMENTS}) d WHERE docno NOT IN (SELECT subject FROM sources)),
+words AS (SELECT docno, term FROM (SELECT docno, unnest(string_split(array_to_string(content, ' '), ' ')) AS term FROM docs) w
+          WHERE term <> ''),
+lengths AS (SELECT d.docno, count(w.term) AS len FROM docs d LEFT JOIN words w USING (docno) GROUP BY d.docno),
+totals AS (SELECT count(*) AS n, avg(len) AS avg_len FROM lengths),
+tf AS (SELECT docno, term, count(*) AS tf FROM words GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+scores AS (SELECT query, docno, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / avg_len))) AS score
+           FROM asked JOIN tf USING (term) JOIN df USING (term) JOIN lengths USING (docno), totals GROUP BY query, docno),
+ranked AS (SELECT query, docno, row_number() OVER (PARTITION BY query ORDER BY round(score, 6) DESC, docno) AS rank, score FROM scores)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+ORACLES["entity_search_run"] = ENTITY_SEARCH_RUN

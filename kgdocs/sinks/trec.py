@@ -52,16 +52,16 @@ def write_trec(docs: DataFrame, root: str, fielded: bool,
                num_files: int | None = None, compression: str | None = None) -> str:
     """Write documents as TREC text files into a new run folder under ``root``.
 
-    Records are hash-partitioned and sorted by ``docno``, so every run produces
-    the same files; the text writer adds the final newline of each record.
-    Returns the run folder; the latest committed run is the current corpus.
+    Documents stay in the partitions that grouping gave them, so they are shuffled
+    once, and are sorted by ``docno`` there. Only ``num_files`` shuffles them again.
+    The text writer adds the final newline of each record. Returns the run folder;
+    the latest committed run is the current corpus.
     """
-    spark = docs.sparkSession
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     body = _body(F.col("title"), F.col("content"), F.col("docno"), fielded)
-    out = (docs.repartition(n, "docno").sortWithinPartitions("docno")
-           .select(body.alias("value")))
-    path = runs.next_run_path(spark, root)
+    if num_files:
+        docs = docs.repartition(num_files, "docno")
+    out = docs.sortWithinPartitions("docno").select(body.alias("value"))
+    path = runs.next_run_path(docs.sparkSession, root)
     w = out.write.mode("errorifexists")
     if compression:
         w = w.option("compression", compression)

@@ -45,3 +45,10 @@ def test_namespace_filter_stays_before_shuffle(spark):
 def test_subject_counts_aggregate_partially(spark):
     text = plan_text(Q.subject_frequencies(spark, data_dir("sf0.001")))
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize("name", ["corpus_vocabulary", "document_lengths", "entity_term_frequencies"])
+def test_index_statistics_do_not_analyze_text_to_filter_it(spark, name):
+    text = getattr(Q, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in text
+    assert not [line for line in text.splitlines() if "Filter" in line and "regexp_extract_all" in line]

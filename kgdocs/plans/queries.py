@@ -30,6 +30,7 @@ from kgdocs.operators import near_duplicates as ND
 from kgdocs.operators import reports as R
 from kgdocs.operators import search
 from kgdocs.operators import sketches as K
+from kgdocs.operators import structure
 from kgdocs.plans import jobs as J
 from kgdocs.sinks import trec
 from kgdocs.sources import statements as S
@@ -423,6 +424,20 @@ def refresh_changed_documents(spark, base_dir):
                                         tables.live_changes(spark, base_dir))
 
 
+# --- structure of the link graph ---------------------------------------------------
+
+def link_structure_groups(spark, base_dir):
+    return structure.structure_groups(triples(spark, base_dir))
+
+
+def link_rules(spark, base_dir):
+    return structure.link_rules(combined_statements(spark, base_dir))
+
+
+def link_cores(spark, base_dir):
+    return structure.link_cores(*L.link_edges(triples(spark, base_dir)))
+
+
 # --- search ------------------------------------------------------------------------
 
 def entity_search_run(spark, base_dir):

@@ -603,3 +603,19 @@ ranked AS (SELECT query, docno, row_number() OVER (PARTITION BY query ORDER BY r
 SELECT * FROM ranked WHERE rank <= 10"""
 
 ORACLES["entity_search_run"] = ENTITY_SEARCH_RUN
+
+# --- structure of the link graph ------------------------------------------------
+
+_BOTH_DUMPS = (f"SELECT subject, predicate, object, object_kind FROM ({TYPED}) a UNION ALL "
+               f"SELECT subject, predicate, object, object_kind FROM ({QUAD_TYPED}) b")
+
+# Every path of two links is listed and looked up.
+LINK_RULES = f"""
+WITH l AS (SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM ({_BOTH_DUMPS}) t
+           WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object_kind = 'iri' AND subject <> object),
+paths AS (SELECT a.s AS x, a.p AS p1, b.p AS p2, b.o AS z FROM l a JOIN l b ON a.o = b.s WHERE a.s <> b.o),
+n AS (SELECT p1, p2, count(*) AS n_paths FROM paths GROUP BY ALL),
+c AS (SELECT p1, p2, l.p AS p3, count(*) AS n_closed FROM paths JOIN l ON l.s = x AND l.o = z GROUP BY ALL)
+SELECT p1, p2, p3, n_paths, n_closed, n_closed / n_paths AS confidence FROM c JOIN n USING (p1, p2)"""
+
+ORACLES["link_rules"] = LINK_RULES

@@ -23,6 +23,7 @@ from kgdocs.operators import documents as D
 from kgdocs.operators import filters
 from kgdocs.operators import frequencies as Fq
 from kgdocs.operators import identity
+from kgdocs.operators import keys
 from kgdocs.operators import links as L
 from kgdocs.operators import live as LV
 from kgdocs.operators import mentions
@@ -438,6 +439,10 @@ def link_cores(spark, base_dir):
     return structure.link_cores(*L.link_edges(triples(spark, base_dir)))
 
 
+def class_keys(spark, base_dir):
+    return keys.class_keys(combined_statements(spark, base_dir))
+
+
 # --- search ------------------------------------------------------------------------
 
 def entity_search_run(spark, base_dir):

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one hold about ``limit`` bytes, or one text."""
     for batch in batches:
-        sizes = [len(x) for x in text_bytes(batch.column(column))]
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for i, n in enumerate(sizes):
             if i > start and held + n > limit:

@@ -17,6 +17,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -51,7 +52,7 @@ def word_encoder(tokenizer_file: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[bytes, bytes] = {}
+    known: dict[bytes, bytes] = {}  # words in the order in which they were learned
 
     def learn(words: list[bytes]) -> None:
         for start in range(0, len(words), 50_000):
@@ -63,7 +64,10 @@ def word_encoder(tokenizer_file: str):
 
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > KEPT_WORDS:
+            # Frequent words come early, so the first half stays.
+            kept = dict(islice(known.items(), KEPT_WORDS // 2))
             known.clear()
+            known.update(kept)
         # Special tokens such as <|endoftext|> are the one place where case counts.
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         new = {w for ws in words for w in ws}.difference(known)

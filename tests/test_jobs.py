@@ -261,3 +261,39 @@ def test_sorted_line_writer_splits_a_hot_entity(spark, scratch):
     recs = trec.render_trec(docs, fielded=True).collect()
     want = "".join(r.trec for r in sorted(recs, key=lambda r: r.docno.encode("utf-8")))
     assert _read_text(res.documents_path) == want
+
+
+def test_canonical_job_writes_one_document_for_all_names(spark, scratch):
+    more = ["<http://ex.org/old> <http://kb.example/prop/redirectsTo> <http://ex.org/r/B> ."]
+    lines = spark.createDataFrame(list(enumerate(DUMP + more, 1)), "line_id bigint, line string")
+    quads = spark.createDataFrame([(1, '<http://ex.org/old> <http://ex.org/p/note> "words" <http://ex.org/g> .')],
+                                  "line_id bigint, line string")
+    res = jobs.canonical_document_job(lines, quads, os.path.join(scratch, "canonical"), num_files=1)
+    assert (res.lines, res.malformed) == (7, 2)
+    text = _read_text(res.documents_path)
+    assert text.count("<DOC>") == 2 and "http://ex.org/old" not in text
+    assert text.endswith("<title>\nBeta\n</title>\n<content>\nBeta\nwords\n</content>\n</TEXT>\n</DOC>\n")
+
+
+def test_document_job_shuffles_once(spark, scratch, monkeypatch):
+    """The written plan groups by subject and is not dealt anew for the files."""
+    plans = []
+    select = type(spark.range(1)).select
+
+    def noted(df, *columns):
+        out = select(df, *columns)
+        if out.columns == ["value"]:
+            plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(type(spark.range(1)), "select", noted)
+    lines = spark.createDataFrame(list(enumerate(DUMP, 1)), "line_id bigint, line string")
+    jobs.document_job(lines, os.path.join(scratch, "docs"), "fielded")
+    assert plans[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_statement_table_prunes_datasets(spark, scratch):
+    jobs.load_statement_table(spark, data_dir("sf0.001"), scratch)
+    some = jobs.read_statement_table(spark, scratch).where("dataset = 'links'")
+    assert "dataset" in some._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert some.count() > 0

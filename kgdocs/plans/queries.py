@@ -21,6 +21,7 @@ from kgdocs.operators import analysis as A
 from kgdocs.operators import classify as C
 from kgdocs.operators import documents as D
 from kgdocs.operators import filters
+from kgdocs.operators import fixed_phrases
 from kgdocs.operators import frequencies as Fq
 from kgdocs.operators import identity
 from kgdocs.operators import keys
@@ -425,6 +426,10 @@ def refresh_changed_documents(spark, base_dir):
                                         tables.live_changes(spark, base_dir))
 
 
+def corpus_phrases(spark, base_dir):
+    return fixed_phrases.fixed_phrases(A.analyzed_literals(triples(spark, base_dir), analyzer(spark, base_dir)))
+
+
 # --- structure of the link graph ---------------------------------------------------
 
 def link_structure_groups(spark, base_dir):

@@ -14,11 +14,14 @@ equal or near, whether or not that one stays.
 An edit leaves the first or the last half of a line alone, so only lines that
 share such a half with another line write out their variants.
 
-More edits still leave ``INTACT`` neighbouring words alone somewhere. Both lines
-mark the word with the least hash in every ``WINDOW`` neighbouring words, so they
-mark the same one there, and a hash of the ``RUN`` words from a mark leads them to
-each other. A line is compared with the earliest line under each of its marks,
-then with others that come before the best one found.
+For lines from ``LONG`` words on, which may be several edits apart, the variants
+would be too many. An edit changes at most ``RUN`` of the runs of ``RUN`` words in a
+line. So if all lines order their runs alike, two lines at most ``k`` edits apart
+have one in common among the first ``RUN * k + 1`` of each. These runs are the keys.
+The order is that of hashes, but runs found in very many lines come last, so that
+lines which share only an opening or a notice do not meet. A line is compared with
+the earliest line under each of its keys, then with others that come before the
+best one found.
 
 Everything is DataFrame work. For one edit, a group of equal keys is reduced to
 its earliest line by partial aggregation and never expanded into pairs.
@@ -30,18 +33,22 @@ rows that share an id and hold the same line in the same place are one line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgdocs.config import ensure_checkpoint_dir
 from kgdocs.llm.common import stored
 
 MIN_WORDS = 5
-WINDOW = 7
-RUN = 5
-INTACT = WINDOW + RUN - 1
+#: Long lines may differ in one edit less than they have such parts.
+WORDS_AN_EDIT = 12
 #: Lines from this many words on may be two edits apart.
-LONG = 3 * (INTACT + 1) - 1
+LONG = 3 * WORDS_AN_EDIT - 1
+RUN = 3
+#: One document in so many is read to learn which runs are common. This moves work
+#: from common keys to rare ones and never changes a result.
+SAMPLED = 32
+COMMON_RUNS = 5000
 
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Sums of hashes are kept below this prime, so they never overflow.
@@ -65,25 +72,49 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"), "line"))
 
 
+def _runs() -> str:
+    """SQL for the hashes of a line's runs of ``RUN`` words, each once."""
+    words = ", ".join(["w", *[f"get(words, i + {k})" for k in range(1, RUN)]])
+    return (f"transform(array(split(line, ' ')), words -> array_distinct(slice(transform(words, (w, i) -> "
+            f"shiftrightunsigned(xxhash64({words}), 2)), 1, size(words) - {RUN - 1})))[0]")
+
+
+def _common_runs(docs: DataFrame) -> list[int]:
+    """Runs that many different long lines of a sample hold, the commonest first."""
+    some = _lines(docs.where(F.xxhash64("doc_id") % SAMPLED == 0)).where(_n_words() >= LONG)
+    found = (some.select("line").distinct().select(F.explode(F.expr(_runs())).alias("run"))
+             .groupBy("run").count().where("count >= 8").orderBy(F.desc("count"), "run").limit(COMMON_RUNS))
+    return [r.run for r in found.collect()]
+
+
+def _n_words() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """``(a, b, at, n, h0 .. h3)``: each different line, its earliest place, how often it
-    is there, and the hashes of its halves (null below ``MIN_WORDS`` words).
+    """``(a, b, at, n, size, keys, h0 .. h3)``: each different line, its earliest place, how
+    often it is there, its number of words, the keys of a long line, and the hashes of a
+    shorter one's halves (null below ``MIN_WORDS`` words).
 
     A half is as many words, from either end, as the largest power of two that fits
     in twice; h2 and h3 take half as many where the number of words is a power of
     two, which is what a line with one word less has.
     """
-    lines = _lines(docs).withColumn(
-        "words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    long_line = F.col("words") >= MIN_WORDS
+    lines = _lines(docs).withColumn("words", _n_words())
+    halved = F.col("words").between(MIN_WORDS, LONG)
     size = F.expr("shiftleft(1, length(bin(words)) - 2)")
     run = lambda h, k: F.xxhash64(F.lit(k), h, F.call_function("substring_index", F.col("line"), F.lit(" "), h))
-    small = long_line & (F.col("words").bitwiseAND(F.col("words") - 1) == 0)
-    halves = [F.when(long_line, run(size, 0)), F.when(long_line, run(-size, 1)),
+    small = halved & (F.col("words").bitwiseAND(F.col("words") - 1) == 0)
+    halves = [F.when(halved, run(size, 0)), F.when(halved, run(-size, 1)),
               F.when(small, run(F.shiftright(size, 1), 0)), F.when(small, run(-F.shiftright(size, 1), 1))]
-    found = lines.select("a", "b", "at", *[h.alias(f"h{k}") for k, h in enumerate(halves)])
-    return found.groupBy("a", "b").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"),
-                                       *[F.min(f"h{k}").alias(f"h{k}") for k in range(4)])
+    common = ", ".join(map(str, _common_runs(docs))) or "null"
+    ranked = F.expr(f"transform({_runs()}, r -> if(r in ({common}), r + {1 << 62}L, r))")
+    keys = F.when(F.col("words") >= LONG, F.slice(
+        F.sort_array(ranked), F.lit(1), RUN * _edits(F.col("words"), F.col("words")) + 1))
+    found = lines.select("a", "b", "at", "words", keys.alias("keys"), *[h.alias(f"h{k}") for k, h in enumerate(halves)])
+    return found.groupBy("a", "b").agg(
+        F.min("at").alias("at"), F.count(F.lit(1)).alias("n"), F.min("words").alias("size"),
+        F.any_value("keys").alias("keys"), *[F.min(f"h{k}").alias(f"h{k}") for k in range(4)])
 
 
 def _with(value: Column, body) -> Column:
@@ -148,74 +179,67 @@ def _fetched(docs: DataFrame, places: DataFrame) -> DataFrame:
         .where(F.array_contains("_a", F.col("a"))).drop("_a"))
 
 
-def _marks(docs: DataFrame) -> DataFrame:
-    """``(a, key, place)``: the marked words of each long line."""
-    lines = (_lines(docs).select("a", F.split("line", " ").alias("words")).where(F.size("words") >= LONG)
-             # Above the place of a word its hash, so that the least number tells the place.
-             .withColumn("ranks", F.transform("words", lambda w, i: F.shiftleft(
-                 F.shiftrightunsigned(F.xxhash64(w), 33), 32) + i)))
-    least = lambda start: F.least(*[F.get("ranks", start + k) for k in range(WINDOW)])
-    start = F.col("start")
-    marked = (lines.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - INTACT)).alias("start"))
-              .where((start == 0) | (least(start) != least(start - 1)))
-              .withColumn("place", least(start).bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
-    return marked.select("a", F.xxhash64(*[F.get("words", F.col("place") + k) for k in range(RUN)]).alias("key"), "place")
-
-
 def _edits(size: Column, other: Column) -> Column:
     """How many edits two long lines may be apart."""
-    return F.floor((F.least(size, other) + 1) / (INTACT + 1)).cast("int") - 1
+    return F.floor((F.least(size, other) + 1) / WORDS_AN_EDIT).cast("int") - 1
+
 
+def _meetings(distinct: DataFrame) -> DataFrame:
+    """``(key, l, first)``: long lines under each key that several share, with the earliest."""
+    rows = distinct.where("keys is not null").select(
+        F.explode("keys").alias("key"), F.struct("at", "a", "size").alias("l"))
+    order = Window.partitionBy("key").orderBy("l")
+    return stored(rows.select("key", "l", F.first("l").over(order).alias("first"), F.lead("l.a").over(order).alias("next"))
+                  .where("next is not null or first.a != l.a").drop("next"))
 
-def _near_long_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+
+def _near_long_lines(lines: DataFrame, rows: DataFrame) -> DataFrame:
     """``(a, b, near)``: long lines with an earlier line a few edits away, and where that is."""
-    marks = stored(_marks(docs))
-    shared = marks.groupBy("key").agg(F.min("a").alias("x"), F.max("a").alias("y")).where("x != y").select("key")
-    marks = marks.join(shared, "key", "left_semi").distinct().checkpoint()
-    lines = _fetched(docs, distinct.join(marks.select("a").distinct(), "a", "left_semi").select("a", "at"))
-    # Each word as one character of four bytes, three of them from its hash. Equal
-    # hashes can only hide an edit, so two seeds have to agree.
-    code = lambda seed: F.unhex(F.array_join(F.transform("words", lambda w: F.concat(
-        F.lit("F0"), F.right(F.lpad(F.hex(F.xxhash64(F.lit(seed), w)), 16, "0"), F.lit(6)))), ""))
-    codes = lines.select("a", "at", F.size("words").alias("size"), code(1).alias("c1"), code(2).alias("c2")).checkpoint()
-    rows = marks.join(codes.select("a", "at", "size"), "a").select(
-        "key", F.struct("at", "a", "place", "size").alias("l")).checkpoint()
+    # Each word as one character beyond U+FFFF, taken from its hash. Equal hashes can
+    # only hide an edit, so two seeds have to agree.
+    code = lambda seed: F.decode(F.unhex(F.array_join(F.transform("words", lambda w: _with(
+        F.xxhash64(F.lit(seed), w), lambda h: F.hex(
+            F.lit(0xD800DC00) + F.shiftleft(h.bitwiseAND(F.lit(1023)), 16)
+            + F.shiftrightunsigned(h, 54)))), "")), "UTF-16BE")
+    codes = stored(lines.where(F.size("words") >= LONG).select(
+        "a", "b", "at", F.size("words").alias("size"), code(1).alias("c1"), code(2).alias("c2")))
 
     def may_be_near(x: str, y: str) -> Column:
-        """Whether the edits suffice for the words before and behind the mark."""
-        before = F.col(f"{x}.place") - F.col(f"{y}.place")
-        behind = F.col(f"{x}.size") - F.col(f"{y}.size") - before
-        return (F.col(f"{x}.at") < F.col(f"{y}.at")) & (
-            F.abs(before) + F.abs(behind) <= _edits(F.col(f"{x}.size"), F.col(f"{y}.size")))
+        sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+        return (F.col(f"{x}.at") < F.col(f"{y}.at")) & (F.abs(sizes[0] - sizes[1]) <= _edits(*sizes))
 
     def near(pairs: DataFrame) -> DataFrame:
         """``(a, near)`` from pairs of lines ``(x, y)``, x being the earlier one."""
         side = lambda name: codes.select(F.col("a").alias(name), F.struct("at", "size", "c1", "c2").alias(f"{name}_"))
         most = _edits(F.col("x_.size"), F.col("y_.size"))
         # -1 where there are more edits than that.
-        apart = lambda c: F.call_function("levenshtein", F.col(f"x_.{c}").cast("string"),
-                                          F.col(f"y_.{c}").cast("string"), most)
+        apart = lambda c: F.call_function("levenshtein", F.col(f"x_.{c}"), F.col(f"y_.{c}"), most)
         return (pairs.distinct().join(side("x"), "x").join(side("y"), "y")
                 .where((apart("c1") >= 0) & (apart("c2") >= 0))
                 .groupBy(F.col("y").alias("a")).agg(F.min("x_.at").alias("near")))
 
-    first = rows.groupBy("key").agg(F.min("l").alias("f"))
-    known = near(rows.join(first, "key").where(may_be_near("f", "l"))
-                 .select(F.col("f.a").alias("x"), F.col("l.a").alias("y"))).checkpoint()
-    open_rows = rows.join(known.withColumnRenamed("a", "y"), F.col("l.a") == F.col("y"), "left").select("key", "l", "near")
-    others = (rows.select("key", F.col("l").alias("e")).join(open_rows, "key")
+    known = near(rows.where(may_be_near("first", "l"))
+                 .select(F.col("first.a").alias("x"), F.col("l.a").alias("y"))).checkpoint()
+    # Only keys with a line before the best one found can lead to a better one.
+    still_open = (rows.join(known.withColumnRenamed("a", "y"), F.col("l.a") == F.col("y"), "left")
+                  .where("first.at < l.at and (near is null or first.at < near)").select("key", "l", "near"))
+    others = (rows.where("first.a != l.a").select("key", F.col("l").alias("e")).join(still_open, "key")
               .where(may_be_near("e", "l") & (F.col("near").isNull() | (F.col("e.at") < F.col("near"))))
               .select(F.col("e.a").alias("x"), F.col("l.a").alias("y")))
     found = known.unionByName(near(others)).groupBy("a").agg(F.min("near").alias("near"))
-    return found.join(lines.select("a", "b"), "a").select("a", "b", "near")
+    return found.join(codes.select("a", "b"), "a").select("a", "b", "near")
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``(a, b, near)``: lines with an earlier line one word away, and where that is."""
+def _half_sharers(distinct: DataFrame) -> DataFrame:
+    """``(a, at)`` of the shorter lines that have a half in common with another line."""
     half = F.explode(F.array_compact(F.array("h0", "h1", "h2", "h3"))).alias("half")
     shared = distinct.select(half).groupBy("half").count().where("count > 1").select("half")
-    places = distinct.select("a", "at", half).join(shared, "half", "left_semi")
-    lines = _fetched(docs, places)
+    return distinct.select("a", "at", half).join(shared, "half", "left_semi").select("a", "at")
+
+
+def _near_lines(lines: DataFrame) -> DataFrame:
+    """``(a, b, near)``: lines with an earlier line one word away, and where that is."""
+    lines = lines.where(F.size("words") <= LONG)
     variants = _variants(lines)
     met = variants.groupBy("key").count().where("count > 1").select("key")
     # The words that a variant leaves, as a digest: equal keys alone prove nothing.
@@ -242,7 +266,9 @@ def _repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     distinct = stored(_distinct_lines(docs))
     equal = distinct.where("n > 1").select("a", "b", F.col("at").alias("first"))
-    near = (_near_lines(docs, distinct).unionByName(_near_long_lines(docs, distinct))
+    meetings = _meetings(distinct)
+    lines = _fetched(docs, _half_sharers(distinct).unionByName(meetings.select("l.a", "l.at")))
+    near = (_near_lines(lines).unionByName(_near_long_lines(lines, meetings))
             .groupBy("a", "b").agg(F.min("near").alias("near")))
     known = equal.join(near, ["a", "b"], "full").checkpoint()
     lines = _lines(docs).drop("line")

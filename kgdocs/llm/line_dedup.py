@@ -19,7 +19,9 @@ would be too many. An edit changes at most ``RUN`` of the runs of ``RUN`` words
 line. So if all lines order their runs alike, two lines at most ``k`` edits apart
 have one in common among the first ``RUN * k + 1`` of each. These runs are the keys.
 The order is that of hashes, but runs found in very many lines come last, so that
-lines which share only an opening or a notice do not meet. A line is compared with
+lines which share only an opening or a notice do not meet. Lines that meet also need
+similar parity bits: each word flips one of 64 bits, so an edit changes two at most.
+What is left is compared by its words, read once from the documents: a line with
 the earliest line under each of its keys, then with others that come before the
 best one found.
 
@@ -44,7 +46,7 @@ MIN_WORDS = 5
 WORDS_AN_EDIT = 12
 #: Lines from this many words on may be two edits apart.
 LONG = 3 * WORDS_AN_EDIT - 1
-RUN = 3
+RUN = 4
 #: One document in so many is read to learn which runs are common. This moves work
 #: from common keys to rare ones and never changes a result.
 SAMPLED = 32
@@ -72,17 +74,20 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"), "line"))
 
 
-def _runs() -> str:
-    """SQL for the hashes of a line's runs of ``RUN`` words, each once."""
-    words = ", ".join(["w", *[f"get(words, i + {k})" for k in range(1, RUN)]])
-    return (f"transform(array(split(line, ' ')), words -> array_distinct(slice(transform(words, (w, i) -> "
-            f"shiftrightunsigned(xxhash64({words}), 2)), 1, size(words) - {RUN - 1})))[0]")
+def _digest() -> Column:
+    """Of a line's words: ``runs``, the hashes of its runs of ``RUN`` words, each once,
+    and ``parity``, 64 bits of which each word flips one."""
+    run = ", ".join(["w", *[f"get(words, i + {k})" for k in range(1, RUN)]])
+    return F.expr(f"""transform(array(split(line, ' ')), words -> struct(
+        array_distinct(slice(transform(words, (w, i) -> shiftrightunsigned(xxhash64({run}), 2)),
+                             1, size(words) - {RUN - 1})) as runs,
+        aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(xxhash64(w) & 63 as int))) as parity))[0]""")
 
 
 def _common_runs(docs: DataFrame) -> list[int]:
     """Runs that many different long lines of a sample hold, the commonest first."""
     some = _lines(docs.where(F.xxhash64("doc_id") % SAMPLED == 0)).where(_n_words() >= LONG)
-    found = (some.select("line").distinct().select(F.explode(F.expr(_runs())).alias("run"))
+    found = (some.select("line").distinct().select(F.explode(_digest()["runs"]).alias("run"))
              .groupBy("run").count().where("count >= 8").orderBy(F.desc("count"), "run").limit(COMMON_RUNS))
     return [r.run for r in found.collect()]
 
@@ -92,15 +97,16 @@ def _n_words() -> Column:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """``(a, b, at, n, size, keys, h0 .. h3)``: each different line, its earliest place, how
-    often it is there, its number of words, the keys of a long line, and the hashes of a
-    shorter one's halves (null below ``MIN_WORDS`` words).
+    """``(a, b, at, n, size, keys, parity, h0 .. h3)``: each different line, its earliest place,
+    how often it is there, its number of words, the keys and parity bits of a long line, and
+    the hashes of a shorter one's halves (null below ``MIN_WORDS`` words).
 
     A half is as many words, from either end, as the largest power of two that fits
     in twice; h2 and h3 take half as many where the number of words is a power of
     two, which is what a line with one word less has.
     """
-    lines = _lines(docs).withColumn("words", _n_words())
+    lines = (_lines(docs).withColumn("words", _n_words())
+             .withColumn("digest", F.when(F.col("words") >= LONG, _digest())))
     halved = F.col("words").between(MIN_WORDS, LONG)
     size = F.expr("shiftleft(1, length(bin(words)) - 2)")
     run = lambda h, k: F.xxhash64(F.lit(k), h, F.call_function("substring_index", F.col("line"), F.lit(" "), h))
@@ -108,13 +114,14 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     halves = [F.when(halved, run(size, 0)), F.when(halved, run(-size, 1)),
               F.when(small, run(F.shiftright(size, 1), 0)), F.when(small, run(-F.shiftright(size, 1), 1))]
     common = ", ".join(map(str, _common_runs(docs))) or "null"
-    ranked = F.expr(f"transform({_runs()}, r -> if(r in ({common}), r + {1 << 62}L, r))")
-    keys = F.when(F.col("words") >= LONG, F.slice(
-        F.sort_array(ranked), F.lit(1), RUN * _edits(F.col("words"), F.col("words")) + 1))
-    found = lines.select("a", "b", "at", "words", keys.alias("keys"), *[h.alias(f"h{k}") for k, h in enumerate(halves)])
+    ranked = F.expr(f"transform(digest.runs, r -> if(r in ({common}), r + {1 << 62}L, r))")
+    keys = F.slice(F.sort_array(ranked), F.lit(1), F.greatest(
+        F.lit(0), RUN * _edits(F.col("words"), F.col("words")) + 1))
+    found = lines.select("a", "b", "at", "words", keys.alias("keys"), "digest.parity", *[h.alias(f"h{k}") for k, h in enumerate(halves)])
     return found.groupBy("a", "b").agg(
         F.min("at").alias("at"), F.count(F.lit(1)).alias("n"), F.min("words").alias("size"),
-        F.any_value("keys").alias("keys"), *[F.min(f"h{k}").alias(f"h{k}") for k in range(4)])
+        F.any_value("keys").alias("keys"), F.min("parity").alias("parity"),
+        *[F.min(f"h{k}").alias(f"h{k}") for k in range(4)])
 
 
 def _with(value: Column, body) -> Column:
@@ -184,13 +191,27 @@ def _edits(size: Column, other: Column) -> Column:
     return F.floor((F.least(size, other) + 1) / WORDS_AN_EDIT).cast("int") - 1
 
 
+def _may_be_near(x: str, y: str) -> Column:
+    """Whether the sizes and parity bits of two lines allow that they are near."""
+    size, other = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return ((F.abs(size - other) <= _edits(size, other))
+            & (F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity"))) <= 2 * _edits(size, other)))
+
+
 def _meetings(distinct: DataFrame) -> DataFrame:
-    """``(key, l, first)``: long lines under each key that several share, with the earliest."""
-    rows = distinct.where("keys is not null").select(
-        F.explode("keys").alias("key"), F.struct("at", "a", "size").alias("l"))
-    order = Window.partitionBy("key").orderBy("l")
-    return stored(rows.select("key", "l", F.first("l").over(order).alias("first"), F.lead("l.a").over(order).alias("next"))
-                  .where("next is not null or first.a != l.a").drop("next"))
+    """``(key, l, first)``: long lines that may be near another one under the same key,
+    and the earliest of them."""
+    long_lines = distinct.where("keys is not null")
+    order = Window.partitionBy("key").orderBy("a")
+    shared = stored(long_lines.select("a", F.explode("keys").alias("key"))
+                    .select("key", "a", F.lag("a").over(order).alias("last"), F.lead("a").over(order).alias("next"))
+                    .where("last is not null or next is not null").select("key", "a"))
+    rows = stored(shared.join(long_lines.select("a", F.struct("at", "a", "size", "parity").alias("l")), "a")
+                  .select("key", "l"))
+    other = rows.select(F.col("key").alias("k"), F.col("l").alias("o"))
+    some = rows.join(other, (F.col("key") == F.col("k")) & (F.col("l.a") != F.col("o.a")) & _may_be_near("l", "o"),
+                     "left_semi")
+    return stored(some.withColumn("first", F.first("l").over(Window.partitionBy("key").orderBy("l"))))
 
 
 def _near_long_lines(lines: DataFrame, rows: DataFrame) -> DataFrame:
@@ -204,10 +225,6 @@ def _near_long_lines(lines: DataFrame, rows: DataFrame) -> DataFrame:
     codes = stored(lines.where(F.size("words") >= LONG).select(
         "a", "b", "at", F.size("words").alias("size"), code(1).alias("c1"), code(2).alias("c2")))
 
-    def may_be_near(x: str, y: str) -> Column:
-        sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
-        return (F.col(f"{x}.at") < F.col(f"{y}.at")) & (F.abs(sizes[0] - sizes[1]) <= _edits(*sizes))
-
     def near(pairs: DataFrame) -> DataFrame:
         """``(a, near)`` from pairs of lines ``(x, y)``, x being the earlier one."""
         side = lambda name: codes.select(F.col("a").alias(name), F.struct("at", "size", "c1", "c2").alias(f"{name}_"))
@@ -218,13 +235,13 @@ def _near_long_lines(lines: DataFrame, rows: DataFrame) -> DataFrame:
                 .where((apart("c1") >= 0) & (apart("c2") >= 0))
                 .groupBy(F.col("y").alias("a")).agg(F.min("x_.at").alias("near")))
 
-    known = near(rows.where(may_be_near("first", "l"))
+    known = near(rows.where((F.col("first.at") < F.col("l.at")) & _may_be_near("first", "l"))
                  .select(F.col("first.a").alias("x"), F.col("l.a").alias("y"))).checkpoint()
     # Only keys with a line before the best one found can lead to a better one.
     still_open = (rows.join(known.withColumnRenamed("a", "y"), F.col("l.a") == F.col("y"), "left")
                   .where("first.at < l.at and (near is null or first.at < near)").select("key", "l", "near"))
     others = (rows.where("first.a != l.a").select("key", F.col("l").alias("e")).join(still_open, "key")
-              .where(may_be_near("e", "l") & (F.col("near").isNull() | (F.col("e.at") < F.col("near"))))
+              .where((F.col("e.at") < F.col("l.at")) & _may_be_near("e", "l") & (F.col("near").isNull() | (F.col("e.at") < F.col("near"))))
               .select(F.col("e.a").alias("x"), F.col("l.a").alias("y")))
     found = known.unionByName(near(others)).groupBy("a").agg(F.min("near").alias("near"))
     return found.join(codes.select("a", "b"), "a").select("a", "b", "near")

@@ -100,6 +100,15 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert {tuple(r)[:4] for r in found} == want and 20 < len(want) < 90
 
 
+def test_lines_with_a_common_opening_do_not_meet(spark):
+    rng = random.Random(4)
+    opening = [f"notice{i}" for i in range(14)]
+    docs = documents(spark, [" ".join(opening + [f"w{rng.randrange(10 ** 6)}" for _ in range(30)]) for _ in range(3000)])
+    assert len(line_dedup._common_runs(docs)) == 14 - line_dedup.RUN + 1
+    distinct = line_dedup._distinct_lines(docs)
+    assert distinct.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").count() == 0
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     texts = [" ".join(["w"] * rng.randrange(1, 60)) for _ in range(900)] + ODD

@@ -1,126 +1,178 @@
 """Quality score of a text: pooled random-indexing word vectors and a small network.
 
-Words are reduced to terms: short words stand for themselves in lower case,
-others for their shape (capitals, small letters, digits, signs), and a word that
-repeats the one before it for that fact. Random indexing gives every term a
-sparse random vector and describes a term by the sum of the vectors found within
-two words of it, over all documents. A document is the mean of its terms'
-descriptions and the logarithm of its length. A network with two layers learns
-the labels from a bounded sample, and a temperature fitted on rows left out of
-its training turns its output into probabilities.
-
-A null or empty text is the document without terms and gets a score like any
+Random indexing gives every word, in lower case, a sparse random vector drawn from its
+hash, and describes a word by the sum of the vectors found within two words of it,
+over all documents. What all words have in common is taken off these context vectors.
+They are kept in a table of ``SLOTS`` rows, so that the model has one size for any
+number of words; where words share a row, the more frequent one shapes it.
+
+A document is the mean of its words' context vectors, frequent words counting less,
+and beside it the shares of word shapes (which kinds of characters a word has), the share of
+words that repeat the one before, and the logarithm of its length. A network with two
+layers learns the labels from a bounded sample, and a temperature fitted on rows left
+out of its training turns its output into probabilities.
+
+A null or empty text is the document without words and gets a score like any
 other. Without labels of both kinds every score is the share of label 1, or 0.5.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgdocs.llm.common import text_bytes
+from kgdocs.llm.common import slices, text_bytes
 from kgdocs.llm.language_id import best_temperature
 
-TERMS = 2048
+SLOTS = 1 << 17
 SIZE = 64
 HIDDEN = 32
 #: Labelled documents that the network is trained on.
 TRAINING_ROWS = 10_000
-KEPT_WORDS = 500_000
-_AGAIN = 0  # the term of a repeated word
-
-# Runs of capitals, of other letters, of digits and of one sign, in this order.
-_SHAPES = [(regex.compile(pattern, regex.V1), shape) for pattern, shape in (
-    (r"\p{Lu}+", "A"), (r"[[\p{L}\p{M}]--\p{Lu}]+", "a"), (r"\p{N}+", "0"), (r"([^\p{L}\p{N}])\1+", r"\1\1"))]
-
-
-def term(word: bytes) -> int:
-    """Number of a word's term, from 1 to ``TERMS - 1``."""
-    text = word.decode("utf-8", "replace")
-    if len(text) > 3 or not text.isalpha():
-        for pattern, shape in _SHAPES:
-            text = pattern.sub(shape, text)
-    else:
-        text = "=" + text.lower()
-    return 1 + zlib.crc32(text.encode()) % (TERMS - 1)
-
-
-def term_reader():
-    """Function from a text (bytes) to its terms; keeps the words it has seen."""
-    known: dict[bytes, int] = {}
-    terms: list[int] = []
-
-    def read(text: bytes) -> np.ndarray:
-        if len(known) > KEPT_WORDS:
-            known.clear()
-            terms.clear()
-        words = text.split()
-        for w in set(words).difference(known):
-            known[w] = len(terms)
-            terms.append(term(w))
-        x = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        out = np.fromiter((terms[i] for i in x.tolist()), np.int64, len(x))
-        out[1:][x[1:] == x[:-1]] = _AGAIN
-        return out
+#: A word this frequent counts half in the mean of a document.
+HALF_WEIGHT = 1e-3
 
-    return read
+_BLOCK = 32  # rows of the table that travel together
+_ENTRIES = 4  # entries of 1 or -1 in an index vector
+_STEP = 1 << 20  # bytes hashed at a time
 
+# Kinds of characters as bits: capital, small letter, digit, sign, beyond ASCII. The bit
+# after them marks a sign that repeats the one before it.
+_BYTES = np.arange(256, dtype=np.uint8)
+_SPACE = np.isin(_BYTES, list(b" \t\n\x0b\x0c\r"))
+_UPPER, _SIGN, _RUN = 1, 8, 32
+_KIND = np.array([0 if _SPACE[b] else 16 if b > 127 else 4 if chr(b).isdigit() else _UPPER if chr(b).isupper()
+                  else 2 if chr(b).islower() else _SIGN for b in range(256)], np.uint8)
+_SHAPES = 64
+_LOWER = (_BYTES + np.where(_KIND == _UPPER, 32, 0)).astype(np.uint64) + np.uint64(1)
+WIDTH = SIZE + _SHAPES + 2
+
+_BASE = 0x9E3779B97F4A7C15
 
-def random_vectors() -> np.ndarray:
-    """The index vector of each term: four entries of 1 or -1."""
-    rng, out = np.random.default_rng(1), np.zeros((TERMS, SIZE))
-    for row in out:
-        row[rng.choice(SIZE, 4, replace=False)] = rng.choice([-1.0, 1.0], 4)
-    return out
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
 
-def term_vectors(docs: DataFrame, window: int = 2) -> np.ndarray:
-    """Context vector of each term, of length one, from all texts. A task counts which
-    terms stand near each other in its texts and returns one vector for each term."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, near = term_reader(), np.zeros(TERMS * TERMS, np.int64)
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word ``data[start:end]`` in lower case.
+
+    Running sums of bytes times powers of a base give the polynomial of every word
+    at once; dividing by the power at its start makes it independent of the place.
+    """
+    out, i = np.empty(len(starts), np.uint64), 0
+    up = down = np.empty(0, np.uint64)
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + _STEP, "right")))
+        piece = _LOWER[data[starts[i]:ends[j - 1]]]
+        if len(piece) > len(up):
+            up, down = (_powers(b, len(piece)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(piece * up[:len(piece)])])
+        s, e = starts[i:j] - starts[i], ends[i:j] - starts[i]
+        out[i:j] = (sums[e] - sums[s]) * down[s]
+        i = j
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
+
+
+def read_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all words in order: the number of its text, its hash and its shape."""
+    data = np.frombuffer(b"\n".join([*texts, b""]) or b"\n", np.uint8)
+    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+    kinds = _KIND[data]
+    kinds[1:][(data[1:] == data[:-1]) & (kinds[1:] == _SIGN)] |= _RUN
+    last = np.cumsum([len(t) + 1 for t in texts])
+    return (np.searchsorted(last, starts, "right"), word_hashes(data, starts, ends),
+            np.bitwise_or.reduceat(kinds, edges)[::2])
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(SLOTS)).astype(np.int64)
+
+
+def add_contexts(table: np.ndarray, text: np.ndarray, hashes: np.ndarray, window: int) -> None:
+    """Add to each word's row the index vectors of the words near it, and their number."""
+    flat, width = table.reshape(-1), table.shape[1]
+    row = _slot(hashes) * width
+    entries = []
+    for k in range(_ENTRIES):
+        bits = (hashes >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
+        entries.append(((bits >> 1) % SIZE, (1 - 2 * (bits & 1)).astype(table.dtype)))
+    for k in range(1, window + 1):
+        left = np.flatnonzero(text[k:] == text[:-k])
+        for word, near in ((left, left + k), (left + k, left)):
+            at = row[word]
+            np.add.at(flat, at + SIZE, table.dtype.type(1))
+            for place, sign in entries:
+                np.add.at(flat, at + place[near], sign[near])
+
+
+def word_vectors(docs: DataFrame, window: int = 2) -> np.ndarray:
+    """Weighted context vector of each slot, from all texts.
+
+    A task adds up its texts in a table of its own. The tables meet in blocks of rows, which
+    Spark spreads over tasks that read them one after the other.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((SLOTS, SIZE + 1), np.int32)
+        for batch in slices(batches):
+            text, hashes, _ = read_words(text_bytes(batch.column("text")))
+            add_contexts(table, text, hashes, window)
+        blocks = table.reshape(-1, _BLOCK * (SIZE + 1))
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
+                                         ["block", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
-            pairs, held = [], 0
-            for text in text_bytes(batch.column("text")):
-                x = read(text)
-                for k in range(1, window + 1):
-                    pairs.append(x[:-k] * TERMS + x[k:])
-                    held += len(pairs[-1])
-                if held > 1 << 22:
-                    near += np.bincount(np.concatenate(pairs), minlength=TERMS * TERMS)
-                    pairs, held = [], 0
-            if pairs:
-                near += np.bincount(np.concatenate(pairs), minlength=TERMS * TERMS)
-        near = near.reshape(TERMS, TERMS).astype(float)
-        sums = (near + near.T) @ random_vectors()
-        at, size = np.nonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(at * SIZE + size), pa.array(sums[at, size])], ["at", "x"])
-
-    found = (docs.select("text").mapInArrow(run, "at long, x double")
-             .groupBy("at").agg(F.sum("x").alias("x")).toPandas())
-    out = np.zeros(TERMS * SIZE)
-    out[found["at"]] = found["x"]
-    out = out.reshape(TERMS, SIZE)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
-
-
-def pooled(texts: list[bytes], vectors: np.ndarray, read) -> np.ndarray:
-    """A row of ``SIZE + 1`` numbers for each text."""
-    out = np.zeros((len(texts), SIZE + 1))
-    for row, text in zip(out, texts):
-        x = read(text)
-        if len(x):
-            row[:SIZE] = np.bincount(x, minlength=TERMS) @ vectors / len(x)
-            row[SIZE] = np.log1p(len(x))
+            for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums").to_pylist()):
+                total[block] = total.get(block, 0) + np.frombuffer(sums, np.int32).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int64()), pa.array([x.astype(np.float32).tobytes() for x in total.values()], pa.binary())],
+            ["block", "sums"])
+
+    kind = "block long, sums binary"
+    found = docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).toPandas()
+    table = np.zeros((SLOTS // _BLOCK, _BLOCK * (SIZE + 1)), np.float32)
+    for block, sums in zip(found["block"], found["sums"]):
+        table[block] = np.frombuffer(sums, np.float32)
+    table = table.reshape(SLOTS, SIZE + 1)
+    share = table[:, SIZE:] / max(table[:, SIZE].sum(dtype=float), 1)
+    vectors = table[:, :SIZE] - share * table[:, :SIZE].sum(axis=0, dtype=float)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    return (vectors * (HALF_WEIGHT / (HALF_WEIGHT + share))).astype(np.float32)
+
+
+def features(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
+    """A row of ``WIDTH`` numbers for each text."""
+    out = np.zeros((len(texts), WIDTH))
+    text, hashes, shape = read_words(texts)
+    if not len(text):
+        return out
+    slot = _slot(hashes)
+    for i in range(0, len(text), 1 << 15):
+        part = text[i:i + (1 << 15)]
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        out[part[first], :SIZE] += np.add.reduceat(vectors[slot[i:i + (1 << 15)]], first)
+    kinds = _SHAPES + 1
+    kind = shape.astype(np.int64)
+    kind[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])] = _SHAPES
+    out[:, SIZE:SIZE + kinds] = np.bincount(text * kinds + kind, minlength=len(texts) * kinds).reshape(-1, kinds)
+    n = np.bincount(text, minlength=len(texts))
+    out[:, :-1] /= np.maximum(n, 1)[:, None]
+    out[:, -1] = np.log1p(n)
     return out
 
 
@@ -132,9 +184,13 @@ class QualityModel:
     scale: np.ndarray
     temperature: float = 1.0
 
+    def standard(self, x: np.ndarray) -> np.ndarray:
+        """Features in their standard deviations, so bounded that none rules alone."""
+        return np.clip((x - self.shift) / self.scale, -5, 5)
+
     def logits(self, x: np.ndarray) -> np.ndarray:
         a, b, c, d = self.layers
-        return np.tanh((x - self.shift) / self.scale @ a + b) @ c + d
+        return np.tanh(self.standard(x) @ a + b) @ c + d
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.logits(x) / self.temperature, -500, 500)))
@@ -166,34 +222,34 @@ def fit_network(x: np.ndarray, y: np.ndarray, epochs: int = 60, rate: float = 0.
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn ``labels (doc_id, quality)`` of the documents ``(doc_id, text)``.
 
-    Term vectors come from all documents. ``rows`` bounds, by a hash of
+    Word vectors come from all documents. ``rows`` bounds, by a hash of
     ``doc_id``, the labelled documents for the network.
     """
-    vectors = term_vectors(docs)
+    vectors = word_vectors(docs)
     labels = labels.select("doc_id", "quality").where("quality in (0, 1) and doc_id is not null")
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read = term_reader()
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            x = pooled([(t or "").encode() for t in b["text"]], vectors, read)
+            x = features([(t or "").encode() for t in b["text"]], vectors)
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "x": list(x)})
 
     # The chosen labels are at most ``rows`` rows of two numbers.
     kind = docs.schema["doc_id"].dataType.simpleString()
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("doc_id", "quality", "text")
-              .mapInPandas(features, f"doc_id {kind}, quality int, x array<double>")
+              .mapInPandas(run, f"doc_id {kind}, quality int, x array<double>")
               .toPandas().sort_values(["doc_id", "quality"], kind="stable"))
     y = sample["quality"].to_numpy(float)
     if len(set(y)) < 2:
         share = np.clip(y.mean() if len(y) else 0.5, 0.001, 0.999)
-        flat = [np.zeros((SIZE + 1, 1)), np.zeros(1), np.zeros(1), np.array([np.log(share / (1 - share))])]
-        return QualityModel(vectors, flat, np.zeros(SIZE + 1), np.ones(SIZE + 1))
+        flat = [np.zeros((WIDTH, 1)), np.zeros(1), np.zeros(1), np.array([np.log(share / (1 - share))])]
+        return QualityModel(vectors, flat, np.zeros(WIDTH), np.ones(WIDTH))
     x = np.stack(sample["x"].to_list())
     shift, scale = x.mean(0), x.std(0) + 1e-6
     aside = np.random.default_rng(3).random(len(x)) < 0.2  # for the temperature
-    model = QualityModel(vectors, fit_network((x[~aside] - shift) / scale, y[~aside]), shift, scale)
+    model = QualityModel(vectors, [], shift, scale)
+    model.layers = fit_network(model.standard(x[~aside]), y[~aside])
     logits = model.logits(x[aside])
     model.temperature = best_temperature(np.stack([0 * logits, logits], axis=1), y[aside].astype(int))
     return model
@@ -203,8 +259,9 @@ def score(text: Column, model: QualityModel) -> Column:
     """Probability of label 1 for a text column."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        read = term_reader()
         for texts in batches:
-            yield pa.array(model.scores(pooled(text_bytes(texts), model.vectors, read)), pa.float64())
+            parts = slices(iter([pa.record_batch([texts], ["text"])]))
+            x = [features(text_bytes(p.column("text")), model.vectors) for p in parts]
+            yield pa.array(model.scores(np.concatenate([np.zeros((0, WIDTH)), *x])), pa.float64())
 
     return F.arrow_udf(run, returnType="double")(text)

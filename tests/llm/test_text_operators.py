@@ -255,6 +255,33 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert language_id.train(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_quality_is_learned_from_long_words(spark):
+    """Texts of both kinds have the same shapes, lengths and common words; a third of
+    their words comes from a vocabulary of their kind. All words are made up for the test."""
+    rng = np.random.default_rng(5)
+    made = ["".join(rng.choice(list("abcdefghiklmnoprstuv"), 8)) for _ in range(600)]
+    own, shared = (made[:150], made[150:300]), made[300:]
+    texts = [" ".join(rng.choice(own[i % 2]) if rng.random() < 0.33 else rng.choice(shared) for _ in range(60))
+             for i in range(900)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality_model.train(docs, labels.where("doc_id < 600"))
+    rows = docs.where("doc_id >= 600").select("doc_id", quality_model.score(F.col("text"), model).alias("s")).collect()
+    good, bad = ([r.s for r in rows if r.doc_id % 2 == k] for k in (1, 0))
+    assert np.mean([g > b for g in good for b in bad]) >= 0.9
+
+
+def test_word_hashes_do_not_depend_on_the_place():
+    texts = ["One two  ONE\ttwo!! é", "", "x" * 3_000_000 + " one", " ", "two!! " * 300_000]
+    text, hashes, shape = quality_model.read_words([t.encode() for t in texts])
+    words = [(i, w.lower()) for i, t in enumerate(texts) for w in words_of(t)]
+    assert text.tolist() == [i for i, _ in words]
+    seen = {}
+    assert all(seen.setdefault(w, h) == h for (_, w), h in zip(words, hashes.tolist()))
+    assert len(set(seen.values())) == len(seen) == 5
+    assert shape[0] == 1 | 2 and shape[3] == 2 | 8 | 32 and shape[4] == 16
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     docs = documents(spark, ["a b a c", "A b", "b b c a", "", None, "c a b"])
     model = ngram_model.train(docs).open()

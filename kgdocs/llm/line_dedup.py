@@ -68,26 +68,26 @@ def _clean(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """``(at, a, b, line)`` for every line with a word: its place (``doc_id``,
     ``line_no``), a 128-bit hash in two longs and its cleaned text."""
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    rows = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .where(F.btrim("line", F.lit(" \t\x0b\x0c\r")) != ""))
     return (rows.select(F.struct("doc_id", "line_no").alias("at"), _clean(F.col("line")).alias("line"))
-            .where("line != ''")
             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"), "line"))
 
 
 def _digest() -> Column:
-    """Of a line's words: ``runs``, the hashes of its runs of ``RUN`` words, each once,
-    and ``parity``, 64 bits of which each word flips one."""
-    run = ", ".join(["w", *[f"get(words, i + {k})" for k in range(1, RUN)]])
-    return F.expr(f"""transform(array(split(line, ' ')), words -> struct(
-        array_distinct(slice(transform(words, (w, i) -> shiftrightunsigned(xxhash64({run}), 2)),
-                             1, size(words) - {RUN - 1})) as runs,
-        aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(xxhash64(w) & 63 as int))) as parity))[0]""")
+    """Of a line's words: ``runs``, the hashes of its runs of ``RUN`` words, and
+    ``parity``, 64 bits of which each word flips one."""
+    run = ", ".join(["h", *[f"get(words, i + {k})" for k in range(1, RUN)]])
+    return F.expr(f"""transform(array(transform(split(line, ' '), w -> xxhash64(w))), words -> struct(
+        slice(transform(words, (h, i) -> shiftrightunsigned(xxhash64({run}), 2)),
+              1, size(words) - {RUN - 1}) as runs,
+        aggregate(words, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int))) as parity))[0]""")
 
 
 def _common_runs(docs: DataFrame) -> list[int]:
     """Runs that many different long lines of a sample hold, the commonest first."""
     some = _lines(docs.where(F.xxhash64("doc_id") % SAMPLED == 0)).where(_n_words() >= LONG)
-    found = (some.select("line").distinct().select(F.explode(_digest()["runs"]).alias("run"))
+    found = (some.select("line").distinct().select(F.explode(F.array_distinct(_digest()["runs"])).alias("run"))
              .groupBy("run").count().where("count >= 8").orderBy(F.desc("count"), "run").limit(COMMON_RUNS))
     return [r.run for r in found.collect()]
 
@@ -115,8 +115,8 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
               F.when(small, run(F.shiftright(size, 1), 0)), F.when(small, run(-F.shiftright(size, 1), 1))]
     common = ", ".join(map(str, _common_runs(docs))) or "null"
     ranked = F.expr(f"transform(digest.runs, r -> if(r in ({common}), r + {1 << 62}L, r))")
-    keys = F.slice(F.sort_array(ranked), F.lit(1), F.greatest(
-        F.lit(0), RUN * _edits(F.col("words"), F.col("words")) + 1))
+    keys = F.array_distinct(F.slice(F.sort_array(ranked), F.lit(1), F.greatest(
+        F.lit(0), RUN * _edits(F.col("words"), F.col("words")) + 1)))
     found = lines.select("a", "b", "at", "words", keys.alias("keys"), "digest.parity", *[h.alias(f"h{k}") for k, h in enumerate(halves)])
     return found.groupBy("a", "b").agg(
         F.min("at").alias("at"), F.count(F.lit(1)).alias("n"), F.min("words").alias("size"),

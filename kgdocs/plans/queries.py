@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from kgdocs.functions import terms as T
 from kgdocs.functions.text import Analyzer, load_lexicon, load_stop_words
 from kgdocs.operators import analysis as A
 from kgdocs.operators import classify as C
+from kgdocs.operators import completions
 from kgdocs.operators import documents as D
 from kgdocs.operators import filters
 from kgdocs.operators import fixed_phrases
@@ -464,6 +466,12 @@ def entity_search_run(spark, base_dir):
     return search.search(queries, A.entity_term_frequencies(values), lengths)
 
 
+def name_completions(spark, base_dir):
+    """The ten most linked entities for every beginning of a name, written as a lookup table."""
+    found = completions.name_completions(title_statements(spark, base_dir))
+    return completions.write_completions(found, config.job_folder(spark, "completions", uuid.uuid4().hex))
+
+
 # --- streaming over the feed ------------------------------------------------------
 
 def _stream_root(spark: SparkSession, name: str, base_dir: str) -> str:

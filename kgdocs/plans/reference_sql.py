@@ -619,3 +619,21 @@ c AS (SELECT p1, p2, l.p AS p3, count(*) AS n_closed FROM paths JOIN l ON l.s =
 SELECT p1, p2, p3, n_paths, n_closed, n_closed / n_paths AS confidence FROM c JOIN n USING (p1, p2)"""
 
 ORACLES["link_rules"] = LINK_RULES
+
+# --- suggestions of a search box ------------------------------------------------
+
+NAME_COMPLETIONS = f"""
+WITH t AS ({TITLE_STATEMENTS}),
+names AS (SELECT DISTINCT subject AS entity,
+                 trim(regexp_replace(lower(object), '[\\x09-\\x0D\\x{{85}}\\pZ]+', ' ', 'g')) AS name
+          FROM t WHERE subject IS NOT NULL AND is_title AND object_kind = 'literal'),
+links AS (SELECT object AS entity, count(DISTINCT subject) AS n_links FROM t
+          WHERE object_kind = 'iri' AND subject <> object GROUP BY ALL),
+begun AS (SELECT entity, name, substring(name, 1, n) AS prefix
+          FROM (SELECT *, unnest(range(1, length(name) + 1)) AS n FROM names)),
+best AS (SELECT prefix, entity, name FROM begun
+         QUALIFY row_number() OVER (PARTITION BY prefix, entity ORDER BY length(name), name) = 1)
+SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY coalesce(n_links, 0) DESC, entity) AS rank,
+       entity, name, coalesce(n_links, 0) AS n_links
+FROM best LEFT JOIN links USING (entity) QUALIFY rank <= 10"""
+ORACLES["name_completions"] = NAME_COMPLETIONS

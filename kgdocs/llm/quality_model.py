@@ -41,6 +41,7 @@ HALF_WEIGHT = 1e-3
 _BLOCK = 32  # rows of the table that travel together
 _ENTRIES = 4  # entries of 1 or -1 in an index vector
 _STEP = 1 << 20  # bytes hashed at a time
+_BATCH = 2 << 20  # bytes of text read at a time, unless one text is longer
 
 # Kinds of characters as bits: capital, small letter, digit, sign, beyond ASCII. The bit
 # after them marks a sign that repeats the one before it.
@@ -126,7 +127,7 @@ def word_vectors(docs: DataFrame, window: int = 2) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((SLOTS, SIZE + 1), np.int32)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_BATCH):
             text, hashes, _ = read_words(text_bytes(batch.column("text")))
             add_contexts(table, text, hashes, window)
         blocks = table.reshape(-1, _BLOCK * (SIZE + 1))
@@ -260,7 +261,7 @@ def score(text: Column, model: QualityModel) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = slices(iter([pa.record_batch([texts], ["text"])]))
+            parts = slices(iter([pa.record_batch([texts], ["text"])]), limit=_BATCH)
             x = [features(text_bytes(p.column("text")), model.vectors) for p in parts]
             yield pa.array(model.scores(np.concatenate([np.zeros((0, WIDTH)), *x])), pa.float64())
 

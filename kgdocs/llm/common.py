@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgdocs.config import job_folder
-
 #: A word in Java and Python regular expressions: no ASCII white space inside.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -79,11 +76,3 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd
         held.append(batch[last:])
     if held:
         yield cut(pd.concat(held, ignore_index=True))
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet below the session's shared checkpoint folder and read
-    back: like a checkpoint, but compressed. The files stay."""
-    path = job_folder(df.sparkSession, "stored", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

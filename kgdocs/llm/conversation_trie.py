@@ -29,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgdocs.llm.common import small_side, stored
+from kgdocs.config import stored
+from kgdocs.llm.common import small_side
 
 #: Turns for each shard at most, and the least that is worth another task.
 SHARD_TURNS, LEAST_TURNS = 200_000, 5_000

@@ -38,8 +38,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgdocs.config import ensure_checkpoint_dir
-from kgdocs.llm.common import stored
+from kgdocs.config import ensure_checkpoint_dir, stored
 
 MIN_WORDS = 5
 #: Long lines may differ in one edit less than they have such parts.

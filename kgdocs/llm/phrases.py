@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgdocs.llm.common import slices, stored, text_bytes
+from kgdocs.config import stored
+from kgdocs.llm.common import slices, text_bytes
 
 LONGEST = 3
 LEAST_COUNT = 10

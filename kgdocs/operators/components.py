@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgdocs.config import ensure_checkpoint_dir
+from kgdocs.config import stored
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -26,25 +26,23 @@ def component_roots(edges: DataFrame) -> DataFrame:
     repeats and self-loops allowed; rows with a null end are ignored. The
     component is the least node reachable, the node itself included.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     a, b = edges.columns[:2]
     live = (edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
             .where(F.col("u").isNotNull() & F.col("v").isNotNull()))
     live = live.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    live = live.checkpoint()
+    live = stored(live)
     chosen, seed = [], 0
     while not live.isEmpty():
         seed += 1
         both = live.unionByName(live.select(F.col("v").alias("u"), F.col("u").alias("v")))
         rank = lambda c: F.struct(F.xxhash64(F.lit(seed), F.col(c)).alias("h"), F.col(c).alias("n"))
-        step = (both.groupBy("u").agg(F.least(F.min(rank("v")), rank("u"))["n"].alias("to"))
-                .checkpoint())
+        step = stored(both.groupBy("u").agg(F.least(F.min(rank("v")), rank("u"))["n"].alias("to")))
         chosen.append(step)
-        live = (live.join(step.select("u", F.col("to").alias("a")), "u")
-                .join(step.select(F.col("u").alias("v"), F.col("to").alias("b")), "v")
-                .where(F.col("a") != F.col("b"))
-                .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
-                .distinct().checkpoint())
+        live = stored(live.join(step.select("u", F.col("to").alias("a")), "u")
+                      .join(step.select(F.col("u").alias("v"), F.col("to").alias("b")), "v")
+                      .where(F.col("a") != F.col("b"))
+                      .select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
+                      .distinct())
     if not chosen:
         return live.select(F.col("u").alias("node"), F.col("v").alias("component"))
     # Follow the choices back: the last round's targets are final, and each
@@ -54,6 +52,6 @@ def component_roots(edges: DataFrame) -> DataFrame:
         later = roots.select(F.col("node").alias("to"), "root")
         roots = (step.join(later, "to", "left")
                  .select(F.col("u").alias("node"), F.coalesce("root", "to").alias("root")))
-    roots = roots.checkpoint()
+    roots = stored(roots)
     least = roots.groupBy("root").agg(F.min("node").alias("component"))
     return roots.join(least, "root").select("node", "component")

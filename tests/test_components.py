@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from kgdocs.operators.components import component_roots
+from kgdocs.operators.links import connected_components
 
 
 def expected(edges):
@@ -38,3 +39,20 @@ def test_chain_star_random_and_odd_edges(spark):
 
 def test_no_edges(spark):
     assert run(spark, []) == {}
+
+
+def estimated_bits(df) -> int:
+    """Length of the number of bytes that the planner expects."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())).bit_length()
+
+
+def test_size_estimates_do_not_grow_with_rounds(spark):
+    """Estimates that multiply from round to round fill the driver's memory."""
+    df = spark.createDataFrame([(i, i + 1) for i in range(3000)], "a long, b long")
+    assert estimated_bits(component_roots(df)) < 1000
+
+
+def test_size_estimates_of_graph_loops_stay_small(spark):
+    edges = spark.createDataFrame([(f"n{i:02}", f"n{i + 1:02}") for i in range(20)], "src string, dst string")
+    nodes = edges.select("src").union(edges.select("dst")).distinct().toDF("node")
+    assert estimated_bits(connected_components(nodes, edges)) < 1000

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgdocs.config import ensure_checkpoint_dir
+from kgdocs.config import RoundTable, ensure_checkpoint_dir, stored
 from kgdocs.functions import terms as T
+from kgdocs.operators.links import numbered_links
 
 TYPE_PREDICATE = "http://schema.example/core#type"
 
@@ -107,24 +108,29 @@ def link_cores(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Every node starts with its number of neighbours and repeatedly takes the greatest h
     for which h neighbours have h or more, until nothing changes; that is its core
-    number. A hub's neighbours are counted by value, never collected. Values spread by
-    one link a round, so long chains of nodes take as many rounds as half their length.
+    number. After the first round, only neighbours of changed nodes are looked at. A
+    hub's neighbours are counted by value, never collected. Values spread by one link a
+    round, so long chains of nodes take as many rounds as half their length.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    a, b = edges.columns[:2]
-    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v")
-    pairs = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    cores = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("core")).checkpoint()
-    falling = Window.partitionBy("u").orderBy(F.desc("level"))
+    names, links = numbered_links(nodes, edges)
+    pairs = links.select(F.col("src").alias("u"), F.col("dst").alias("v")).where("u != v")
+    pairs = RoundTable(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).repartition("u").distinct(), "u")
+    cores = RoundTable(pairs.rows.groupBy("u").agg(F.count(F.lit(1)).alias("core")).withColumn("changed", F.lit(True)), "u")
+    falling, first = Window.partitionBy("v").orderBy(F.desc("core")), True
     while True:
-        # Neighbours above a node's own value count as having that value.
-        levels = (pairs.join(cores, "u").join(cores.select(F.col("u").alias("v"), F.col("core").alias("other")), "v")
-                  .groupBy("u", F.least("core", "other").alias("level")).agg(F.count(F.lit(1)).alias("n")))
+        seen = pairs.rows.join(cores.rows, "u")
+        if not first:
+            touched = stored(seen.where("changed").select("v").distinct())
+            seen = seen.join(touched, "v", "left_semi")
+        levels = seen.groupBy("v", "core").agg(F.count(F.lit(1)).alias("n"))
         new = (levels.withColumn("so_far", F.sum("n").over(falling))
-               .groupBy("u").agg(F.max(F.least("level", "so_far")).alias("new")))
-        step = cores.join(new, "u").checkpoint()
-        cores = step.select("u", F.col("new").alias("core"))
-        if step.where("new < core").isEmpty():
+               .groupBy(F.col("v").alias("u")).agg(F.max(F.least("core", "so_far")).alias("new")))
+        step = RoundTable(cores.rows.select("u", "core").join(new, "u", "left")
+                          .select("u", F.coalesce("new", "core").alias("core"), F.coalesce(F.col("new") < F.col("core"), F.lit(False)).alias("changed")), "u")
+        cores.drop()
+        cores, first = step, False
+        if cores.rows.where("changed").isEmpty():
             break
-    return (nodes.join(cores.withColumnRenamed("u", "node"), "node", "left")
+    pairs.drop()
+    return (names.join(cores.rows.withColumnRenamed("u", "id"), "id", "left")
             .select("node", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))

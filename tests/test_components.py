@@ -6,6 +6,7 @@ import random
 
 from kgdocs.operators.components import component_roots
 from kgdocs.operators.links import connected_components
+from kgdocs.operators.structure import link_cores
 
 
 def expected(edges):
@@ -56,3 +57,6 @@ def test_size_estimates_of_graph_loops_stay_small(spark):
     edges = spark.createDataFrame([(f"n{i:02}", f"n{i + 1:02}") for i in range(20)], "src string, dst string")
     nodes = edges.select("src").union(edges.select("dst")).distinct().toDF("node")
     assert estimated_bits(connected_components(nodes, edges)) < 1000
+    cores = link_cores(nodes, edges)
+    assert estimated_bits(cores) < 1000
+    assert {r.core for r in cores.collect()} == {1}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from kgdocs.config import RoundTable
+from kgdocs.operators import matching
 
 
 def test_joining_round_tables_by_their_key_shuffles_nothing(spark):
@@ -13,3 +14,16 @@ def test_joining_round_tables_by_their_key_shuffles_nothing(spark):
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.where("x2 * 3 = x3 * 2").count() == 50
     a.drop(), b.drop()
+
+
+def test_matching_compares_numbers_instead_of_names(spark, monkeypatch):
+    kinds = []
+
+    def no_pairs(*sources):
+        kinds.extend(dict(s.dtypes)["entity"] for s in sources)
+        return spark.createDataFrame([], "a long, b long, evidence double, rarity int, agreement int, rank int")
+
+    monkeypatch.setattr(matching, "compared_pairs", no_pairs)
+    source = spark.createDataFrame([("e1", "p", "x", "literal")], "entity string, predicate string, object string, object_kind string")
+    assert matching.match_entities(source, source).columns == ["a", "b", "probability"]
+    assert kinds == ["bigint", "bigint"]

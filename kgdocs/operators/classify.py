@@ -19,6 +19,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgdocs.config import stored
 from kgdocs.functions import terms as T
 from kgdocs.operators.reports import TYPE_PREDICATE
 
@@ -89,7 +90,8 @@ def fit_type_model(typed: DataFrame, num_features: int = 1 << 16):
 
 def entity_type_prediction(statements: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """``(entity, predicted_class)`` for every entity without a type statement."""
-    ents = entity_texts(statements)
+    # Indexing classes, training and scoring each read the texts.
+    ents = stored(entity_texts(statements))
     model = fit_type_model(ents.where(F.col("cls").isNotNull()), num_features)
     untyped = ents.where(F.col("cls").isNull()).drop("cls")
     scored = predict_labels(model, untyped, "predicted")

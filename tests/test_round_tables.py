@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from kgdocs.config import RoundTable
-from kgdocs.operators import matching
+from kgdocs.operators import classify, matching
 
 
 def test_joining_round_tables_by_their_key_shuffles_nothing(spark):
@@ -27,3 +27,13 @@ def test_matching_compares_numbers_instead_of_names(spark, monkeypatch):
     source = spark.createDataFrame([("e1", "p", "x", "literal")], "entity string, predicate string, object string, object_kind string")
     assert matching.match_entities(source, source).columns == ["a", "b", "probability"]
     assert kinds == ["bigint", "bigint"]
+
+
+def test_texts_of_entities_are_built_once_for_all_steps_of_learning(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(classify, "fit_type_model", lambda typed, n: read.append(typed.inputFiles()))
+    monkeypatch.setattr(classify, "predict_labels", lambda model, df, name: df.withColumn(name, F.lit("c")))
+    rows = [(1, "e1", "p", "some words", "literal")]
+    st = spark.createDataFrame(rows, "line_id long, subject string, predicate string, object string, object_kind string")
+    assert [r.entity for r in classify.entity_type_prediction(st).collect()] == ["e1"]
+    assert read[0]

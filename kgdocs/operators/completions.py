@@ -2,7 +2,9 @@
 
 The beginnings of all names are many times the names themselves, so they are made
 where the names of an entity already lie together and are not shuffled. Each task
-passes on at most ``TOP`` entities of a beginning, however many names share it.
+passes on at most ``TOP`` entities of a beginning, however many names share it. The
+number of tasks follows the number of beginnings, so that none has to sort more of
+them as the names grow.
 """
 
 from __future__ import annotations
@@ -10,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgdocs.config import stored
 from kgdocs.functions import terms as T
 from kgdocs.operators.links import link_edges
 
 TOP = 10
+#: Bytes of beginnings, with their names and entities, that one task makes and sorts.
+TASK_BYTES = 128 * 2 ** 20
 
 
 def folded_name(name: Column) -> Column:
@@ -37,10 +42,13 @@ def name_completions(titled: DataFrame, top: int = TOP) -> DataFrame:
              .select(F.col("subject").alias("entity"), folded_name(F.col("object")).alias("name"))
              .where("name != ''").distinct())
     links = link_edges(titled)[1].groupBy(F.col("dst").alias("entity")).agg(F.count(F.lit(1)).alias("n_links"))
-    # A merge join leaves the rows of an entity in one partition, which the grouping below reuses.
-    found = (names.join(links.hint("merge"), "entity", "left")
-             .select("entity", F.coalesce("n_links", F.lit(0)).alias("n_links"), "name",
-                     F.explode(F.sequence(F.lit(1), F.length("name"))).alias("n"))
+    names = stored(names.join(links, "entity", "left")
+                   .select("entity", F.coalesce("n_links", F.lit(0)).alias("n_links"), "name"))
+    n = F.length("name").cast("long")
+    size = names.agg(F.sum(n * (100 + F.length("entity") + 2 * n))).first()[0] or 0
+    # The grouping below finds the rows of an entity in one partition.
+    found = (names.repartition(size // TASK_BYTES + 2, "entity")
+             .select("entity", "n_links", "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("n"))
              .groupBy("entity", "n_links", F.expr("substring(name, 1, n)").alias("prefix"))
              .agg(F.min(F.struct(F.length("name"), "name"))["name"].alias("name")))
     order = Window.partitionBy("prefix").orderBy(F.desc("n_links"), "entity")

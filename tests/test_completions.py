@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from kgdocs.operators import completions
 from kgdocs.operators.completions import name_completions, write_completions
 
 COLUMNS = "subject string, object string, object_kind string, is_title boolean"
@@ -31,3 +32,14 @@ def test_only_the_best_of_a_beginning_are_shuffled(spark):
     above = plan[:plan.index("Generate explode")]
     assert above.count("Exchange hashpartitioning") == 1 and above.count("WindowGroupLimit") == 2
     assert found.where("prefix = 'name '").count() == 10
+
+
+def test_tasks_follow_the_size_of_all_beginnings(spark, monkeypatch):
+    rows = [(f"e{i}", f"name {i:03}", "literal", True) for i in range(200)]
+    whole = name_completions(spark.createDataFrame(rows, COLUMNS))
+    monkeypatch.setattr(completions, "TASK_BYTES", 10_000)
+    found = name_completions(spark.createDataFrame(rows, COLUMNS))
+    # 200 names of 8 characters: about 190,000 bytes with their entities.
+    assert "hashpartitioning(entity" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert int(plan.split("hashpartitioning(entity")[1].split(", ")[1].split(")")[0]) >= 19
+    assert sorted(found.collect()) == sorted(whole.collect())

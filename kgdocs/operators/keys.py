@@ -3,7 +3,8 @@
 Sets grow level by level. A set that identifies every entity it covers is a key and
 does not grow; neither does one that covers too few entities. Of the others, only
 entities that still share all their values with another one are looked at again, so
-each level works on what the last one could not tell apart.
+each level works on what the last one could not tell apart. The rows of a level hold
+four numbers, whatever the length of names and values.
 """
 
 from __future__ import annotations
@@ -13,22 +14,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kgdocs.config import ensure_checkpoint_dir
+from kgdocs.config import stored
 from kgdocs.functions import terms as T
 from kgdocs.operators.structure import TYPE_PREDICATE
 
-_SET = ["class", "properties"]
 
+def _number() -> Column:
+    """The number that stands for a set of properties of a class."""
+    return F.xxhash64("class", "properties").alias("set")
 
-def _values(x: Column | str, y: Column | str, *more: str) -> list[Column]:
+
+def _values(x: tuple, y: tuple) -> list[Column]:
     """Two hashes for the values that entities share; together they stand for the values."""
-    return [F.xxhash64(F.lit(1), x, *more[:1]).alias("x"), F.xxhash64(F.lit(2), y, *more[1:]).alias("y")]
+    return [F.xxhash64(F.lit(1), *x).alias("x"), F.xxhash64(F.lit(2), *y).alias("y")]
 
 
 def _still_shared(rows: DataFrame) -> DataFrame:
-    """Rows whose entity has the same values as another one."""
-    groups = rows.groupBy(*_SET, "x", "y").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return rows.join(groups, [*_SET, "x", "y"], "left_semi").checkpoint()
+    """Rows ``(set, member, x, y)`` whose member has the same values as another one."""
+    rows = stored(rows)
+    groups = rows.groupBy("set", "x", "y").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return stored(rows.join(groups, ["set", "x", "y"], "left_semi"))
 
 
 def class_keys(statements: DataFrame, coverage: int = 10) -> DataFrame:
@@ -38,44 +43,55 @@ def class_keys(statements: DataFrame, coverage: int = 10) -> DataFrame:
     ``coverage`` percent of the class. It is a key if no two of its entities share a value
     under every property. Entities belong to every class that they name.
     """
-    ensure_checkpoint_dir(statements.sparkSession)
-    s = statements.where(F.col("subject").isNotNull() & F.col("predicate").isNotNull() & (F.col("object") != ""))
     is_type = F.col("predicate") == TYPE_PREDICATE
-    members = (s.where(is_type & (F.col("object_kind") == T.IRI))
-               .select(F.col("object").alias("class"), F.col("subject").alias("entity")).distinct().checkpoint())
+    s = stored(statements.select("subject", "predicate", "object", "object_kind")
+               .where(F.col("subject").isNotNull() & F.col("predicate").isNotNull())
+               .select(F.col("subject").alias("entity"), F.when(~is_type, F.col("predicate")).alias("property"),
+                       F.when(is_type & (F.col("object_kind") == T.IRI), F.col("object")).alias("class"),
+                       (F.col("object") != "").alias("filled"), *_values(("object",), ("object",))))
+    s = s.where("filled")
+    # A member is an entity in one of its classes.
+    members = stored(s.where("class is not null").select("class", "entity").distinct()
+                     .withColumn("member", F.monotonically_increasing_id()))
     sizes = members.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
-    facts = s.where(~is_type).select(F.col("subject").alias("entity"), F.array("predicate").alias("properties"),
-                                     *_values("object", "object")).distinct()
-    single = members.join(facts, "entity").checkpoint()
-    # How many entities have exactly these properties: what coverage is summed from.
-    kinds = (single.groupBy("class", "entity").agg(F.array_sort(F.flatten(F.collect_set("properties"))).alias("has"))
-             .groupBy("class", "has").agg(F.count(F.lit(1)).alias("n")).join(sizes, "class").checkpoint())
-
-    def covered(sets: DataFrame) -> DataFrame:
+    facts = s.where("property is not null").select("entity", "property", "x", "y").distinct()
+    single = stored(members.join(facts, "entity").select("class", "member", F.array("property").alias("properties"), "x", "y"))
+    wide = (single.select("class", "properties", "member").distinct().groupBy("class", "properties")
+            .agg(F.count(F.lit(1)).alias("n_covered")).join(sizes, "class")
+            .where(100 * F.col("n_covered") >= coverage * F.col("size")))
+    sets = stored(wide.select(_number(), "class", "properties", "n_covered"))
+    single = single.join(sets.drop("n_covered"), ["class", "properties"])
+    # How many members have exactly these of the properties: what coverage is summed from.
+    kinds = stored(single.groupBy("class", "member").agg(F.array_sort(F.flatten(F.collect_set("properties"))).alias("has"))
+                   .groupBy("class", "has").agg(F.count(F.lit(1)).alias("n")).join(sizes, "class"))
+
+    def covered(some: DataFrame) -> DataFrame:
         held = F.size(F.array_except("properties", "has")) == 0
-        return (sets.join(kinds, "class").where(held).groupBy(*_SET, "size").agg(F.sum("n").alias("n_covered"))
-                .where(100 * F.col("n_covered") >= coverage * F.col("size")).select(*_SET, "n_covered").checkpoint())
+        return stored(some.join(kinds, "class").where(held).groupBy("class", "properties", "size")
+                      .agg(F.sum("n").alias("n_covered")).where(100 * F.col("n_covered") >= coverage * F.col("size"))
+                      .select(_number(), "class", "properties", "n_covered"))
 
-    sets, shared = covered(single.select(*_SET).distinct()), _still_shared(single)
-    first, first_open, found = shared.select("class", "entity", F.col("properties")[0].alias("next"), F.col("x").alias("x2"),
-                                             F.col("y").alias("y2")), None, []
+    shared = _still_shared(single.select("set", "member", "x", "y"))
+    first = shared.select("member", F.col("set").alias("next"), F.col("x").alias("x2"), F.col("y").alias("y2"))
+    first_open, found = None, []
     while True:
-        unclear = shared.select(*_SET).distinct()
-        found.append(sets.join(unclear, _SET, "left_anti"))
-        open_sets = sets.join(unclear, _SET, "left_semi").select(*_SET).checkpoint()
+        unclear = stored(shared.select("set").distinct())
+        found.append(sets.join(unclear, "set", "left_anti").select("class", "properties", "n_covered"))
+        open_sets = stored(sets.join(unclear, "set", "left_semi").select("set", "class", "properties"))
         if first_open is None:
-            first_open = open_sets.select("class", F.col("properties")[0].alias("next"))
-        grown = open_sets.join(first_open, "class").where(F.col("next") > F.element_at("properties", -1))
-        grown = grown.select("class", "properties", "next", F.array_append("properties", F.col("next")).alias("grown"))
+            first_open = open_sets.select("class", F.col("set").alias("next"), F.col("properties")[0].alias("last"))
+        grown = open_sets.join(first_open, "class").where(F.col("last") > F.element_at("properties", -1))
+        grown = grown.select("class", "set", "next", F.array_append("properties", F.col("last")).alias("grown"))
         # Every part with one property less has to be open too, or the set holds a key.
         parts = grown.select("class", "grown", F.explode("grown").alias("without"))
         parts = parts.select("class", "grown", F.array_remove("grown", F.col("without")).alias("properties"))
-        whole = (parts.join(open_sets, _SET).groupBy("class", "grown").agg(F.count(F.lit(1)).alias("n"))
+        whole = (parts.join(open_sets, ["class", "properties"]).groupBy("class", "grown").agg(F.count(F.lit(1)).alias("n"))
                  .where(F.col("n") == F.size("grown")).select("class", F.col("grown").alias("properties")))
         sets = covered(whole)
         if sets.isEmpty():
             break
-        grown = grown.join(sets.select("class", F.col("properties").alias("grown")), ["class", "grown"], "left_semi")
-        shared = _still_shared(shared.join(grown, _SET).join(first, ["class", "entity", "next"])
-                               .select("class", "entity", F.col("grown").alias("properties"), *_values("x", "y", "x2", "y2")))
+        grown = grown.join(sets.select(F.col("set").alias("to"), "class", F.col("properties").alias("grown")),
+                           ["class", "grown"]).select("set", "next", "to")
+        shared = _still_shared(shared.join(grown, "set").join(first, ["member", "next"])
+                               .select(F.col("to").alias("set"), "member", *_values(("x", "x2"), ("y", "y2"))))
     return reduce(DataFrame.unionByName, found)

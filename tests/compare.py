@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 VIEW_TABLES = ("triple_lines", "quad_lines", "dump_files", "live_changes", "lexicon", "stop_words")
 
@@ -54,3 +55,13 @@ def diff(a: list[tuple], b: list[tuple], n: int = 3) -> str:
     only_a = [r for r in sa if r not in set(sb)][:n]
     only_b = [r for r in sb if r not in set(sa)][:n]
     return f"spark {len(a)} rows, sql {len(b)} rows\nonly spark: {only_a}\nonly sql: {only_b}"
+
+
+def counted(df):
+    """An accumulator with the number of rows read from ``df`` so far, and ``df`` counting them."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def note(value):
+        seen.add(1)
+        return value
+    return seen, df.withColumn("subject", F.udf(note, "string").asNondeterministic()("subject"))

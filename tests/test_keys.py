@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from compare import counted
 from kgdocs.operators.keys import TYPE_PREDICATE, class_keys
 
 SCHEMA = "subject string, predicate string, object string, object_kind string"
@@ -48,3 +49,10 @@ def test_keys_equal_trying_every_set(spark, seed):
              ("x", TYPE_PREDICATE, "empty", "iri"), ("e2", TYPE_PREDICATE, "text", "literal")]
     got = class_keys(spark.createDataFrame(rows + rows[:30], SCHEMA)).collect()
     assert sorted((r[0], tuple(r[1]), r[2]) for r in got) == plain_keys(rows)
+
+
+def test_statements_are_read_once(spark):
+    rows = [(f"e{i}", p, o, "iri") for i in range(20) for p, o in ((TYPE_PREDICATE, "c"), ("a", f"v{i % 4}"), ("b", f"v{i % 5}"))]
+    seen, statements = counted(spark.createDataFrame(rows, SCHEMA))
+    assert [tuple(r) for r in class_keys(statements).collect()] == [("c", ["a", "b"], 20)]
+    assert seen.value == len(rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kgdocs.config import stored
 from kgdocs.functions import terms as T
 from kgdocs.operators import documents as D
 from kgdocs.operators import filters
@@ -31,18 +32,20 @@ def canonical_documents(statements: DataFrame) -> DataFrame:
 
     Subjects and IRI objects are replaced by their entity's name, and the identity
     links themselves are left out. ``aliases`` lists the entity's other IRIs.
+    The statements are stored before any filter, so that each line is parsed just once.
     """
-    s = filters.keep_complete(statements)
+    s = filters.keep_complete(stored(statements))
     is_link = ((F.col("object_kind") == T.IRI)
                & F.col("predicate").isin(REDIRECT_PREDICATE, SAME_AS_PREDICATE))
     names = entity_names(s.where(is_link))
     subjects = names.select(F.col("iri").alias("subject"), F.col("docno").alias("_subject"))
-    objects = names.select(F.col("iri").alias("object"), F.lit(T.IRI).alias("object_kind"),
-                           F.col("docno").alias("_object"))
-    merged = (s.where(~is_link).join(subjects, "subject", "left")
-              .join(objects, ["object", "object_kind"], "left")
-              .select("line_id", F.coalesce("_subject", "subject").alias("subject"), "predicate",
-                      F.coalesce("_object", "object").alias("object"), "object_kind"))
+    objects = names.select(F.col("iri").alias("object"), F.col("docno").alias("_object"))
+    # Only IRIs are looked up: literals, which hold most of the text, stay out of that join.
+    rest, is_iri = s.where(~is_link), F.col("object_kind").eqNullSafe(T.IRI)
+    named = (rest.where(is_iri).join(objects, "object", "left")
+             .withColumn("object", F.coalesce("_object", "object")).select(*rest.columns))
+    merged = (rest.where(~is_iri).unionByName(named).join(subjects, "subject", "left")
+              .withColumn("subject", F.coalesce("_subject", "subject")).select(*rest.columns))
     aliases = (names.where("iri != docno").groupBy("docno")
                .agg(F.sort_array(F.collect_list("iri")).alias("aliases")))
     return (D.fielded_documents(merged).join(aliases, "docno", "left")

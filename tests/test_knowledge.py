@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from compare import counted
 from kgdocs.functions.text import Analyzer
 from kgdocs.operators import identity, live, mentions
 from kgdocs.operators.links import LABEL_PREDICATE, REDIRECT_PREDICATE, SAME_AS_PREDICATE
@@ -31,6 +32,13 @@ def test_documents_of_merged_entities(spark):
                    "e": (None, ["b"], [])}
 
 
+def test_merged_documents_read_their_statements_once(spark):
+    rows = [("a", SAME_AS_PREDICATE, "b", "iri"), ("b", "p/name", "New", "literal"), ("c", "p/knows", "b", "iri")]
+    seen, counting = counted(statements(spark, rows))
+    got = {r.docno: r.content for r in identity.canonical_documents(counting).collect()}
+    assert got == {"a": ["New"], "c": ["a"]} and seen.value == len(rows)
+
+
 def test_properties_of_classes(spark):
     rows = [("a", TYPE_PREDICATE, "Lake", "iri"), ("b", TYPE_PREDICATE, "Lake", "iri"),
             ("b", TYPE_PREDICATE, "Park", "iri"), ("c", TYPE_PREDICATE, "Lake", "literal"),

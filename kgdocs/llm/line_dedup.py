@@ -15,12 +15,15 @@ An edit leaves the first or the last half of a line alone, so only lines that
 share such a half with another line write out their variants.
 
 For lines from ``LONG`` words on, which may be several edits apart, the variants
-would be too many. An edit changes at most ``RUN`` of the runs of ``RUN`` words in a
-line. So if all lines order their runs alike, two lines at most ``k`` edits apart
-have one in common among the first ``RUN * k + 1`` of each. These runs are the keys.
-The order is that of hashes, but runs found in very many lines come last, so that
-lines which share only an opening or a notice do not meet. Lines that meet also need
-similar parity bits: each word flips one of 64 bits, so an edit changes two at most.
+would be too many. They are cut into parts before each word of up to three characters.
+An edit changes at most two parts of a line. So if all lines order their parts alike,
+two lines at most ``k`` edits apart have one in common among the first ``2 * k + 1`` of
+each, if one of them has so many. These parts are the keys. Lines with fewer parts also
+have keys from their runs of ``RUN`` words, of which an edit changes at most ``RUN``.
+Longer parts come first, as fewer lines share them, but those found in very many lines
+come last, so that lines which share only an opening or a notice do not meet. Lines that
+meet also need similar parity bits: each word flips one of 64 bits, so an edit changes
+two at most.
 What is left is compared by its words, read once from the documents: a line with
 the earliest line under each of its keys, then with others that come before the
 best one found.
@@ -68,25 +71,33 @@ def _lines(docs: DataFrame) -> DataFrame:
     """``(at, a, b, line)`` for every line with a word: its place (``doc_id``,
     ``line_no``), a 128-bit hash in two longs and its cleaned text."""
     rows = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.btrim("line", F.lit(" \t\x0b\x0c\r")) != ""))
+            .where(F.ltrim("line", F.lit(" \t\x0b\x0c\r")) != ""))
     return (rows.select(F.struct("doc_id", "line_no").alias("at"), _clean(F.col("line")).alias("line"))
             .select("at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(7), "line").alias("b"), "line"))
 
 
 def _digest() -> Column:
-    """Of a line's words: ``runs``, the hashes of its runs of ``RUN`` words, and
+    """Of a long line: ``parts``, a number for each part, the less the longer it is; ``runs``,
+    the hashes of its runs of ``RUN`` words if it has too few parts, else none; and
     ``parity``, 64 bits of which each word flips one."""
+    parts = F.expr(f"""transform(split(line, ' (?![^ ]{{4}})'), p ->
+        shiftrightunsigned(xxhash64(p), 8) - {1 << 56}L * least(octet_length(p), 63))""")
     run = ", ".join(["h", *[f"get(words, i + {k})" for k in range(1, RUN)]])
-    return F.expr(f"""transform(array(transform(split(line, ' '), w -> xxhash64(w))), words -> struct(
-        slice(transform(words, (h, i) -> shiftrightunsigned(xxhash64({run}), 2)),
-              1, size(words) - {RUN - 1}) as runs,
-        aggregate(words, 0L, (bits, h) -> bits ^ shiftleft(1L, cast(h & 63 as int))) as parity))[0]""")
+    runs = F.expr(f"""transform(array(transform(split(line, ' '), w -> xxhash64(w))), words ->
+        slice(transform(words, (h, i) -> shiftrightunsigned(xxhash64({run}), 2)), 1, size(words) - {RUN - 1}))[0]""")
+    few = lambda p: F.size(p) <= 2 * _edits(F.col("words"), F.col("words"))
+    # Shifts count modulo 64.
+    parity = F.expr("aggregate(split(line, ' '), 0L, (bits, w) -> bits ^ shiftleft(1L, hash(w)))")
+    return _with(parts, lambda p: F.struct(
+        p.alias("parts"), F.when(few(p), runs).otherwise(F.array().cast("array<bigint>")).alias("runs"),
+        parity.alias("parity")))
 
 
 def _common_runs(docs: DataFrame) -> list[int]:
-    """Runs that many different long lines of a sample hold, the commonest first."""
-    some = _lines(docs.where(F.xxhash64("doc_id") % SAMPLED == 0)).where(_n_words() >= LONG)
-    found = (some.select("line").distinct().select(F.explode(F.array_distinct(_digest()["runs"])).alias("run"))
+    """Parts and runs that many different long lines of a sample hold, the commonest first."""
+    some = (_lines(docs.where(F.xxhash64("doc_id") % SAMPLED == 0)).withColumn("words", _n_words())
+            .where(F.col("words") >= LONG).select("line", "words").distinct().select(_digest().alias("digest")))
+    found = (some.select(F.explode(F.array_distinct(F.concat("digest.parts", "digest.runs"))).alias("run"))
              .groupBy("run").count().where("count >= 8").orderBy(F.desc("count"), "run").limit(COMMON_RUNS))
     return [r.run for r in found.collect()]
 
@@ -113,10 +124,12 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     halves = [F.when(halved, run(size, 0)), F.when(halved, run(-size, 1)),
               F.when(small, run(F.shiftright(size, 1), 0)), F.when(small, run(-F.shiftright(size, 1), 1))]
     common = ", ".join(map(str, _common_runs(docs))) or "null"
-    ranked = F.expr(f"transform(digest.runs, r -> if(r in ({common}), r + {1 << 62}L, r))")
-    keys = F.array_distinct(F.slice(F.sort_array(ranked), F.lit(1), F.greatest(
-        F.lit(0), RUN * _edits(F.col("words"), F.col("words")) + 1)))
-    found = lines.select("a", "b", "at", "words", keys.alias("keys"), "digest.parity", *[h.alias(f"h{k}") for k, h in enumerate(halves)])
+    ranked = lambda name: F.expr(f"transform(digest.{name}, r -> if(r in ({common}), r + {1 << 62}L, r))")
+    first = lambda name, changed: F.slice(F.sort_array(ranked(name)), F.lit(1), F.greatest(
+        F.lit(0), changed * _edits(F.col("words"), F.col("words")) + 1))
+    keys = F.array_distinct(F.concat(first("parts", 2), first("runs", RUN)))
+    found = lines.select("a", "b", "at", "words", keys.alias("keys"), "digest.parity",
+                         *[h.alias(f"h{k}") for k, h in enumerate(halves)])
     return found.groupBy("a", "b").agg(
         F.min("at").alias("at"), F.count(F.lit(1)).alias("n"), F.min("words").alias("size"),
         F.any_value("keys").alias("keys"), F.min("parity").alias("parity"),
@@ -215,14 +228,14 @@ def _meetings(distinct: DataFrame) -> DataFrame:
 
 def _near_long_lines(lines: DataFrame, rows: DataFrame) -> DataFrame:
     """``(a, b, near)``: long lines with an earlier line a few edits away, and where that is."""
-    # Each word as one character beyond U+FFFF, taken from its hash. Equal hashes can
-    # only hide an edit, so two seeds have to agree.
-    code = lambda seed: F.decode(F.unhex(F.array_join(F.transform("words", lambda w: _with(
-        F.xxhash64(F.lit(seed), w), lambda h: F.hex(
-            F.lit(0xD800DC00) + F.shiftleft(h.bitwiseAND(F.lit(1023)), 16)
-            + F.shiftrightunsigned(h, 54)))), "")), "UTF-16BE")
-    codes = stored(lines.where(F.size("words") >= LONG).select(
-        "a", "b", "at", F.size("words").alias("size"), code(1).alias("c1"), code(2).alias("c2")))
+    # Each word as one character beyond U+FFFF, made of 20 bits of its hash. Equal bits can
+    # only hide an edit, so two codes from different bits have to agree.
+    code = lambda bits: F.decode(F.unhex(F.array_join(F.transform("hashes", lambda h: F.hex(
+        bits(h).bitwiseAND(F.lit(0x03FF03FF)).bitwiseOR(F.lit(0xD800DC00)))), "")), "UTF-16BE")
+    hashed = lines.where(F.size("words") >= LONG).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    codes = stored(hashed.select(
+        "a", "b", "at", F.size("words").alias("size"), code(lambda h: h).alias("c1"),
+        code(lambda h: F.shiftrightunsigned(h, 32)).alias("c2")))
 
     def near(pairs: DataFrame) -> DataFrame:
         """``(a, near)`` from pairs of lines ``(x, y)``, x being the earlier one."""

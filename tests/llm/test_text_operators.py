@@ -109,6 +109,31 @@ def test_lines_with_a_common_opening_do_not_meet(spark):
     assert distinct.select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1").count() == 0
 
 
+def test_long_lines_meet_under_few_parts_or_their_runs(spark):
+    rng = random.Random(6)
+    lines = []
+    for short in (0, 0.05, 0.15, 0.4):  # made-up lines with ever more short words, where parts begin
+        word = lambda: f"word{rng.randrange(10 ** 6)}"
+        short_word = lambda: rng.choice(["a", "of", "the", "é", "ça", "они"])
+        base = [[short_word() if rng.random() < short else word() for _ in range(n)] for n in (35, 50, 75, 130)]
+        for _ in range(25):
+            w = list(rng.choice(base))
+            for _ in range(rng.randrange(len(w) // 10 + 1)):
+                i = rng.randrange(len(w))
+                w[i:i + rng.choice([0, 1, 1])] = [rng.choice([short_word, word])()] * rng.choice([0, 1, 1])
+            lines.append(w)
+    want = set()
+    for i, w in enumerate(lines):
+        near = [j for j, x in enumerate(lines[:i]) if edits(x, w) <= max(1, (min(len(x), len(w)) + 1) // 12 - 1)]
+        want |= {(i, 0, near[0], 0)} if near else set()
+    docs = documents(spark, [" ".join(w) for w in lines])
+    assert {tuple(r)[:4] for r in line_dedup.repeated_lines(docs).collect()} == want and 20 < len(want) < 100
+    # Ordinary text has enough parts: about a key for every six words.
+    text = documents(spark, [" ".join(rng.choice(["of", "the"]) if i % 3 == 0 else f"word{rng.randrange(10 ** 6)}"
+                                      for i in range(95)) for _ in range(20)])
+    assert line_dedup._distinct_lines(text).agg(F.max(F.size("keys"))).first()[0] <= 95 // 6
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     texts = [" ".join(["w"] * rng.randrange(1, 60)) for _ in range(900)] + ODD
